@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.storagelevel import StorageLevel
 
@@ -34,17 +36,34 @@ def build_session(
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared folder the cluster names for checkpoints, or None when unset."""
-    jsc = spark.sparkContext._jsc
-    current = jsc.sc().getCheckpointDir()
+    current = spark.sparkContext._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None
+    )
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
-        return configured
+        return spark.sparkContext._jsc.sc().getCheckpointDir().get()
     return None
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder. Where the session names none, one is set
+    under the warehouse folder, which every executor of the session can reach."""
+    found = checkpoint_dir(spark)
+    if found is not None:
+        return found
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    spark.sparkContext.setCheckpointDir(f"{warehouse}/_trainscope_checkpoints")
+    return spark.sparkContext._jsc.sc().getCheckpointDir().get()
+
+
+def fresh_folder(spark: SparkSession, kind: str) -> str:
+    """A new, unused folder path under the shared folder, for one run of a job."""
+    return f"{shared_dir(spark).rstrip('/')}/{kind}-{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Evaluate ``df`` once and cut its lineage.
 
