@@ -50,16 +50,24 @@ CURVE_COLUMNS = (
 )
 
 
-def training_history(pairs: DataFrame, rows: DataFrame) -> DataFrame:
-    """``pairs``: config keys matched to run logs; ``rows``: distinct log rows.
-
-    The join is on file_id. The per-run side is small and usually broadcast; otherwise
-    adaptive execution splits the partition of a run that holds many rows.
+def training_history(pairs: DataFrame, rows: DataFrame, distinct: bool = True) -> DataFrame:
+    """``pairs``: config keys matched to run logs; ``rows``: log rows (see
+    ``staging.log_rows``), copies of a row allowed unless ``distinct`` is False.
+
+    The join to the per-run side is on file_id; that side is small and usually
+    broadcast, so the join runs where the rows are. Copies of a log row are equal in
+    every column, so they are dropped after the join with a distinct over whole rows: it
+    aggregates by hash, a filter on runs (the top-N curves) reaches the rows before its
+    shuffle, and the shuffle key, the whole row, spreads even the longest run over all
+    tasks. A name held by two configs keeps its rows once per config.
     """
     runs = pairs.where(F.col("history_ok")).select(
         "file_id", "collection_id", "config_id", "experiment", "label"
     )
-    return rows.join(runs, "file_id").select(
+    joined = rows.join(runs, "file_id")
+    if distinct:
+        joined = joined.distinct()
+    return joined.select(
         "collection_id",
         "config_id",
         "row_idx",
@@ -72,6 +80,19 @@ def training_history(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+def file_peaks(rows: DataFrame, metric: str = "map50_95") -> DataFrame:
+    """file_id, peak: the largest non-NULL ``metric`` of each file with rows. Copies of
+    a row do not change a maximum, so this needs no de-duplication; it aggregates
+    partially before the shuffle, one row per file and task."""
+    return rows.groupBy("file_id").agg(F.max(metric).alias("peak"))
+
+
+def history_peaks(pairs: DataFrame, peaks_by_file: DataFrame) -> DataFrame:
+    """config_id, experiment, peak for every run with history rows."""
+    runs = pairs.where(F.col("history_ok")).select("file_id", "config_id", "experiment")
+    return runs.join(peaks_by_file, "file_id").select("config_id", "experiment", "peak")
+
+
 def run_peaks(history: DataFrame, metric: str = "map50_95") -> DataFrame:
     """config_id, experiment, peak: the largest non-NULL ``metric`` (NULL if none)."""
     return history.groupBy("config_id", "experiment").agg(F.max(metric).alias("peak"))
@@ -81,23 +102,22 @@ def _run_order():
     return [F.desc_nulls_last("peak"), F.asc("experiment"), F.asc("config_id")]
 
 
-def top_experiments(history: DataFrame, top_n: int | None = 10) -> DataFrame:
-    """The top_n runs by peak mAP50-95, NULL peaks last, ties by name then config_id;
-    None or 0 keeps every run. ``rank`` is the position from 1."""
+def top_experiments(peaks: DataFrame, top_n: int | None = 10) -> DataFrame:
+    """The top_n runs of ``peaks`` (config_id, experiment, peak), NULL peaks last, ties
+    by name then config_id; None or 0 keeps every run. ``rank`` is the position from 1."""
     check_top_n(top_n)
-    peaks = run_peaks(history)
     if top_n:
         kept = peaks.orderBy(*_run_order()).limit(top_n)
         return kept.withColumn("rank", F.row_number().over(Window.orderBy(*_run_order())).cast("long"))
     return with_position(peaks, _run_order(), "rank")
 
 
-def keep_top_runs(history: DataFrame, top_n: int | None) -> DataFrame:
+def keep_top_runs(history: DataFrame, peaks: DataFrame, top_n: int | None) -> DataFrame:
     """History rows of the top_n runs (all runs for None or 0)."""
     check_top_n(top_n)
     if not top_n:
         return history
-    keys = limit_keys(top_experiments(history, top_n).select("config_id"), top_n)
+    keys = limit_keys(top_experiments(peaks, top_n).select("config_id"), top_n)
     return history.join(keys, "config_id", "left_semi")
 
 
@@ -119,9 +139,9 @@ def curves(history: DataFrame, views: Sequence[tuple[str, Sequence[str]]] = VIEW
     )
 
 
-def training_curves(history: DataFrame, top_n: int | None = None) -> DataFrame:
-    """Long-form metric, loss and error curves of the top_n runs."""
-    return curves(keep_top_runs(history, top_n))
+def training_curves(history: DataFrame, peaks: DataFrame, top_n: int | None = None) -> DataFrame:
+    """Long-form metric, loss and error curves of the top_n runs by ``peaks``."""
+    return curves(keep_top_runs(history, peaks, top_n))
 
 
 def epoch_order(history: DataFrame) -> DataFrame:
@@ -139,10 +159,10 @@ def label_by_experiment(history: DataFrame) -> DataFrame:
     return history.groupBy("collection_id", "experiment").agg(F.min("label").alias("label"))
 
 
-def sorted_labels(history: DataFrame, top_n: int | None = None) -> DataFrame:
+def sorted_labels(history: DataFrame, peaks: DataFrame, top_n: int | None = None) -> DataFrame:
     """Distinct labels of the curves' runs in code-point order, with how many distinct
     runs carry each (the chart legend)."""
-    kept = keep_top_runs(history, top_n)
+    kept = keep_top_runs(history, peaks, top_n)
     labels = kept.groupBy("label").agg(F.count_distinct("experiment").alias("n_experiments"))
     return with_position(labels, [F.asc("label")], "position").select(
         "label", "position", "n_experiments"

@@ -106,4 +106,9 @@ class Analysis:
     @cached_property
     def history(self) -> DataFrame:
         """The training history, one row per distinct log row of history runs."""
-        return history.training_history(self.pairs, self.distinct_log_rows)
+        return history.training_history(self.pairs, self.log_rows)
+
+    @cached_property
+    def run_peaks(self) -> DataFrame:
+        """config_id, experiment, peak of every history run, from per-file maxima."""
+        return history.history_peaks(self.pairs, history.file_peaks(self.log_rows))

@@ -89,7 +89,8 @@ def training_history(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def training_curves(spark: SparkSession, store_dir: str, top_n: int | None = None) -> DataFrame:
     """Long-form metric, loss and error curves of the top_n runs."""
-    return history.training_curves(analyze(spark, store_dir).history, top_n)
+    a = analyze(spark, store_dir)
+    return history.training_curves(a.history, a.run_peaks, top_n)
 
 
 def error_curves(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -107,17 +108,18 @@ def log_scale_curves(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def peak_by_experiment(spark: SparkSession, store_dir: str) -> DataFrame:
     """Highest mAP50-95 reached by each history run."""
-    return history.run_peaks(analyze(spark, store_dir).history)
+    return analyze(spark, store_dir).run_peaks
 
 
 def top_experiments(spark: SparkSession, store_dir: str, top_n: int | None = 10) -> DataFrame:
     """The top_n history runs by peak mAP50-95."""
-    return history.top_experiments(analyze(spark, store_dir).history, top_n)
+    return history.top_experiments(analyze(spark, store_dir).run_peaks, top_n)
 
 
 def top_experiment_epochs(spark: SparkSession, store_dir: str, top_n: int | None = 10) -> DataFrame:
     """Every history row of the top_n runs."""
-    kept = history.keep_top_runs(analyze(spark, store_dir).history, top_n)
+    a = analyze(spark, store_dir)
+    kept = history.keep_top_runs(a.history, a.run_peaks, top_n)
     return kept.select("config_id", "row_idx", "experiment", "label", "epoch", *METRICS)
 
 
@@ -139,7 +141,8 @@ def label_collisions(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def sorted_labels(spark: SparkSession, store_dir: str, top_n: int | None = None) -> DataFrame:
     """The legend: distinct labels of the curves' runs in code-point order."""
-    return history.sorted_labels(analyze(spark, store_dir).history, top_n)
+    a = analyze(spark, store_dir)
+    return history.sorted_labels(a.history, a.run_peaks, top_n)
 
 
 # Rankings ---------------------------------------------------------------------------

@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.storagelevel import StorageLevel
 
 # Settings the jobs are planned for: adaptive execution re-plans joins at run time
 # (broadcast when a side turns out small, splitting skewed partitions of a sort-merge
@@ -65,17 +64,11 @@ def fresh_folder(spark: SparkSession, kind: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Evaluate ``df`` once and cut its lineage.
-
-    With a checkpoint folder this is a reliable checkpoint, which survives the loss of
-    executors. Without one the rows are persisted to memory and disk; a lost block is
-    then recomputed from the same plan, which yields the same rows.
-    """
-    if checkpoint_dir(df.sparkSession) is not None:
-        return df.checkpoint(eager=True)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    """Evaluate ``df`` once and cut its lineage with a reliable checkpoint in the shared
+    folder. Rows written there survive the loss of the executors that computed them, and
+    every later reader sees exactly the same rows, which numbering helpers rely on."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

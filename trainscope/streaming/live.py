@@ -115,7 +115,7 @@ def start_live_curves(
     configs = staging.config_keys(store.run_configs)
     runs = staging.run_logs(store.log_files, store.collections)
     pairs = staging.config_log_pairs(configs, runs)
-    rows = history.training_history(pairs, log_row_stream(spark, landing_dir))
+    rows = history.training_history(pairs, log_row_stream(spark, landing_dir), distinct=False)
     writer = (
         history.curves(rows)
         .writeStream.format("parquet")
