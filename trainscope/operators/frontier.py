@@ -13,12 +13,12 @@ in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trainscope.functions.measures import METRICS
 from trainscope.operators.ordering import with_max_before
-from trainscope.session import materialize
+from trainscope.session import materialize, shuffle_partitions
 
 # Cost axes and whether a lower value is better.
 COSTS = {"latency_ms": True, "fps": False}
@@ -40,11 +40,20 @@ def _points(summary: DataFrame, cost: str, metric: str) -> DataFrame:
     )
 
 
-def frontier_of(points: DataFrame, lower_is_better: bool) -> DataFrame:
+# Rows per range partition when a pass knows how many rows it orders.
+ROWS_PER_RANGE = 1_000_000
+
+
+def frontier_of(points: DataFrame, lower_is_better: bool, num_partitions: int | None = None) -> DataFrame:
     """Rows of ``points`` (cost, metric_value, ...) that no other row dominates."""
     per_cost = points.groupBy("cost").agg(F.max("metric_value").alias("best_here"))
     order = [F.asc("cost")] if lower_is_better else [F.desc("cost")]
-    scanned = with_max_before(per_cost, order, "best_here", "best_before")
+    if num_partitions == 1:
+        # The caller counted at most ROWS_PER_RANGE rows: one ordered window suffices.
+        before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        scanned = per_cost.withColumn("best_before", F.max("best_here").over(before))
+    else:
+        scanned = with_max_before(per_cost, order, "best_here", "best_before", num_partitions)
     winners = scanned.where(
         F.col("best_before").isNull() | (F.col("best_here") > F.col("best_before"))
     ).select("cost", F.col("best_here").alias("metric_value"))
@@ -93,20 +102,23 @@ def pareto_layers(summary: DataFrame, cost: str = "latency_ms", metric: str = "m
     """Frontier depth of every eligible run: layer 1 is the frontier, layer k the
     frontier of what remains after removing layers 1 to k-1.
 
-    Each layer is one distributed frontier pass over the remaining rows; the remaining
-    rows are materialized every pass, which cuts the lineage of the loop. The loop runs
-    once per layer and ends when no row is left.
+    Each layer is one frontier pass over the remaining rows (see :func:`frontier_of`),
+    sized by how many rows remain: range-partitioned over many tasks while more than
+    ``ROWS_PER_RANGE`` remain, one ordered window below that. The remaining rows are
+    checkpointed every pass, which cuts the lineage of the loop; it ends when no row is
+    left.
     """
-    remaining = materialize(_points(summary, cost, metric))
-    lower = COSTS[cost]
     spark = summary.sparkSession
+    lower = COSTS[cost]
+    remaining = materialize(_points(summary, cost, metric))
     layers: list[DataFrame] = []
-    layer = 1
-    while not remaining.isEmpty():
-        front = materialize(frontier_of(remaining, lower))
-        layers.append(front.withColumn("layer", F.lit(layer).cast("long")))
+    while (left := remaining.count()) > 0:
+        parts = max(1, min(shuffle_partitions(spark), -(-left // ROWS_PER_RANGE)))
+        front = frontier_of(remaining, lower, parts)
+        if parts > 1:
+            front = materialize(front)
+        layers.append(front.withColumn("layer", F.lit(len(layers) + 1).cast("long")))
         remaining = materialize(remaining.join(front.select("config_id"), "config_id", "left_anti"))
-        layer += 1
     if not layers:
         return spark.createDataFrame(
             [], "config_id bigint, experiment string, cost double, metric_value double, layer bigint"

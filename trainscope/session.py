@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.storagelevel import StorageLevel
 
 # Settings the jobs are planned for: adaptive execution re-plans joins at run time
 # (broadcast when a side turns out small, splitting skewed partitions of a sort-merge
@@ -68,7 +69,30 @@ def materialize(df: DataFrame) -> DataFrame:
     folder. Rows written there survive the loss of the executors that computed them, and
     every later reader sees exactly the same rows, which numbering helpers rely on."""
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Writing a checkpoint runs its own job after the one that computes the rows; the
+    # cache lets that write read the computed rows instead of computing them again.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
+
+
+def write_and_read(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to ``path`` (a folder this job owns) and read it back.
+
+    Unlike a checkpoint, the result keeps nothing of the plan that produced it, so a
+    loop that feeds each pass's output into the next keeps a plan of constant size."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this job wrote itself earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p):
+        fs.delete(p, True)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
