@@ -77,24 +77,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return out
 
 
-def write_and_read(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet to ``path`` (a folder this job owns) and read it back.
-
-    Unlike a checkpoint, the result keeps nothing of the plan that produced it, so a
-    loop that feeds each pass's output into the next keeps a plan of constant size."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def remove_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder that this job wrote itself earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, used to size range partitioning."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
