@@ -66,3 +66,29 @@ def distinct_row_counts(rows: DataFrame) -> DataFrame:
         .groupBy("file_id")
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
+
+
+def best_rows_by_metric(rows: DataFrame, metrics: tuple[str, ...] = METRICS) -> DataFrame:
+    """file_id, metric, row_idx, epoch, value: for each file and each metric, the row
+    with the highest non-NULL value, earliest on ties. The metrics are unpivoted in one
+    generator step and reduced partially before the shuffle on (file_id, metric)."""
+    entries = [F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in metrics]
+    long = rows.select("file_id", "row_idx", "epoch", F.inline(F.array(*entries)))
+    best = F.max_by(F.struct("row_idx", "epoch", "value"), F.struct(F.col("value"), -F.col("row_idx")))
+    return (
+        long.where(F.col("value").isNotNull())
+        .groupBy("file_id", "metric")
+        .agg(best.alias("b"))
+        .select("file_id", "metric", "b.*")
+    )
+
+
+def best_epoch_by_metric(runs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The best row of every summarisable run log under each metric, beside the one
+    the summary uses (mAP50-95)."""
+    return (
+        runs.where(F.col("summary_ok"))
+        .select("file_id", "collection_id", "experiment")
+        .join(best_rows_by_metric(rows), "file_id")
+        .select("file_id", "collection_id", "experiment", "metric", "row_idx", "epoch", "value")
+    )

@@ -37,6 +37,12 @@ def best_checkpoint(spark: SparkSession, store_dir: str) -> DataFrame:
     return analyze(spark, store_dir).best_checkpoint
 
 
+def best_epoch_by_metric(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The best row of every summarisable run log under each of the four metrics."""
+    a = analyze(spark, store_dir)
+    return checkpoint.best_epoch_by_metric(a.run_logs, a.log_rows)
+
+
 def experiment_summary(spark: SparkSession, store_dir: str) -> DataFrame:
     """Each run's metrics at its best checkpoint with series, size rank and benchmark."""
     return analyze(spark, store_dir).summary

@@ -181,6 +181,23 @@ FROM runs r JOIN best b USING (file_id)
 WHERE r.summary_ok
 """)
 
+BEST_EPOCH_BY_METRIC = _with("""
+SELECT file_id, collection_id, experiment, metric, row_idx, epoch, value FROM (
+    SELECT r.file_id, r.collection_id, r.experiment, m.metric, x.row_idx, x.epoch,
+           CASE m.metric WHEN 'map50' THEN x.map50 WHEN 'map50_95' THEN x.map50_95
+                         WHEN 'precision' THEN x.precision ELSE x.recall END AS value,
+           row_number() OVER (
+               PARTITION BY r.file_id, m.metric
+               ORDER BY CASE m.metric WHEN 'map50' THEN x.map50 WHEN 'map50_95' THEN x.map50_95
+                                      WHEN 'precision' THEN x.precision ELSE x.recall END DESC,
+                        x.row_idx) AS rn
+    FROM runs r
+    JOIN log_rows x ON x.file_id = r.file_id
+    CROSS JOIN (VALUES ('map50'), ('map50_95'), ('precision'), ('recall')) AS m(metric)
+    WHERE r.summary_ok
+) WHERE rn = 1 AND value IS NOT NULL
+""")
+
 PEAK_BY_EXPERIMENT = _with("SELECT config_id, experiment, peak FROM peaks")
 
 LATEST_BENCHMARK = _with("""
@@ -639,6 +656,7 @@ FROM (SELECT label, count(DISTINCT experiment) AS n_experiments FROM history GRO
 
 REFERENCE_QUERIES = {
     "best_checkpoint": BEST_CHECKPOINT,
+    "best_epoch_by_metric": BEST_EPOCH_BY_METRIC,
     "peak_by_experiment": PEAK_BY_EXPERIMENT,
     "latest_benchmark": LATEST_BENCHMARK,
     "peak_by_series": PEAK_BY_SERIES,
