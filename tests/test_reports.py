@@ -55,3 +55,14 @@ def test_store_restricted_to_nothing_is_empty(spark, data_dir):
     none = TrackingStore(**{k: v.where(F.lit(False)) for k, v in store.tables().items()})
     tables = reports.report_tables(none)
     assert all(df.count() == 0 for df in tables.values())
+
+
+def test_sorted_labels_follow_the_top_runs(spark, data_dir):
+    from trainscope.plans import jobs
+
+    path = f"{data_dir}/odd"
+    top = {r["config_id"] for r in jobs.top_experiments(spark, path, 3).collect()}
+    history = jobs.training_history(spark, path).where(F.col("config_id").isin(*top))
+    want = sorted({r["label"] for r in history.collect()})
+    got = [r["label"] for r in jobs.sorted_labels(spark, path, 3).orderBy("position").collect()]
+    assert got == want

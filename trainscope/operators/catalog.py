@@ -41,7 +41,8 @@ def collection_counts(
     history: DataFrame,
 ) -> DataFrame:
     """Per collection: config files, valid configs, run logs, summarised runs, distinct
-    series and distinct history labels; zeros where a collection has none."""
+    series and distinct history labels; zeros where a collection has none. ``history``
+    may be the history rows or one row per history run: only its labels are counted."""
     names = [
         "n_config_files",
         "n_valid_configs",

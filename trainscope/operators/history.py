@@ -87,10 +87,14 @@ def file_peaks(rows: DataFrame, metric: str = "map50_95") -> DataFrame:
     return rows.groupBy("file_id").agg(F.max(metric).alias("peak"))
 
 
-def history_peaks(pairs: DataFrame, peaks_by_file: DataFrame) -> DataFrame:
-    """config_id, experiment, peak for every run with history rows."""
-    runs = pairs.where(F.col("history_ok")).select("file_id", "config_id", "experiment")
-    return runs.join(peaks_by_file, "file_id").select("config_id", "experiment", "peak")
+def history_runs(pairs: DataFrame, peaks_by_file: DataFrame) -> DataFrame:
+    """One row per run of the history (a history run whose log has at least one row):
+    collection_id, config_id, experiment, label, peak. Results about runs rather than
+    rows (labels, counts, rankings) start here instead of from the rows."""
+    runs = pairs.where(F.col("history_ok")).select(
+        "file_id", "collection_id", "config_id", "experiment", "label"
+    )
+    return runs.join(peaks_by_file, "file_id").drop("file_id")
 
 
 def run_peaks(history: DataFrame, metric: str = "map50_95") -> DataFrame:
@@ -154,16 +158,21 @@ def epoch_order(history: DataFrame) -> DataFrame:
     )
 
 
-def label_by_experiment(history: DataFrame) -> DataFrame:
-    """The label of each (collection, run name) present in the history."""
-    return history.groupBy("collection_id", "experiment").agg(F.min("label").alias("label"))
+def label_by_experiment(runs: DataFrame) -> DataFrame:
+    """The label of each (collection, run name) of the history (``runs``: see
+    :func:`history_runs`)."""
+    return runs.groupBy("collection_id", "experiment").agg(F.min("label").alias("label"))
 
 
-def sorted_labels(history: DataFrame, peaks: DataFrame, top_n: int | None = None) -> DataFrame:
+def sorted_labels(runs: DataFrame, top_n: int | None = None) -> DataFrame:
     """Distinct labels of the curves' runs in code-point order, with how many distinct
-    runs carry each (the chart legend)."""
-    kept = keep_top_runs(history, peaks, top_n)
-    labels = kept.groupBy("label").agg(F.count_distinct("experiment").alias("n_experiments"))
+    runs carry each (the chart legend). ``runs``: see :func:`history_runs`; the labels
+    are those of every curve view, which all show the same runs."""
+    check_top_n(top_n)
+    if top_n:
+        keys = top_experiments(runs.select("config_id", "experiment", "peak"), top_n)
+        runs = runs.join(limit_keys(keys.select("config_id"), top_n), "config_id", "left_semi")
+    labels = runs.groupBy("label").agg(F.count_distinct("experiment").alias("n_experiments"))
     return with_position(labels, [F.asc("label")], "position").select(
         "label", "position", "n_experiments"
     )

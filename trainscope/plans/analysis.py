@@ -108,7 +108,13 @@ class Analysis:
         """The training history, one row per distinct log row of history runs."""
         return history.training_history(self.pairs, self.log_rows)
 
+    @cached_property
+    def history_runs(self) -> DataFrame:
+        """One row per history run with its label and peak, from per-file maxima of the
+        log rows (no de-duplication of rows needed)."""
+        return history.history_runs(self.pairs, history.file_peaks(self.log_rows))
+
     @cached_property
     def run_peaks(self) -> DataFrame:
-        """config_id, experiment, peak of every history run, from per-file maxima."""
-        return history.history_peaks(self.pairs, history.file_peaks(self.log_rows))
+        """config_id, experiment, peak of every history run."""
+        return self.history_runs.select("config_id", "experiment", "peak")

@@ -136,19 +136,18 @@ def epoch_order(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def label_by_experiment(spark: SparkSession, store_dir: str) -> DataFrame:
     """The display label of each history run."""
-    return history.label_by_experiment(analyze(spark, store_dir).history)
+    return history.label_by_experiment(analyze(spark, store_dir).history_runs)
 
 
 def label_collisions(spark: SparkSession, store_dir: str) -> DataFrame:
     """Labels shared by several runs, which a chart legend would merge."""
-    labels = history.label_by_experiment(analyze(spark, store_dir).history)
+    labels = history.label_by_experiment(analyze(spark, store_dir).history_runs)
     return catalog.label_collisions(labels)
 
 
 def sorted_labels(spark: SparkSession, store_dir: str, top_n: int | None = None) -> DataFrame:
     """The legend: distinct labels of the curves' runs in code-point order."""
-    a = analyze(spark, store_dir)
-    return history.sorted_labels(a.history, a.run_peaks, top_n)
+    return history.sorted_labels(analyze(spark, store_dir).history_runs, top_n)
 
 
 # Rankings ---------------------------------------------------------------------------
@@ -251,14 +250,14 @@ def collection_counts(spark: SparkSession, store_dir: str) -> DataFrame:
     """Size of each collection: config files, valid configs, logs, runs, series, labels."""
     a = analyze(spark, store_dir)
     return catalog.collection_counts(
-        a.store.collections, a.store.run_configs, a.valid_configs, a.run_logs, a.summary, a.history
+        a.store.collections, a.store.run_configs, a.valid_configs, a.run_logs, a.summary, a.history_runs
     )
 
 
 def approx_collection_counts(spark: SparkSession, store_dir: str) -> DataFrame:
     """Sketch-based distinct counts of runs, series and labels per collection."""
     a = analyze(spark, store_dir)
-    return catalog.approx_collection_counts(a.store.collections, a.summary, a.history)
+    return catalog.approx_collection_counts(a.store.collections, a.summary, a.history_runs)
 
 
 def run_catalog(spark: SparkSession, store_dir: str) -> DataFrame:
