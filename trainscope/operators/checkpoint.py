@@ -15,23 +15,29 @@ from trainscope.functions.measures import METRICS
 RANK_METRIC = "map50_95"
 
 
+def _best_of(metric: str):
+    # Rows without a score have a NULL ordering, which max_by skips.
+    key = F.when(F.col(metric).isNotNull(), F.struct(F.col(metric), -F.col("row_idx")))
+    return F.max_by(F.struct("row_idx", "epoch", *METRICS), key)
+
+
+def file_stats(rows: DataFrame, metric: str = RANK_METRIC) -> DataFrame:
+    """One row per file with rows: ``best`` (its best row, NULL without any score) and
+    ``peak`` (its highest ``metric``). One aggregate serves both the summary and the
+    history's ranking; it runs partially before the shuffle on file_id, so a run
+    holding a large share of all rows sends one candidate per map task."""
+    return rows.groupBy("file_id").agg(_best_of(metric).alias("best"), F.max(metric).alias("peak"))
+
+
+def best_from_stats(stats: DataFrame) -> DataFrame:
+    """file_id, row_idx, epoch and the four metrics of each file's best row."""
+    return stats.where(F.col("best").isNotNull()).select("file_id", "best.*")
+
+
 def best_rows(rows: DataFrame, metric: str = RANK_METRIC) -> DataFrame:
     """One row per file_id that has a non-NULL ``metric``: row_idx, epoch and the four
-    metrics of its best row.
-
-    The aggregate runs partially before the shuffle on file_id, so a run holding a large
-    share of all rows sends one candidate per map task rather than all its rows.
-    """
-    best = F.max_by(
-        F.struct("row_idx", "epoch", *METRICS),
-        F.struct(F.col(metric), -F.col("row_idx")),
-    )
-    return (
-        rows.where(F.col(metric).isNotNull())
-        .groupBy("file_id")
-        .agg(best.alias("b"))
-        .select("file_id", "b.*")
-    )
+    metrics of its best row (highest score, earliest row on ties)."""
+    return best_from_stats(file_stats(rows, metric))
 
 
 def best_checkpoint(runs: DataFrame, best: DataFrame) -> DataFrame:

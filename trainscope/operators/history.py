@@ -80,13 +80,6 @@ def training_history(pairs: DataFrame, rows: DataFrame, distinct: bool = True) -
     )
 
 
-def file_peaks(rows: DataFrame, metric: str = "map50_95") -> DataFrame:
-    """file_id, peak: the largest non-NULL ``metric`` of each file with rows. Copies of
-    a row do not change a maximum, so this needs no de-duplication; it aggregates
-    partially before the shuffle, one row per file and task."""
-    return rows.groupBy("file_id").agg(F.max(metric).alias("peak"))
-
-
 def history_runs(pairs: DataFrame, peaks_by_file: DataFrame) -> DataFrame:
     """One row per run of the history (a history run whose log has at least one row):
     collection_id, config_id, experiment, label, peak. Results about runs rather than

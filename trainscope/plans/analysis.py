@@ -63,10 +63,15 @@ class Analysis:
         """file_id, n_rows: distinct log rows per file."""
         return checkpoint.distinct_row_counts(self.store.epoch_logs)
 
+    @cached_property
+    def file_stats(self) -> DataFrame:
+        """Per log file: its best row and its peak score, from one aggregate."""
+        return checkpoint.file_stats(self.log_rows)
+
     @cached_property
     def best_rows(self) -> DataFrame:
         """The best row of every log file that has a score."""
-        return checkpoint.best_rows(self.log_rows)
+        return checkpoint.best_from_stats(self.file_stats)
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -112,7 +117,7 @@ class Analysis:
     def history_runs(self) -> DataFrame:
         """One row per history run with its label and peak, from per-file maxima of the
         log rows (no de-duplication of rows needed)."""
-        return history.history_runs(self.pairs, history.file_peaks(self.log_rows))
+        return history.history_runs(self.pairs, self.file_stats.select("file_id", "peak"))
 
     @cached_property
     def run_peaks(self) -> DataFrame:
