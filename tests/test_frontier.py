@@ -59,9 +59,41 @@ def test_frontier_equals_brute_force(spark, points):
 @given(point_lists)
 def test_layers_equal_repeated_peeling(spark, points):
     summary = _summary(spark, points)
-    eligible = {i: (p[0], p[2]) for i, p in enumerate(points) if p[0] is not None and p[2] is not None}
-    got = {r["config_id"]: r["layer"] for r in frontier.pareto_layers(summary).collect()}
-    assert got == _brute_layers(eligible, True)
+    for cost, col_index, lower in (("latency_ms", 0, True), ("fps", 1, False)):
+        eligible = {
+            i: (p[col_index], p[2]) for i, p in enumerate(points) if p[col_index] is not None and p[2] is not None
+        }
+        got = {r["config_id"]: r["layer"] for r in frontier.pareto_layers(summary, cost).collect()}
+        assert got == _brute_layers(eligible, lower)
+
+
+@settings(max_examples=4, deadline=None)
+@given(point_lists)
+def test_layers_swept_in_blocks_equal_repeated_peeling(spark, points):
+    # Blocks of four points force several blocks, each handed the layers' bests so far.
+    summary = _summary(spark, points)
+    for cost, col_index, lower in (("latency_ms", 0, True), ("fps", 1, False)):
+        eligible = {
+            i: (p[col_index], p[2]) for i, p in enumerate(points) if p[col_index] is not None and p[2] is not None
+        }
+        got = {
+            r["config_id"]: r["layer"]
+            for r in frontier.pareto_layers(summary, cost, points_per_block=4).collect()
+        }
+        assert got == _brute_layers(eligible, lower)
+
+
+def test_layers_of_a_long_chain_and_a_wide_front(spark):
+    # Made-up points: a chain where each run dominates the next, beside a front of ties.
+    chain = [(float(i), None, 100.0 - i) for i in range(30)]
+    front = [(50.0 + i, None, 60.0 - i) for i in range(10)] + [(50.0, None, 60.0)] * 3
+    points = chain + front
+    summary = _summary(spark, points)
+    eligible = {i: (p[0], p[2]) for i, p in enumerate(points)}
+    want = _brute_layers(eligible, True)
+    for per_block in (frontier.POINTS_PER_BLOCK, 7):
+        got = {r["config_id"]: r["layer"] for r in frontier.pareto_layers(summary, points_per_block=per_block).collect()}
+        assert got == want
 
 
 def test_position_matches_sorted_order(spark):

@@ -2,23 +2,30 @@
 
 Row B dominates row A when B's cost is no worse, B's metric is no lower, and one of the
 two is strictly better. Lower latency and higher FPS are better. Rows missing either
-value are left out; rows at an identical point all stay.
+value (NULL or NaN) are left out; rows at an identical point all stay.
 
 A row is on the frontier exactly when its metric is the best at its cost and beats the
 best metric of every strictly better cost. The best metric per distinct cost is an
 aggregate; "best of all better costs" is a running maximum over the distinct costs in
 cost order, computed per range partition (see ``ordering.with_max_before``) instead of
 in one task.
+
+Frontier layers need every row's depth, not only the first frontier; one ordered pass
+finds them all (see :func:`pareto_layers`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from bisect import bisect_right
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trainscope.functions.measures import METRICS
 from trainscope.operators.ordering import with_max_before
-from trainscope.session import materialize, shuffle_partitions
+from trainscope.session import fresh_folder
 
 # Cost axes and whether a lower value is better.
 COSTS = {"latency_ms": True, "fps": False}
@@ -31,7 +38,8 @@ def _points(summary: DataFrame, cost: str, metric: str) -> DataFrame:
         raise ValueError(f"cost must be one of {sorted(COSTS)}, got {cost!r}")
     if metric not in METRICS:
         raise ValueError(f"metric must be one of {list(METRICS)}, got {metric!r}")
-    return summary.where(F.col(cost).isNotNull() & F.col(metric).isNotNull()).select(
+    present = F.col(cost).isNotNull() & ~F.isnan(cost) & F.col(metric).isNotNull() & ~F.isnan(metric)
+    return summary.where(present).select(
         "config_id",
         "experiment",
         "series",
@@ -40,20 +48,11 @@ def _points(summary: DataFrame, cost: str, metric: str) -> DataFrame:
     )
 
 
-# Rows per range partition when a pass knows how many rows it orders.
-ROWS_PER_RANGE = 1_000_000
-
-
 def frontier_of(points: DataFrame, lower_is_better: bool, num_partitions: int | None = None) -> DataFrame:
     """Rows of ``points`` (cost, metric_value, ...) that no other row dominates."""
     per_cost = points.groupBy("cost").agg(F.max("metric_value").alias("best_here"))
     order = [F.asc("cost")] if lower_is_better else [F.desc("cost")]
-    if num_partitions == 1:
-        # The caller counted at most ROWS_PER_RANGE rows: one ordered window suffices.
-        before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        scanned = per_cost.withColumn("best_before", F.max("best_here").over(before))
-    else:
-        scanned = with_max_before(per_cost, order, "best_here", "best_before", num_partitions)
+    scanned = with_max_before(per_cost, order, "best_here", "best_before", num_partitions)
     winners = scanned.where(
         F.col("best_before").isNull() | (F.col("best_here") > F.col("best_before"))
     ).select("cost", F.col("best_here").alias("metric_value"))
@@ -98,32 +97,100 @@ def series_frontier_share(summary: DataFrame, ranks: DataFrame, metric: str = "m
     )
 
 
-def pareto_layers(summary: DataFrame, cost: str = "latency_ms", metric: str = "map50_95") -> DataFrame:
+def _sweep(rows: pd.DataFrame, tops: pd.DataFrame) -> pd.DataFrame:
+    """Frontier depth of every distinct point of one block, in one ordered pass.
+
+    ``tops`` holds, per layer found in earlier blocks, the best metric that layer has
+    reached so far; it never increases with the layer. Rows are taken in sweep order
+    (``ckey`` ascending, then metric descending), so every row already taken that has at
+    least this row's metric dominates it. The row's layer is therefore one more than the
+    number of layers whose best metric reaches its own, and it becomes the new best of
+    that layer (patience sorting). The output holds the rows with their layer, then the
+    updated per-layer bests for the next block.
+    """
+    neg_tops = (-tops.sort_values("layer")["top"]).tolist()
+    rows = rows.sort_values(["ckey", "metric_value"], ascending=[True, False], kind="mergesort")
+    layers = np.empty(len(rows), dtype=np.int64)
+    for i, m in enumerate(rows["metric_value"].to_numpy()):
+        k = bisect_right(neg_tops, -m)
+        if k == len(neg_tops):
+            neg_tops.append(-m)
+        else:
+            neg_tops[k] = -m
+        layers[i] = k + 1
+    points = pd.DataFrame(
+        {"is_point": True, "ckey": rows["ckey"].to_numpy(), "metric_value": rows["metric_value"].to_numpy(), "layer": layers}
+    )
+    state = pd.DataFrame(
+        {
+            "is_point": False,
+            "ckey": np.nan,
+            "metric_value": -np.asarray(neg_tops, dtype="float64"),
+            "layer": np.arange(1, len(neg_tops) + 1, dtype=np.int64),
+        }
+    )
+    return pd.concat([points, state], ignore_index=True)
+
+
+_SWEEP_SCHEMA = "is_point boolean, ckey double, metric_value double, layer long"
+
+# Distinct points swept by one task of :func:`pareto_layers`.
+POINTS_PER_BLOCK = 1_000_000
+
+
+def _sweep_block(rows: DataFrame, tops: DataFrame) -> DataFrame:
+    one = F.lit(0).alias("_block")
+    return (
+        rows.select(one, "ckey", "metric_value")
+        .groupBy("_block")
+        .cogroup(tops.select(one, F.col("layer"), F.col("metric_value").alias("top")).groupBy("_block"))
+        .applyInPandas(lambda r, t: _sweep(r.drop(columns="_block"), t.drop(columns="_block")), _SWEEP_SCHEMA)
+    )
+
+
+def pareto_layers(
+    summary: DataFrame,
+    cost: str = "latency_ms",
+    metric: str = "map50_95",
+    points_per_block: int = POINTS_PER_BLOCK,
+) -> DataFrame:
     """Frontier depth of every eligible run: layer 1 is the frontier, layer k the
     frontier of what remains after removing layers 1 to k-1.
 
-    Each layer is one frontier pass over the remaining rows (see :func:`frontier_of`),
-    sized by how many rows remain: range-partitioned over many tasks while more than
-    ``ROWS_PER_RANGE`` remain, one ordered window below that. The remaining rows are
-    checkpointed every pass, which cuts the lineage of the loop; it ends when no row is
-    left.
+    A row's layer is one more than the deepest layer among the rows that dominate it,
+    which one pass in cost order finds for all rows at once (see :func:`_sweep`). The
+    pass runs over distinct (cost, metric) points, since equal points share a layer.
+    They are range-partitioned in sweep order into blocks of about ``points_per_block``;
+    each block is swept by one task, and the blocks run one after another, each handed
+    only the per-layer best metrics left by the blocks before it (one row per layer).
+    Every block's output is written to a fresh folder under the shared checkpoint
+    folder, so a lost executor costs one block and the loop carries no lineage. The
+    number of Spark jobs grows with the number of blocks, not with the number of layers.
     """
     spark = summary.sparkSession
-    lower = COSTS[cost]
-    remaining = materialize(_points(summary, cost, metric))
-    layers: list[DataFrame] = []
-    while (left := remaining.count()) > 0:
-        parts = max(1, min(shuffle_partitions(spark), -(-left // ROWS_PER_RANGE)))
-        front = frontier_of(remaining, lower, parts)
-        if parts > 1:
-            front = materialize(front)
-        layers.append(front.withColumn("layer", F.lit(len(layers) + 1).cast("long")))
-        remaining = materialize(remaining.join(front.select("config_id"), "config_id", "left_anti"))
-    if not layers:
-        return spark.createDataFrame(
-            [], "config_id bigint, experiment string, cost double, metric_value double, layer bigint"
+    points = _points(summary, cost, metric).withColumn(
+        "ckey", F.col("cost") if COSTS[cost] else -F.col("cost")
+    )
+    distinct = points.select("ckey", "metric_value").distinct()
+    n = distinct.count()
+    if n <= points_per_block:
+        layered = _sweep_block(distinct, spark.createDataFrame([], "layer long, metric_value double"))
+    else:
+        folder = fresh_folder(spark, "pareto-layers")
+        blocks = -(-n // points_per_block)
+        (
+            distinct.repartitionByRange(blocks, F.asc("ckey"), F.desc("metric_value"))
+            .withColumn("block", F.spark_partition_id())
+            .write.partitionBy("block")
+            .parquet(f"{folder}/points")
         )
-    out = layers[0]
-    for part in layers[1:]:
-        out = out.unionByName(part)
-    return out.select("config_id", "experiment", "cost", "metric_value", "layer")
+        ranged = spark.read.parquet(f"{folder}/points")
+        tops = spark.createDataFrame([], "layer long, metric_value double")
+        for b in range(blocks):
+            target = f"{folder}/layers/block={b}"
+            _sweep_block(ranged.where(F.col("block") == b), tops).write.parquet(target)
+            tops = spark.read.parquet(target).where(~F.col("is_point"))
+        layered = spark.read.parquet(f"{folder}/layers")
+    return points.join(
+        layered.where(F.col("is_point")).select("ckey", "metric_value", "layer"), ["ckey", "metric_value"]
+    ).select("config_id", "experiment", "cost", "metric_value", "layer")
