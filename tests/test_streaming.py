@@ -37,7 +37,7 @@ def test_live_best_checkpoint_and_curves(spark, data_dir, scratch):
         lambda land, out, prog: live.start_live_best_checkpoint(spark, store, land, out, prog),
         os.path.join(scratch, "live-best"),
     )
-    best = live.read_state(spark, best_dir, live.BEST_CHECKPOINT_SCHEMA)
+    best = live.read_best_checkpoint(spark, best_dir)
     assert differences(best, a.best_checkpoint.toPandas()) == []
 
     curves_dir = _replay(
@@ -60,3 +60,39 @@ def test_latest_benchmarks_merge_is_idempotent(spark, data_dir):
     state = live.merge_latest_benchmarks(state, late_first)
     want = benchmarks.latest_benchmark(rows).select(*state.columns)
     assert differences(state, want.toPandas()) == []
+
+
+def test_latest_benchmarks_stream_equals_batch(spark, data_dir, scratch):
+    rows = spark.read.parquet(f"{data_dir}/odd/benchmark_rows.parquet")
+    # Later lines of a file arrive first, and the first arrival lands twice.
+    late = rows.where(F.col("row_idx") >= 2)
+    early = rows.where(F.col("row_idx") < 2)
+    table = _replay(
+        [late, early, late],
+        lambda land, out, prog: live.start_latest_benchmarks(spark, land, out, prog),
+        os.path.join(scratch, "live-latest"),
+    )
+    got = live.read_latest_benchmarks(spark, table)
+    want = benchmarks.latest_benchmark(rows).select(*got.columns)
+    assert differences(got, want.toPandas()) == []
+
+
+def test_best_checkpoint_batch_writes_only_touched_files(spark, data_dir, scratch):
+    from trainscope.streaming import tables
+
+    store = read_store(spark, f"{data_dir}/odd")
+    rows = store.epoch_logs
+    first_files = rows.select("file_id").distinct().orderBy("file_id").limit(2)
+    second = rows.join(first_files, "file_id", "left_semi")
+    work = os.path.join(scratch, "live-best-touched")
+    table = _replay(
+        [rows, second],
+        lambda land, out, prog: live.start_live_best_checkpoint(spark, store, land, out, prog),
+        work,
+    )
+    batches = tables.finished_batches(spark, table)
+    assert len(batches) == 2
+    last = spark.read.parquet(tables.batch_path(table, batches[-1]))
+    touched = {r["file_id"] for r in first_files.collect()}
+    assert {r["file_id"] for r in last.select("file_id").collect()} <= touched
+    assert differences(live.read_best_checkpoint(spark, table), Analysis(store).best_checkpoint.toPandas()) == []

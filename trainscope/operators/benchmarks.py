@@ -24,18 +24,20 @@ def benchmark_lines(benchmark_rows: DataFrame) -> DataFrame:
     )
 
 
-def latest_benchmark(benchmark_rows: DataFrame) -> DataFrame:
-    """One line per (collection, model): the last in the file wins whole, NULLs kept."""
+def latest_per_model(lines: DataFrame) -> DataFrame:
+    """Reduce benchmark lines (or earlier reductions of them) to one line per
+    (collection, model): the largest row_idx wins whole, NULLs kept, bench_row_id
+    breaking ties. Reducing again over its own output changes nothing."""
     last = F.max_by(
         F.struct("bench_row_id", "row_idx", "format", *FIGURES),
         F.struct("row_idx", "bench_row_id"),
     )
-    return (
-        benchmark_lines(benchmark_rows)
-        .groupBy("collection_id", "model")
-        .agg(last.alias("b"))
-        .select("collection_id", "model", "b.*")
-    )
+    return lines.groupBy("collection_id", "model").agg(last.alias("b")).select("collection_id", "model", "b.*")
+
+
+def latest_benchmark(benchmark_rows: DataFrame) -> DataFrame:
+    """One line per (collection, model): the last in the file wins whole, NULLs kept."""
+    return latest_per_model(benchmark_lines(benchmark_rows))
 
 
 def format_comparison(benchmark_rows: DataFrame) -> DataFrame:

@@ -40,6 +40,18 @@ def best_rows(rows: DataFrame, metric: str = RANK_METRIC) -> DataFrame:
     return best_from_stats(file_stats(rows, metric))
 
 
+def keep_best(rows: DataFrame, keys: tuple[str, ...] = ("file_id",)) -> DataFrame:
+    """Reduce rows (file_id, row_idx, epoch, the four metrics, plus ``keys``) to each
+    file's best row. Reducing again over its own output changes nothing, which lets a
+    stream of partial results be folded in any grouping."""
+    return (
+        rows.where(F.col(RANK_METRIC).isNotNull())
+        .groupBy(*keys)
+        .agg(_best_of(RANK_METRIC).alias("b"))
+        .select(*keys, "b.*")
+    )
+
+
 def best_checkpoint(runs: DataFrame, best: DataFrame) -> DataFrame:
     """Best row of every summarisable run log; no config is needed."""
     return runs.where(F.col("summary_ok")).join(best, "file_id").select(

@@ -10,7 +10,12 @@ from pyspark.storagelevel import StorageLevel
 # Settings the jobs are planned for: adaptive execution re-plans joins at run time
 # (broadcast when a side turns out small, splitting skewed partitions of a sort-merge
 # join such as the one long baseline run that holds a large share of all log rows).
+# Streaming state (one best row per log file, one latest line per model) lives in
+# RocksDB on local disk rather than on the executor heap.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -15,8 +15,10 @@ The two appending jobs drop repeats with ``dropDuplicatesWithinWatermark`` on
 state kept for repeats without dropping any new row. Their output goes through the
 checkpointed file sink, which commits each micro-batch exactly once.
 
-The two jobs that keep a current state merge each micro-batch into the previous state
-with a maximum, which gives the same table however often a batch is applied.
+The two jobs that keep a current state are streaming aggregations in update mode: the
+state store in the checkpoint folder holds one value per key, and each micro-batch
+writes the new values of the keys it touched. The value is a maximum, so a repeated
+row or a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -125,38 +127,19 @@ def start_live_curves(
     return _trigger(writer, available_now, interval).start(table_dir)
 
 
-def _drop_older(
-    spark: SparkSession, table_dir: str, written: set[int], prior: int | None, batch_id: int
-) -> None:
-    """Forget versions this job wrote before ``prior``. ``prior`` itself stays, so a
-    replay of this batch after a restart still finds the state it started from."""
-    if prior is not None:
-        stale = {v for v in written if v < prior}
-        tables.drop_versions(spark, table_dir, stale)
-        written.difference_update(stale)
-    written.add(batch_id)
+BEST_KEYS = ("file_id", "collection_id", "experiment")
 
 
-def _merge_best(store: TrackingStore, table_dir: str):
+def _summarisable(store: TrackingStore) -> DataFrame:
     runs = staging.run_logs(store.log_files, store.collections)
-    written: set[int] = set()
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prior = tables.latest_version(spark, table_dir, before=batch_id)
-        before = tables.read_version(spark, table_dir, BEST_CHECKPOINT_SCHEMA, prior)
-        candidates = checkpoint.best_checkpoint(runs, checkpoint.best_rows(batch))
-        merged = (
-            before.unionByName(candidates)
-            .withColumn("_score", F.struct(F.col("map50_95"), -F.col("row_idx")))
-            .groupBy("file_id")
-            .agg(F.max_by(F.struct(*before.columns), F.col("_score")).alias("b"))
-            .select("b.*")
-        )
-        tables.write_version(merged, table_dir, batch_id)
-        _drop_older(spark, table_dir, written, prior, batch_id)
-
-    return merge
+    return runs.where(F.col("summary_ok")).select(*BEST_KEYS)
+
+
+def _emit_changes(table_dir: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        tables.write_changes(batch, table_dir, batch_id)
+
+    return write
 
 
 def start_live_best_checkpoint(
@@ -170,30 +153,36 @@ def start_live_best_checkpoint(
 ) -> StreamingQuery:
     """Keep the best row of every summarisable run log current as rows arrive.
 
-    Each micro-batch reduces its rows to one candidate per file before the merge, so a
-    run that logs a large share of all rows sends one row per partition to the merge."""
+    A streaming aggregation holds each file's best row in the state store under
+    ``checkpoint_dir``; every micro-batch reduces its rows partially before the shuffle
+    on file_id, updates the state of the files it touched and writes only those files'
+    new best rows (see :mod:`trainscope.streaming.tables`). A batch therefore costs in
+    proportion to its own rows, however many files the state holds. Read the current
+    table with :func:`read_best_checkpoint`."""
     rows = _landing(spark, landing_dir, EPOCH_LOGS_SCHEMA).select(
         "file_id", "row_idx", "epoch", *[measures.nan_to_null(m).alias(m) for m in measures.METRICS]
     )
+    best = checkpoint.keep_best(rows.join(_summarisable(store), "file_id"), BEST_KEYS)
     writer = (
-        rows.writeStream.foreachBatch(_merge_best(store, table_dir))
+        best.writeStream.outputMode("update")
+        .foreachBatch(_emit_changes(table_dir))
         .option("checkpointLocation", checkpoint_dir)
     )
     return _trigger(writer, available_now, interval).start()
 
 
+def read_best_checkpoint(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current best row per file: the best of the rows the job emitted for it."""
+    changes = tables.read_changes(spark, table_dir, BEST_CHECKPOINT_SCHEMA)
+    return checkpoint.keep_best(changes, BEST_KEYS).select(*changes.columns)
+
+
 def merge_latest_benchmarks(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The latest line per (collection, model) over the stored table and a batch of
-    benchmark_rows: a stored line gives way only to one with a larger row_idx, and then
-    wholly. Applying the same batch again changes nothing."""
-    incoming = benchmarks.latest_benchmark(batch).select(*stored.columns)
-    last = F.max_by(F.struct(*stored.columns), F.struct("row_idx", "bench_row_id"))
-    return (
-        stored.unionByName(incoming)
-        .groupBy("collection_id", "model")
-        .agg(last.alias("b"))
-        .select("b.*")
-    )
+    """The latest line per (collection, model) over a stored table of latest lines and
+    a batch of benchmark_rows: a stored line gives way only to one with a larger
+    row_idx, and then wholly. Applying the same batch again changes nothing."""
+    incoming = benchmarks.benchmark_lines(batch).select(*stored.columns)
+    return benchmarks.latest_per_model(stored.unionByName(incoming)).select(*stored.columns)
 
 
 def start_latest_benchmarks(
@@ -204,24 +193,22 @@ def start_latest_benchmarks(
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Merge benchmark batches landing as Parquet files into the latest-line table."""
-    written: set[int] = set()
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        prior = tables.latest_version(spark_, table_dir, before=batch_id)
-        before = tables.read_version(spark_, table_dir, LATEST_BENCHMARK_SCHEMA, prior)
-        tables.write_version(merge_latest_benchmarks(before, batch), table_dir, batch_id)
-        _drop_older(spark_, table_dir, written, prior, batch_id)
+    """Keep the latest line per (collection, model) current as benchmark files land.
 
+    Like :func:`start_live_best_checkpoint`: the state store holds the latest line per
+    model, and each micro-batch writes only the lines of the models it touched. Read
+    the current table with :func:`read_latest_benchmarks`."""
+    lines = benchmarks.benchmark_lines(_landing(spark, landing_dir, BENCHMARK_ROWS_SCHEMA))
     writer = (
-        _landing(spark, landing_dir, BENCHMARK_ROWS_SCHEMA)
-        .writeStream.foreachBatch(merge)
+        benchmarks.latest_per_model(lines)
+        .writeStream.outputMode("update")
+        .foreachBatch(_emit_changes(table_dir))
         .option("checkpointLocation", checkpoint_dir)
     )
     return _trigger(writer, available_now, interval).start()
 
 
-def read_state(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    """The current state table of a merging job."""
-    return tables.read_latest(spark, table_dir, schema)
+def read_latest_benchmarks(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current latest line per model: the latest of the lines emitted for it."""
+    changes = tables.read_changes(spark, table_dir, LATEST_BENCHMARK_SCHEMA)
+    return benchmarks.latest_per_model(changes).select(*changes.columns)

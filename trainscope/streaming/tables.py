@@ -1,9 +1,12 @@
-"""Tables that a streaming job replaces batch by batch.
-
-Each micro-batch writes the whole new state to its own folder ``<table>/v=<batch id>``
-and Spark marks a finished write with ``_SUCCESS``. Readers take the newest finished
-folder. A replayed batch rewrites its own folder from the state before it, so applying
-a batch twice leaves the same table, and a write cut short is never read.
+"""Change tables written by streaming aggregations.
+
+A streaming aggregation in update mode emits, per micro-batch, the new value of every
+key that batch touched. Each batch's rows go to their own folder
+``<table>/batch=<batch id>``; Spark marks a finished write with ``_SUCCESS`` and readers
+take only finished folders. A replayed batch rewrites its own folder with the same
+rows, so applying a batch twice leaves the same table, and a write cut short is never
+read. The current value of a key is a reduction over its emitted rows (see the jobs in
+:mod:`trainscope.streaming.live`).
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_PREFIX = "v="
+_PREFIX = "batch="
 
 
 def _fs(spark: SparkSession, path: str):
@@ -20,8 +23,8 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Finished versions of the table, ascending."""
+def finished_batches(spark: SparkSession, table_dir: str) -> list[int]:
+    """Batch ids whose rows were written completely, ascending."""
     root, fs = _fs(spark, table_dir)
     if not fs.exists(root):
         return []
@@ -29,43 +32,24 @@ def _versions(spark: SparkSession, table_dir: str) -> list[int]:
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(_PREFIX):
-            done = status.getPath().suffix("/_SUCCESS")
-            if fs.exists(done):
+            if fs.exists(status.getPath().suffix("/_SUCCESS")):
                 out.append(int(name[len(_PREFIX) :]))
     return sorted(out)
 
 
-def version_path(table_dir: str, version: int) -> str:
-    return f"{table_dir.rstrip('/')}/{_PREFIX}{version:012d}"
+def batch_path(table_dir: str, batch_id: int) -> str:
+    return f"{table_dir.rstrip('/')}/{_PREFIX}{batch_id:012d}"
 
 
-def latest_version(spark: SparkSession, table_dir: str, before: int | None = None) -> int | None:
-    """The newest finished version, older than ``before`` when given."""
-    found = [v for v in _versions(spark, table_dir) if before is None or v < before]
-    return found[-1] if found else None
+def write_changes(df: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Write one micro-batch's emitted rows, replacing an earlier attempt of that batch."""
+    df.write.mode("overwrite").parquet(batch_path(table_dir, batch_id))
 
 
-def read_version(
-    spark: SparkSession, table_dir: str, schema: StructType | str, version: int | None
-) -> DataFrame:
-    """One version of the table; an empty table with ``schema`` for None."""
-    if version is None:
+def read_changes(spark: SparkSession, table_dir: str, schema: StructType | str) -> DataFrame:
+    """Every emitted row of every finished batch; an empty table with ``schema`` when
+    nothing has been written yet."""
+    paths = [batch_path(table_dir, b) for b in finished_batches(spark, table_dir)]
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(table_dir, version))
-
-
-def read_latest(spark: SparkSession, table_dir: str, schema: StructType | str) -> DataFrame:
-    """The newest finished version, or an empty table with ``schema``."""
-    return read_version(spark, table_dir, schema, latest_version(spark, table_dir))
-
-
-def write_version(df: DataFrame, table_dir: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(version_path(table_dir, version))
-
-
-def drop_versions(spark: SparkSession, table_dir: str, versions: set[int]) -> None:
-    """Delete the given version folders (callers pass only versions they wrote)."""
-    for v in versions:
-        p, fs = _fs(spark, version_path(table_dir, v))
-        if fs.exists(p):
-            fs.delete(p, True)
+    return spark.read.schema(schema).parquet(*paths)
