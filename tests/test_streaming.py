@@ -3,6 +3,7 @@ they end equal to the batch results."""
 
 import os
 
+import pytest
 from compare import differences
 from pyspark.sql import functions as F
 
@@ -62,19 +63,24 @@ def test_latest_benchmarks_merge_is_idempotent(spark, data_dir):
     assert differences(state, want.toPandas()) == []
 
 
-def test_latest_benchmarks_stream_equals_batch(spark, data_dir, scratch):
+@pytest.mark.parametrize("compact_every", [live.COMPACT_EVERY, 2])
+def test_latest_benchmarks_stream_equals_batch(spark, data_dir, scratch, compact_every):
     rows = spark.read.parquet(f"{data_dir}/odd/benchmark_rows.parquet")
     # Later lines of a file arrive first, and the first arrival lands twice.
     late = rows.where(F.col("row_idx") >= 2)
     early = rows.where(F.col("row_idx") < 2)
     table = _replay(
         [late, early, late],
-        lambda land, out, prog: live.start_latest_benchmarks(spark, land, out, prog),
-        os.path.join(scratch, "live-latest"),
+        lambda land, out, prog: live.start_latest_benchmarks(spark, land, out, prog, compact_every=compact_every),
+        os.path.join(scratch, f"live-latest-{compact_every}"),
     )
     got = live.read_latest_benchmarks(spark, table)
     want = benchmarks.latest_benchmark(rows).select(*got.columns)
     assert differences(got, want.toPandas()) == []
+    if compact_every == 2:
+        from trainscope.streaming import tables
+
+        assert tables.finished_snapshots(spark, table) == [1]
 
 
 def test_best_checkpoint_batch_writes_only_touched_files(spark, data_dir, scratch):

@@ -135,13 +135,29 @@ def _summarisable(store: TrackingStore) -> DataFrame:
     return runs.where(F.col("summary_ok")).select(*BEST_KEYS)
 
 
-def _emit_changes(table_dir: str):
+# A job folds its emitted rows into a snapshot after every this many micro-batches.
+COMPACT_EVERY = 16
+
+
+def _emit_changes(table_dir: str, schema: str, fold, compact_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         tables.write_changes(batch, table_dir, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            spark = batch.sparkSession
+            folded = fold(tables.read_changes(spark, table_dir, schema, upto=batch_id))
+            tables.write_snapshot(folded, table_dir, batch_id)
 
     return write
 
 
+def _fold_best(changes: DataFrame) -> DataFrame:
+    return checkpoint.keep_best(changes, BEST_KEYS).select(*changes.columns)
+
+
+def _fold_latest(changes: DataFrame) -> DataFrame:
+    return benchmarks.latest_per_model(changes).select(*changes.columns)
+
+
 def start_live_best_checkpoint(
     spark: SparkSession,
     store: TrackingStore,
@@ -150,6 +166,7 @@ def start_live_best_checkpoint(
     checkpoint_dir: str,
     available_now: bool = True,
     interval: str = "1 minute",
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep the best row of every summarisable run log current as rows arrive.
 
@@ -165,7 +182,7 @@ def start_live_best_checkpoint(
     best = checkpoint.keep_best(rows.join(_summarisable(store), "file_id"), BEST_KEYS)
     writer = (
         best.writeStream.outputMode("update")
-        .foreachBatch(_emit_changes(table_dir))
+        .foreachBatch(_emit_changes(table_dir, BEST_CHECKPOINT_SCHEMA, _fold_best, compact_every))
         .option("checkpointLocation", checkpoint_dir)
     )
     return _trigger(writer, available_now, interval).start()
@@ -173,8 +190,7 @@ def start_live_best_checkpoint(
 
 def read_best_checkpoint(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current best row per file: the best of the rows the job emitted for it."""
-    changes = tables.read_changes(spark, table_dir, BEST_CHECKPOINT_SCHEMA)
-    return checkpoint.keep_best(changes, BEST_KEYS).select(*changes.columns)
+    return _fold_best(tables.read_changes(spark, table_dir, BEST_CHECKPOINT_SCHEMA))
 
 
 def merge_latest_benchmarks(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -192,6 +208,7 @@ def start_latest_benchmarks(
     checkpoint_dir: str,
     available_now: bool = True,
     interval: str = "1 minute",
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep the latest line per (collection, model) current as benchmark files land.
 
@@ -202,7 +219,7 @@ def start_latest_benchmarks(
     writer = (
         benchmarks.latest_per_model(lines)
         .writeStream.outputMode("update")
-        .foreachBatch(_emit_changes(table_dir))
+        .foreachBatch(_emit_changes(table_dir, LATEST_BENCHMARK_SCHEMA, _fold_latest, compact_every))
         .option("checkpointLocation", checkpoint_dir)
     )
     return _trigger(writer, available_now, interval).start()
@@ -210,5 +227,4 @@ def start_latest_benchmarks(
 
 def read_latest_benchmarks(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current latest line per model: the latest of the lines emitted for it."""
-    changes = tables.read_changes(spark, table_dir, LATEST_BENCHMARK_SCHEMA)
-    return benchmarks.latest_per_model(changes).select(*changes.columns)
+    return _fold_latest(tables.read_changes(spark, table_dir, LATEST_BENCHMARK_SCHEMA))

@@ -7,6 +7,11 @@ take only finished folders. A replayed batch rewrites its own folder with the sa
 rows, so applying a batch twice leaves the same table, and a write cut short is never
 read. The current value of a key is a reduction over its emitted rows (see the jobs in
 :mod:`trainscope.streaming.live`).
+
+Every so many batches a job also folds everything emitted so far into a snapshot
+``<table>/snapshot=<batch id>``. Readers then fold only the newest finished snapshot and
+the batches after it, so their cost is bounded by the number of keys plus a few
+batches, not by the life of the stream.
 """
 
 from __future__ import annotations
@@ -15,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _PREFIX = "batch="
+_SNAPSHOT = "snapshot="
 
 
 def _fs(spark: SparkSession, path: str):
@@ -23,20 +29,29 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def finished_batches(spark: SparkSession, table_dir: str) -> list[int]:
-    """Batch ids whose rows were written completely, ascending."""
+def _finished(spark: SparkSession, table_dir: str, prefix: str) -> list[int]:
     root, fs = _fs(spark, table_dir)
     if not fs.exists(root):
         return []
     out = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_PREFIX):
+        if status.isDirectory() and name.startswith(prefix):
             if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                out.append(int(name[len(_PREFIX) :]))
+                out.append(int(name[len(prefix) :]))
     return sorted(out)
 
 
+def finished_batches(spark: SparkSession, table_dir: str) -> list[int]:
+    """Batch ids whose rows were written completely, ascending."""
+    return _finished(spark, table_dir, _PREFIX)
+
+
+def finished_snapshots(spark: SparkSession, table_dir: str) -> list[int]:
+    """Batch ids of completely written snapshots, ascending."""
+    return _finished(spark, table_dir, _SNAPSHOT)
+
+
 def batch_path(table_dir: str, batch_id: int) -> str:
     return f"{table_dir.rstrip('/')}/{_PREFIX}{batch_id:012d}"
 
@@ -46,10 +61,29 @@ def write_changes(df: DataFrame, table_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(table_dir, batch_id))
 
 
-def read_changes(spark: SparkSession, table_dir: str, schema: StructType | str) -> DataFrame:
-    """Every emitted row of every finished batch; an empty table with ``schema`` when
-    nothing has been written yet."""
-    paths = [batch_path(table_dir, b) for b in finished_batches(spark, table_dir)]
+def write_snapshot(df: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Write the folded table as of ``batch_id``, replacing an earlier attempt."""
+    df.write.mode("overwrite").parquet(snapshot_path(table_dir, batch_id))
+
+
+def snapshot_path(table_dir: str, batch_id: int) -> str:
+    return f"{table_dir.rstrip('/')}/{_SNAPSHOT}{batch_id:012d}"
+
+
+def read_changes(
+    spark: SparkSession, table_dir: str, schema: StructType | str, upto: int | None = None
+) -> DataFrame:
+    """The rows to fold for the table as of batch ``upto`` (the newest when None): the
+    newest finished snapshot taken before ``upto``, and every finished batch after that
+    snapshot up to ``upto``. An empty table with ``schema`` when nothing is written."""
+    snaps = [b for b in finished_snapshots(spark, table_dir) if upto is None or b < upto]
+    since = snaps[-1] if snaps else -1
+    paths = [snapshot_path(table_dir, since)] if snaps else []
+    paths += [
+        batch_path(table_dir, b)
+        for b in finished_batches(spark, table_dir)
+        if b > since and (upto is None or b <= upto)
+    ]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
