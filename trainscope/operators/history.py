@@ -166,6 +166,9 @@ def sorted_labels(runs: DataFrame, top_n: int | None = None) -> DataFrame:
         keys = top_experiments(runs.select("config_id", "experiment", "peak"), top_n)
         runs = runs.join(limit_keys(keys.select("config_id"), top_n), "config_id", "left_semi")
     labels = runs.groupBy("label").agg(F.count_distinct("experiment").alias("n_experiments"))
-    return with_position(labels, [F.asc("label")], "position").select(
-        "label", "position", "n_experiments"
-    )
+    if top_n:
+        # At most top_n labels: one ordered window over that bounded list.
+        positioned = labels.withColumn("position", F.row_number().over(Window.orderBy("label")).cast("long"))
+    else:
+        positioned = with_position(labels, [F.asc("label")], "position")
+    return positioned.select("label", "position", "n_experiments")
