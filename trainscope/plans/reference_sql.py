@@ -352,6 +352,28 @@ JOIN series_ranks r USING (series)
 GROUP BY s.series, r.rank
 """)
 
+# A run's frontier layer is the length of the longest chain of runs, each dominating the
+# next, that ends at it: peeling frontiers removes a run right after its deepest
+# dominator. The recursion keeps one row per (run, chain length) found.
+PARETO_LAYERS = "WITH RECURSIVE " + _with("""
+, points AS (
+    SELECT config_id, experiment, latency_ms AS cost, map50_95 AS metric_value
+    FROM summary WHERE latency_ms IS NOT NULL AND map50_95 IS NOT NULL
+),
+depth(config_id, d) AS (
+    SELECT config_id, 1 FROM points
+    UNION
+    SELECT p.config_id, c.d + 1
+    FROM depth c
+    JOIN points q ON q.config_id = c.config_id
+    JOIN points p ON q.cost <= p.cost AND q.metric_value >= p.metric_value
+                 AND (q.cost < p.cost OR q.metric_value > p.metric_value)
+)
+SELECT config_id, experiment, cost, metric_value, CAST(max(d) AS BIGINT) AS layer
+FROM points JOIN depth USING (config_id)
+GROUP BY config_id, experiment, cost, metric_value
+""")[len("WITH "):]
+
 COLLECTION_LEADERBOARD = _with("""
 SELECT collection_id, config_id, experiment, series, map50_95, epoch, latency_ms FROM (
     SELECT *, row_number() OVER (
@@ -711,6 +733,7 @@ REFERENCE_QUERIES = {
     "series_rank": SERIES_RANK,
     "pareto_frontier_latency": PARETO_FRONTIER_LATENCY,
     "pareto_frontier_fps": PARETO_FRONTIER_FPS,
+    "pareto_layers": PARETO_LAYERS,
     "leaderboard": LEADERBOARD,
     "top_experiments": TOP_EXPERIMENTS,
     "top_series": TOP_SERIES,
