@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.storagelevel import StorageLevel
 
 # Settings the jobs are planned for: adaptive execution re-plans joins at run time
 # (broadcast when a side turns out small, splitting skewed partitions of a sort-merge
@@ -70,16 +69,15 @@ def fresh_folder(spark: SparkSession, kind: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Evaluate ``df`` once and cut its lineage with a reliable checkpoint in the shared
-    folder. Rows written there survive the loss of the executors that computed them, and
-    every later reader sees exactly the same rows, which numbering helpers rely on."""
-    shared_dir(df.sparkSession)
-    # Writing a checkpoint runs its own job after the one that computes the rows; the
-    # cache lets that write read the computed rows instead of computing them again.
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = kept.checkpoint(eager=True)
-    kept.unpersist()
-    return out
+    """Evaluate ``df`` once and cut its lineage by writing it as a Parquet table in a
+    fresh folder under the shared folder, then reading that table. Rows written there
+    survive the loss of the executors that computed them, and every later reader sees
+    exactly the same rows, which numbering helpers rely on. One job writes the rows,
+    compressed and columnar, and readers scan only the columns they use."""
+    spark = df.sparkSession
+    path = fresh_folder(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
