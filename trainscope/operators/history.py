@@ -55,18 +55,23 @@ def training_history(pairs: DataFrame, rows: DataFrame, distinct: bool = True) -
     ``staging.log_rows``), copies of a row allowed unless ``distinct`` is False.
 
     The join to the per-run side is on file_id; that side is small and usually
-    broadcast, so the join runs where the rows are. Copies of a log row are equal in
-    every column, so they are dropped after the join with a distinct over whole rows: it
-    aggregates by hash, a filter on runs (the top-N curves) reaches the rows before its
-    shuffle, and the shuffle key, the whole row, spreads even the longest run over all
-    tasks. A name held by two configs keeps its rows once per config.
+    broadcast, so the join runs where the rows are. Copies of a log row share its
+    log_row_id and are equal in every column, so (config_id, log_row_id) identifies a
+    history row; copies are dropped after the join by grouping on it, with the run's
+    names as further keys and every numeric column taken from any copy. That keeps a
+    hash aggregate, lets results that use a few columns read and shuffle only those,
+    lets a filter on runs (the top-N curves) reach the rows before the shuffle, and the
+    shuffle key spreads even the longest run over all tasks. A name held by two configs
+    keeps its rows once per config.
     """
     runs = pairs.where(F.col("history_ok")).select(
         "file_id", "collection_id", "config_id", "experiment", "label"
     )
     joined = rows.join(runs, "file_id")
     if distinct:
-        joined = joined.distinct()
+        keys = ["config_id", "log_row_id", "collection_id", "experiment", "label"]
+        values = [c for c in joined.columns if c not in keys]
+        joined = joined.groupBy(*keys).agg(*[F.first(c).alias(c) for c in values])
     return joined.select(
         "collection_id",
         "config_id",
