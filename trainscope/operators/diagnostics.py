@@ -39,12 +39,17 @@ def orphan_logs(runs: DataFrame, configs: DataFrame) -> DataFrame:
 
 
 def duplicate_names(configs: DataFrame) -> DataFrame:
-    """Names held by two or more valid configs of one collection."""
+    """Names held by two or more valid configs of one collection, with their config ids.
+
+    Names are counted first, a hash aggregate that reduces before its shuffle; ids are
+    listed only for the names held twice or more, not for every name."""
+    keys = ["collection_id", "experiment"]
+    held = configs.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_configs")).where(F.col("n_configs") >= 2)
     return (
-        configs.groupBy("collection_id", "experiment")
+        configs.join(held.select(*keys), keys, "left_semi")
+        .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("config_id")).alias("config_ids"))
         .withColumn("n_configs", F.size("config_ids").cast("long"))
-        .where(F.col("n_configs") >= 2)
     )
 
 
