@@ -181,10 +181,15 @@ def distinct_series(summary: DataFrame) -> DataFrame:
 
 
 def label_collisions(labels: DataFrame) -> DataFrame:
-    """Labels that two or more distinct run names share (a legend would merge them)."""
+    """Labels that two or more distinct run names share (a legend would merge them).
+
+    Distinct names are counted per label first; names are listed only for the labels
+    that collide, not for every label."""
+    names = labels.select("label", "experiment").distinct()
+    shared = names.groupBy("label").agg(F.count("experiment").alias("n")).where(F.col("n") >= 2)
     return (
-        labels.groupBy("label")
-        .agg(F.sort_array(F.collect_set("experiment")).alias("experiments"))
+        names.join(shared.select("label"), "label", "left_semi")
+        .groupBy("label")
+        .agg(F.sort_array(F.collect_list("experiment")).alias("experiments"))
         .withColumn("n_experiments", F.size("experiments").cast("long"))
-        .where(F.col("n_experiments") >= 2)
     )
