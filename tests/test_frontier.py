@@ -137,3 +137,27 @@ def test_negative_top_n_is_an_error(spark):
     summary = _summary(spark, [(1.0, 2.0, 0.5)]).withColumn("experiment", F.lit("e"))
     with pytest.raises(ValueError):
         ranking.top_series(summary.withColumn("series", F.lit("s")), -1)
+
+
+def test_sweep_in_two_halves_equals_one_pass():
+    import pandas as pd
+
+    rng = random.Random(7)
+    # Made-up points with repeated costs and metrics, in sweep order.
+    pts = pd.DataFrame(
+        {"ckey": [float(rng.randint(0, 30)) for _ in range(200)], "metric_value": [float(rng.randint(0, 30)) for _ in range(200)]}
+    ).drop_duplicates()
+    pts = pts.sort_values(["ckey", "metric_value"], ascending=[True, False]).reset_index(drop=True)
+    empty = pd.DataFrame({"layer": pd.Series([], dtype="int64"), "top": pd.Series([], dtype="float64")})
+    whole = frontier._sweep(pts, empty)
+    first = frontier._sweep(pts.iloc[:90], empty)
+    state = first[~first["is_point"]].rename(columns={"metric_value": "top"})[["layer", "top"]]
+    second = frontier._sweep(pts.iloc[90:], state)
+    halves = pd.concat([first[first["is_point"]], second[second["is_point"]]])
+    key = ["ckey", "metric_value"]
+    assert (
+        whole[whole["is_point"]].sort_values(key)["layer"].tolist() == halves.sort_values(key)["layer"].tolist()
+    )
+    assert whole[~whole["is_point"]]["metric_value"].tolist() == second[~second["is_point"]]["metric_value"].tolist()
+    nothing = frontier._sweep(pts.iloc[:0], empty)
+    assert nothing.empty and list(nothing.columns) == ["is_point", "ckey", "metric_value", "layer"]

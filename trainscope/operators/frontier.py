@@ -189,8 +189,10 @@ def pareto_layers(
         for b in range(blocks):
             target = f"{folder}/layers/block={b}"
             _sweep_block(ranged.where(F.col("block") == b), tops).write.parquet(target)
-            tops = spark.read.parquet(target).where(~F.col("is_point"))
-        layered = spark.read.parquet(f"{folder}/layers")
+            # An empty block before any layer exists writes no rows; the schema keeps
+            # such a folder readable.
+            tops = spark.read.schema(_SWEEP_SCHEMA).parquet(target).where(~F.col("is_point"))
+        layered = spark.read.schema(_SWEEP_SCHEMA).parquet(*[f"{folder}/layers/block={b}" for b in range(blocks)])
     return points.join(
         layered.where(F.col("is_point")).select("ckey", "metric_value", "layer"), ["ckey", "metric_value"]
     ).select("config_id", "experiment", "cost", "metric_value", "layer")
