@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainscope.functions.measures import ERRORS, LOG_VIEWS, METRICS
+from trainscope.functions.measures import ERRORS, LOG_VIEWS, METRICS, VIEWS
 from trainscope.operators import (
     benchmarks,
     catalog,
@@ -105,9 +105,11 @@ def error_curves(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def log_scale_curves(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Loss and error curve values with their base-10 logarithm."""
-    curves = history.curves(analyze(spark, store_dir).history)
-    return curves.where(F.col("view").isin(*LOG_VIEWS)).select(
+    """Loss and error curve values with their base-10 logarithm. Only the log views
+    are generated, so no linear-view rows are made and dropped."""
+    log_views = [(view, columns) for view, columns in VIEWS if view in LOG_VIEWS]
+    curves = history.curves(analyze(spark, store_dir).history, log_views)
+    return curves.select(
         "config_id", "row_idx", "metric", "value", "log10_value"
     )
 
