@@ -52,3 +52,11 @@ def _epoch_points(spark, store):
 def test_log_scan_reads_only_used_columns(spark, data_dir, query, allowed):
     cols = _log_columns(_plan(query(spark, f"{data_dir}/sf0.001")))
     assert cols and cols <= allowed
+
+
+def test_top_run_filter_reaches_rows_before_the_copy_shuffle(spark, data_dir):
+    curves = jobs.training_curves(spark, f"{data_dir}/sf0.001", top_n=3)
+    lines = curves._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    semi = next(i for i, line in enumerate(lines) if "LeftSemi" in line)
+    dedup = next(i for i, line in enumerate(lines) if "Aggregate" in line)
+    assert semi > dedup

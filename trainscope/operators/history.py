@@ -58,21 +58,17 @@ def training_history(pairs: DataFrame, rows: DataFrame, distinct: bool = True) -
     broadcast, so the join runs where the rows are. Copies of a log row share its
     log_row_id and are equal in every column, so (config_id, log_row_id) identifies a
     history row; copies are dropped after the join by grouping on it, with the run's
-    names as further keys and every numeric column taken from any copy. That keeps a
-    hash aggregate, lets results that use a few columns read and shuffle only those,
-    lets a filter on runs (the top-N curves) reach the rows before the shuffle, and the
-    shuffle key spreads even the longest run over all tasks. A name held by two configs
-    keeps its rows once per config.
+    names as further keys and every numeric column taken from the copies (they agree).
+    That keeps a hash aggregate, lets results that use a few columns read and shuffle
+    only those, lets a filter on runs (the top-N curves) reach the rows before the
+    shuffle, and the shuffle key spreads even the longest run over all tasks. A name
+    held by two configs keeps its rows once per config.
     """
     runs = pairs.where(F.col("history_ok")).select(
         "file_id", "collection_id", "config_id", "experiment", "label"
     )
-    joined = rows.join(runs, "file_id")
-    if distinct:
-        keys = ["config_id", "log_row_id", "collection_id", "experiment", "label"]
-        values = [c for c in joined.columns if c not in keys]
-        joined = joined.groupBy(*keys).agg(*[F.first(c).alias(c) for c in values])
-    return joined.select(
+    joined = rows.join(runs, "file_id").select(
+        "log_row_id",
         "collection_id",
         "config_id",
         "row_idx",
@@ -83,6 +79,14 @@ def training_history(pairs: DataFrame, rows: DataFrame, distinct: bool = True) -
         *[floored_error(m).alias(f"error_{m}") for m in METRICS],
         *LOSSES,
     )
+    if distinct:
+        keys = ["config_id", "log_row_id", "collection_id", "experiment", "label"]
+        values = [c for c in joined.columns if c not in keys]
+        # max, not first: copies agree, and a deterministic aggregate under plain column
+        # references lets the optimizer push a filter on the keys below it (the error
+        # rates are computed per row above for the same reason).
+        joined = joined.groupBy(*keys).agg(*[F.max(c).alias(c) for c in values])
+    return joined.select(*HISTORY_COLUMNS)
 
 
 def history_runs(pairs: DataFrame, peaks_by_file: DataFrame) -> DataFrame:
