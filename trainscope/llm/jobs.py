@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainscope.llm import chat, sharding
+from trainscope.llm import chat, decontamination, line_dedup, sharding
 
 SHARDS = 24
 
@@ -48,3 +48,27 @@ def chat_digest(conversations: DataFrame) -> DataFrame:
         F.sha2("trained", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def line_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document after dropping the lines that an earlier document holds."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs).select(
+        "document.doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in 13-word passages of benchmark items."""
+    index = decontamination.build_index(read_table(spark, folder, "documents").select("doc_id", "text"))
+    found = decontamination.search(index, read_table(spark, folder, "benchmark"))
+    counted = found.select(
+        "document.doc_id",
+        "n_words",
+        decontamination.covered_words("hits").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+    )
+    return counted.withColumn(
+        "contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
+    )

@@ -157,3 +157,24 @@ def slices(batch: pa.RecordBatch, text: str, most_bytes: int = 8 << 20) -> Itera
         j = max(i + 1, int(np.searchsorted(bounds, bounds[i] + most_bytes, "right")) - 1)
         yield batch.slice(i, j - i)
         i = j
+
+
+def lines(column: pa.Array) -> tuple[Spans, np.ndarray]:
+    """The lines of every text, stripped of ASCII white space and lower-cased (A to Z
+    only), and the number of code points left in each. A null or empty text has one empty
+    line."""
+    data, bounds = text_bytes(column)
+    breaks = np.flatnonzero(data == 0x0A)
+    line_starts = np.sort(np.concatenate([bounds[:-1], breaks + 1]))
+    line_ends = np.sort(np.concatenate([breaks, bounds[1:]]))
+    first = np.searchsorted(breaks, bounds) + np.arange(len(bounds))
+    inner = words(column)
+    begin = np.searchsorted(inner.starts, line_starts)
+    end = np.searchsorted(inner.starts, line_ends)
+    filled = end > begin
+    starts, ends = line_starts.copy(), line_starts.copy()
+    starts[filled] = inner.starts[begin[filled]]
+    ends[filled] = inner.ends[end[filled] - 1]
+    points = np.zeros(len(data) + 1, np.int64)
+    np.cumsum((data & 0xC0) != 0x80, out=points[1:])
+    return Spans(LOWER[data], starts, ends, first), points[ends] - points[starts]
