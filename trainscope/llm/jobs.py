@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainscope.llm import chat, decontamination, line_dedup, sharding
+from trainscope.llm import chat, decontamination, line_dedup, packing, sharding, token_files
 
 SHARDS = 24
 
@@ -72,3 +72,19 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return counted.withColumn(
         "contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
     )
+
+
+def token_file_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as read back from the binary token files of the whole table."""
+    files = token_files.write_token_files(read_table(spark, folder, "documents"), end_id=0)
+    return token_files.read_token_files(spark, files).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every piece of every document in training sequences of 2048 tokens."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return packing.pack_documents(docs, end_id=1).select(
+        "document.doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
