@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainscope.llm import chat, decontamination, line_dedup, packing, sharding, token_files
+from trainscope.llm import chat, decontamination, line_dedup, packing, quality, sharding, token_files
 
 SHARDS = 24
 
@@ -88,3 +88,20 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_documents(docs, end_id=1).select(
         "document.doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality counts of every document and whether training should keep it."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    judged = quality.judge(docs, read_table(spark, folder, "labels"))
+    return judged.select(
+        "row.doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "score",
+    )
