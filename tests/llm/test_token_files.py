@@ -1,6 +1,7 @@
 """Token files: exact round trips of ids, order and boundaries."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -48,18 +49,18 @@ def whole(texts):
     return [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
-@pytest.mark.parametrize("remember", [0, 10_000])
-def test_encoder_equals_the_library(remember):
+@pytest.mark.parametrize("slots", [2, 1 << 12])
+def test_encoder_equals_the_library(slots):
     texts = SPACES + [t or "" for _, t in corpus(2)]
-    encoder = Encoder(tokenizer_json(), remember)
+    encoder = Encoder(tokenizer_json(), slots, most_ids=3000)
     for part in (texts[:20], texts[20:], texts):
-        ids, first = encoder.encode(part)
+        ids, first = encoder.encode(pa.array(part))
         assert [ids[a:b].tolist() for a, b in zip(first[:-1], first[1:])] == whole(part)
 
 
 @given(st.lists(st.text(alphabet=" \n\ta'sB1é .", max_size=12), max_size=4))
 def test_encoder_equals_the_library_on_any_white_space(texts):
-    ids, first = ENCODER.encode(texts)
+    ids, first = ENCODER.encode(pa.array(texts, pa.string()))
     assert [ids[a:b].tolist() for a, b in zip(first[:-1], first[1:])] == whole(texts)
 
 

@@ -151,8 +151,7 @@ def pack_documents(
         done = 0
         for batch in batches:
             for some in slices(batch, "text", 4 << 20):
-                texts = some.column(1).fill_null("").to_pylist()
-                ids, first = with_end(*encoder(vocabulary.value).encode(texts), end_id)
+                ids, first = with_end(*encoder(vocabulary.value).encode(some.column(1)), end_id)
                 sizes = np.diff(first)
                 counts = -(-sizes // length)
                 document = np.repeat(np.arange(len(sizes)), counts)

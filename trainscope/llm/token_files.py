@@ -116,8 +116,7 @@ def write_token_files(
         total = 0
         for batch in batches:
             for part in slices(batch, "text", 4 << 20):
-                texts = part.column(1).fill_null("").to_pylist()
-                ids, first = with_end(*encoder(vocabulary.value).encode(texts), end_id)
+                ids, first = with_end(*encoder(vocabulary.value).encode(part.column(1)), end_id)
                 held.append(ids)
                 sizes.append(np.diff(first))
                 names.extend(part.column(0).to_pylist())
