@@ -23,52 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trainscope.llm.repeat_filter import FILTER_BITS, passes, seen_twice
 from trainscope.llm.spans import Spans, lines, slices
 from trainscope.llm.tables import beside, quoted
 from trainscope.session import materialize
 
-FILTER_BITS = 1 << 27
-SEGMENTS = 64
-
-
-class RepeatFilter:
-    """Two bit arrays over hash positions: `once` and `twice`. Every hash has two bits."""
-
-    def __init__(self, bits: int):
-        self.bits = bits
-        self.once = np.zeros(bits // 8, np.uint8)
-        self.twice = np.zeros(bits // 8, np.uint8)
-
-    def add(self, hashes: np.ndarray) -> None:
-        """Note hashes, one for each document and line; equal ones have been seen twice."""
-        distinct, counts = np.unique(hashes, return_counts=True)
-        again = distinct[(counts > 1) | passes(self.once, self.bits, distinct)]
-        _set(self.twice, _places(again, self.bits))
-        _set(self.once, _places(distinct, self.bits))
-
-
-def _places(hashes: np.ndarray, bits: int) -> np.ndarray:
-    mask = np.uint64(bits - 1)
-    return np.concatenate([hashes & mask, (hashes >> np.uint64(32)) & mask])
-
-
-def _set(array: np.ndarray, places: np.ndarray) -> None:
-    np.bitwise_or.at(array, places >> np.uint64(3), np.uint8(1) << (places & np.uint64(7)).astype(np.uint8))
-
-
-def passes(array: np.ndarray, bits: int, hashes: np.ndarray) -> np.ndarray:
-    places = _places(hashes, bits)
-    found = (array[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & 1
-    return found[: len(hashes)].astype(bool) & found[len(hashes) :].astype(bool)
-
-
-def _set_bits(array: np.ndarray) -> np.ndarray:
-    """Positions of the set bits, in order."""
-    filled = np.flatnonzero(array)
-    bits = np.unpackbits(array[filled][:, None], axis=1, bitorder="little")
-    row, bit = np.nonzero(bits)
-    return filled[row] * 8 + bit
-
 
 def _long_lines(text: pa.Array, least: int) -> tuple[Spans, np.ndarray, np.ndarray]:
     """The lines, which of them are long enough to count, and the hashes of those."""
@@ -78,60 +37,15 @@ def _long_lines(text: pa.Array, least: int) -> tuple[Spans, np.ndarray, np.ndarr
     return found, counted, part.hashes()
 
 
-def repeat_filter(texts: DataFrame, least: int, bits: int) -> np.ndarray:
-    """The merged `twice` filter over all rows of a one-column table of texts."""
-    segment_bits = bits // SEGMENTS
-
-    def note(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = RepeatFilter(bits)
-        for batch in batches:
-            for part in slices(batch, "text"):
-                found, counted, hashes = _long_lines(part.column(0), least)
-                document = found.document()[counted].astype(np.uint64)
-                order = np.lexsort((hashes, document))
-                hashes, document = hashes[order], document[order]
-                new = np.ones(len(hashes), bool)
-                new[1:] = (hashes[1:] != hashes[:-1]) | (document[1:] != document[:-1])
-                seen.add(hashes[new])
-        edges = np.arange(SEGMENTS + 1) * segment_bits
-        parts = []
-        for places in (_set_bits(seen.once), _set_bits(seen.twice)):
-            cuts = np.searchsorted(places, edges)
-            parts.append(
-                [
-                    (places[a:b] - edge).astype(np.uint32).tobytes()
-                    for a, b, edge in zip(cuts[:-1], cuts[1:], edges)
-                ]
-            )
-        yield pa.record_batch(
-            [pa.array(range(SEGMENTS), pa.int32()), *[pa.array(p, pa.binary()) for p in parts]],
-            ["segment", "once", "twice"],
-        )
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merged: dict[int, RepeatFilter] = {}
-        for batch in batches:
-            for row in batch.to_pylist():
-                into = merged.setdefault(row["segment"], RepeatFilter(segment_bits))
-                other = RepeatFilter(segment_bits)
-                _set(other.once, np.frombuffer(row["once"], np.uint32).astype(np.uint64))
-                _set(other.twice, np.frombuffer(row["twice"], np.uint32).astype(np.uint64))
-                into.twice |= other.twice | (into.once & other.once)
-                into.once |= other.once
-        for segment, part in merged.items():
-            yield pa.record_batch(
-                [pa.array([segment], pa.int32()), pa.array([part.twice.tobytes()], pa.binary())],
-                ["segment", "twice"],
-            )
-
-    noted = texts.mapInArrow(note, "segment int, once binary, twice binary")
-    merged = noted.repartition("segment").mapInArrow(merge, "segment int, twice binary")
-    out = np.zeros(bits // 8, np.uint8)
-    # As many rows as segments, and together exactly the size of the filter.
-    for row in merged.collect():
-        at = row["segment"] * segment_bits // 8
-        out[at : at + segment_bits // 8] = np.frombuffer(row["twice"], np.uint8)
-    return out
+def _line_hashes(text: pa.Array, least: int) -> np.ndarray:
+    """The hashes of a batch's lines, one for each document and line."""
+    found, counted, hashes = _long_lines(text, least)
+    document = found.document()[counted]
+    order = np.lexsort((hashes, document))
+    hashes, document = hashes[order], document[order]
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (document[1:] != document[:-1])
+    return hashes[new]
 
 
 def _digest(found: Spans, line: int) -> bytes:
@@ -163,7 +77,9 @@ def drop_repeated_lines(
         beside(documents, text_column),
         F.col(quoted(text_column)).alias("text"),
     )
-    twice = spark.sparkContext.broadcast(repeat_filter(rows.select("text"), least, filter_bits))
+    twice = spark.sparkContext.broadcast(
+        seen_twice(rows.select("text"), lambda text: _line_hashes(text, least), filter_bits)
+    )
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

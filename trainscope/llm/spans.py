@@ -41,7 +41,6 @@ def _random_odd(seed: int, n: int) -> np.ndarray:
 
 
 _BYTE_VALUES = _random_odd(1, 256)
-_STEP_FACTORS = _random_odd(2, 64)
 _powers = {}
 
 
@@ -143,10 +142,9 @@ def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     n = len(hashes) - size + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
-    out = np.zeros(n, np.uint64)
-    for k in range(size):
-        out += hashes[k : k + n] * _STEP_FACTORS[k]
-    return mix(out)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * _power_table("base", len(hashes)), out=sums[1:])
+    return mix((sums[size:] - sums[:n]) * _power_table("inverse", n))
 
 
 def slices(batch: pa.RecordBatch, text: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
