@@ -6,7 +6,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainscope.llm import chat, decontamination, line_dedup, packing, quality, sharding, token_files
+from trainscope.llm import (
+    chat,
+    decontamination,
+    extraction,
+    line_dedup,
+    near_duplicates,
+    packing,
+    passages,
+    quality,
+    sharding,
+    token_files,
+)
 
 SHARDS = 24
 
@@ -105,3 +116,30 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "kept",
         "score",
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extraction.extract_text(read_table(spark, folder, "pages")).select(
+        "document.page_id", "document.url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
+def passage_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document after removing runs of 35 words that occur more than once."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    removed = F.aggregate(
+        "repeats", F.lit(0).cast("long"), lambda total, r: total + r["end"] - r["start"]
+    )
+    return passages.remove_repeated_passages(docs).select(
+        "document.doc_id",
+        "n_words",
+        removed.alias("n_removed"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of nearly equal texts that every document belongs to."""
+    found = near_duplicates.group_near_duplicates(read_table(spark, folder, "documents"))
+    return found.withColumnRenamed("id", "doc_id")
