@@ -3,7 +3,7 @@ result, small enough to compare between runs and machines."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainscope.llm import (
@@ -69,6 +69,11 @@ def line_digest(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def contaminated() -> Column:
+    """Whether a twentieth or more of a document's words (`n_hit` of `n_words`) are found."""
+    return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document lie in 13-word passages of benchmark items."""
     index = decontamination.build_index(read_table(spark, folder, "documents").select("doc_id", "text"))
@@ -80,9 +85,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
     )
-    return counted.withColumn(
-        "contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
-    )
+    return counted.withColumn("contaminated", contaminated())
 
 
 def token_file_digest(spark: SparkSession, folder: str) -> DataFrame:
