@@ -1,5 +1,5 @@
-"""Streaming jobs: stopped and restarted between arrivals, with a repeated arrival,
-they end equal to the batch results."""
+"""Streaming jobs end equal to the batch results, however the rows arrive: in many files at once,
+twice, late, and with restarts between arrivals."""
 
 import os
 
@@ -7,98 +7,104 @@ import pytest
 from compare import differences
 from pyspark.sql import functions as F
 
-from trainscope.operators import benchmarks
+from trainscope.operators import benchmarks, history
 from trainscope.plans.analysis import Analysis
+from trainscope.plans.reports import epochs_table
 from trainscope.sources.store import read_store
-from trainscope.streaming import live
+from trainscope.streaming import live, tables
 
 
-def _arrivals(df):
-    t = F.col("ingested_at")
-    cut = df.select(F.percentile_approx(t.cast("timestamp").cast("double"), 0.5)).first()[0]
-    early = df.where(t.cast("timestamp").cast("double") <= cut)
-    late = df.where(t.cast("timestamp").cast("double") > cut)
-    return [early, late, early]
+@pytest.fixture
+def few_files(monkeypatch):
+    """So many micro-batches that anything held for only a few of them is lost."""
+    monkeypatch.setattr(live, "MAX_FILES_PER_TRIGGER", 6)
 
 
-def _replay(parts, start, work):
-    for part in parts:
-        part.write.mode("append").parquet(f"{work}/landing")
-        start(f"{work}/landing", f"{work}/table", f"{work}/progress").awaitTermination()
+def land(df, work, files=1):
+    df.repartition(files).write.mode("append").parquet(f"{work}/landing")
+
+
+def run(start, work):
+    start(f"{work}/landing", f"{work}/table", f"{work}/progress").awaitTermination()
     return f"{work}/table"
 
 
-def test_live_best_checkpoint_and_curves(spark, data_dir, scratch):
-    store = read_store(spark, f"{data_dir}/odd")
-    a = Analysis(store)
-    parts = _arrivals(store.epoch_logs)
+def test_backlog_of_many_files_repeats_and_restart_lose_nothing(spark, data_dir, scratch, few_files):
+    path = f"{data_dir}/odd"
+    rows = read_store(spark, path).epoch_logs.where("file_id % 20 = 0")
+    work = os.path.join(scratch, "live-ingest")
+    first = rows.where("row_idx % 3 = 0")
+    land(rows.where("row_idx % 3 <> 0"), work, files=24)
 
-    best_dir = _replay(
-        parts,
-        lambda land, out, prog: live.start_live_best_checkpoint(spark, store, land, out, prog),
-        os.path.join(scratch, "live-best"),
-    )
-    best = live.read_best_checkpoint(spark, best_dir)
-    assert differences(best, a.best_checkpoint.toPandas()) == []
+    def start(*folders):
+        return live.start_incremental_ingest(spark, lambda: read_store(spark, path), *folders)
 
-    curves_dir = _replay(
-        parts,
-        lambda land, out, prog: live.start_live_curves(spark, store, land, out, prog),
-        os.path.join(scratch, "live-curves"),
-    )
-    from trainscope.operators import history
+    run(start, work)
+    land(first, work, files=4)
+    land(rows, work, files=2)
+    table = run(start, work)
+    store = read_store(spark, path)
+    want = epochs_table(store)[0].where("file_id % 20 = 0")
+    assert len(tables.finished_batches(spark, table)) >= 5
+    assert differences(live.read_appended(spark, table), want.toPandas()) == []
 
-    assert differences(spark.read.parquet(curves_dir), history.curves(a.history).toPandas()) == []
 
+def test_rows_of_a_file_registered_later_are_kept(spark, data_dir, scratch):
+    store = read_store(spark, f"{data_dir}/odd")
+    rows = store.epoch_logs.where("file_id % 20 = 1")
+    one = rows.select("file_id").first()[0]
+    late = store.__class__(**store.tables() | {"log_files": store.log_files.where(F.col("file_id") != one)})
+    work = os.path.join(scratch, "live-late-file")
+    land(rows, work)
+    run(lambda *f: live.start_incremental_ingest(spark, lambda: late, *f), work)
+    land(rows.limit(1), work)
+    table = run(lambda *f: live.start_incremental_ingest(spark, lambda: store, *f), work)
+    want = epochs_table(store)[0].where("file_id % 20 = 1")
+    assert differences(live.read_appended(spark, table), want.toPandas()) == []
+
+
+def test_live_curves_equal_batch(spark, data_dir, scratch):
+    store = read_store(spark, f"{data_dir}/odd")
+    work = os.path.join(scratch, "live-curves")
+    for part in ("row_idx % 2 = 1", "row_idx % 2 = 0", "row_idx % 2 = 1"):
+        land(store.epoch_logs.where(part), work)
+        table = run(lambda *f: live.start_live_curves(spark, lambda: store, *f), work)
+    want = history.curves(Analysis(store).history).toPandas()
+    assert differences(live.read_appended(spark, table), want) == []
 
-def test_latest_benchmarks_merge_is_idempotent(spark, data_dir):
-    rows = spark.read.parquet(f"{data_dir}/odd/benchmark_rows.parquet")
-    empty = spark.createDataFrame([], live.LATEST_BENCHMARK_SCHEMA)
-    late_first = rows.where(F.col("bench_row_id") % 2 == 0)
-    early_first = rows.where(F.col("bench_row_id") % 2 == 1)
-    state = live.merge_latest_benchmarks(empty, late_first)
-    state = live.merge_latest_benchmarks(state, early_first)
-    state = live.merge_latest_benchmarks(state, late_first)
-    want = benchmarks.latest_benchmark(rows).select(*state.columns)
-    assert differences(state, want.toPandas()) == []
-
-
-@pytest.mark.parametrize("compact_every", [live.COMPACT_EVERY, 2])
-def test_latest_benchmarks_stream_equals_batch(spark, data_dir, scratch, compact_every):
+
+def test_best_checkpoint_table_has_one_row_per_file_after_every_batch(spark, data_dir, scratch):
+    store = read_store(spark, f"{data_dir}/odd")
+    work = os.path.join(scratch, "live-best")
+    for part in ("row_idx > 20", "row_idx <= 20", "row_idx > 20"):
+        land(store.epoch_logs.where(part), work)
+        table = run(lambda *f: live.start_live_best_checkpoint(spark, lambda: store, *f), work)
+        stored = tables.read_keyed(spark, table, "file_id bigint")
+        assert stored.count() == stored.distinct().count() > 0
+    best = live.read_best_checkpoint(spark, lambda: store, table)
+    assert differences(best, Analysis(store).best_checkpoint.toPandas()) == []
+
+
+def test_latest_benchmarks_table_has_one_row_per_model_after_every_batch(spark, data_dir, scratch, few_files):
     rows = spark.read.parquet(f"{data_dir}/odd/benchmark_rows.parquet")
+    work = os.path.join(scratch, "live-latest")
     # Later lines of a file arrive first, and the first arrival lands twice.
-    late = rows.where(F.col("row_idx") >= 2)
-    early = rows.where(F.col("row_idx") < 2)
-    table = _replay(
-        [late, early, late],
-        lambda land, out, prog: live.start_latest_benchmarks(spark, land, out, prog, compact_every=compact_every),
-        os.path.join(scratch, f"live-latest-{compact_every}"),
-    )
-    got = live.read_latest_benchmarks(spark, table)
+    for part in ("row_idx >= 2", "row_idx < 2", "row_idx >= 2"):
+        land(rows.where(part), work, files=8)
+        table = run(lambda *f: live.start_latest_benchmarks(spark, *f), work)
+        got = live.read_latest_benchmarks(spark, table)
+        assert got.count() == got.select("collection_id", "model").distinct().count() > 0
     want = benchmarks.latest_benchmark(rows).select(*got.columns)
     assert differences(got, want.toPandas()) == []
-    if compact_every == 2:
-        from trainscope.streaming import tables
 
-        assert tables.finished_snapshots(spark, table) == [1]
 
+def test_replayed_batch_changes_nothing(spark, data_dir, scratch):
+    table = os.path.join(scratch, "replayed")
+    schema = "k int, v int"
 
-def test_best_checkpoint_batch_writes_only_touched_files(spark, data_dir, scratch):
-    from trainscope.streaming import tables
+    def fold(df):
+        return df.groupBy("k").agg(F.max("v").alias("v"))
 
-    store = read_store(spark, f"{data_dir}/odd")
-    rows = store.epoch_logs
-    first_files = rows.select("file_id").distinct().orderBy("file_id").limit(2)
-    second = rows.join(first_files, "file_id", "left_semi")
-    work = os.path.join(scratch, "live-best-touched")
-    table = _replay(
-        [rows, second],
-        lambda land, out, prog: live.start_live_best_checkpoint(spark, store, land, out, prog),
-        work,
-    )
-    batches = tables.finished_batches(spark, table)
-    assert len(batches) == 2
-    last = spark.read.parquet(tables.batch_path(table, batches[-1]))
-    touched = {r["file_id"] for r in first_files.collect()}
-    assert {r["file_id"] for r in last.select("file_id").collect()} <= touched
-    assert differences(live.read_best_checkpoint(spark, table), Analysis(store).best_checkpoint.toPandas()) == []
+    for number, rows in [(0, [(1, 5), (2, 1)]), (1, [(1, 3), (3, 3)]), (1, [(1, 3), (3, 3)]), (2, [(2, 9)])]:
+        tables.merge_batch(spark.createDataFrame(rows, schema), table, number, ["k"], fold)
+    assert sorted(map(tuple, tables.read_keyed(spark, table, schema).collect())) == [(1, 5), (2, 9), (3, 3)]

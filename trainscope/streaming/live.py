@@ -1,8 +1,7 @@
 """Streaming jobs over log rows and benchmark lines as they land in a folder.
 
-Log rows arrive as Parquet files (the ``epoch_logs`` schema) in a landing folder, in
-``ingested_at`` order; a row may arrive twice and rows may be hours or days late with
-respect to ``logged_at``. Every job keeps its progress in a checkpoint folder, so it
+Log rows arrive as Parquet files (the ``epoch_logs`` schema) in a landing folder; a row may arrive
+twice, and any time after it was logged. Every job keeps its progress in a checkpoint folder, so it
 can be stopped and started again at any point:
 
 * ``start_incremental_ingest`` appends each run-log row once to an epochs table;
@@ -10,19 +9,18 @@ can be stopped and started again at any point:
 * ``start_live_best_checkpoint`` keeps one best row per log file current;
 * ``start_latest_benchmarks`` keeps one latest line per model current.
 
-The two appending jobs drop repeats with ``dropDuplicatesWithinWatermark`` on
-``log_row_id``. Copies of a row share ``ingested_at``, so the watermark on it bounds the
-state kept for repeats without dropping any new row. Their output goes through the
-checkpointed file sink, which commits each micro-batch exactly once.
+The two appending jobs compare a micro-batch with the row keys stored so far for the same days of
+arrival: copies of a row share ``ingested_at``, so no other day can hold them, and no row is ever
+too late. Rows of a file that is not registered yet wait for a batch that finds it registered.
 
-The two jobs that keep a current state are streaming aggregations in update mode: the
-state store in the checkpoint folder holds one value per key, and each micro-batch
-writes the new values of the keys it touched. The value is a maximum, so a repeated
-row or a replayed batch changes nothing.
+The two jobs that keep a current state merge each micro-batch into a table with one row per key.
+The value kept is a maximum, so repeated rows change nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,9 +31,6 @@ from trainscope.plans.reports import EPOCHS_COLUMNS
 from trainscope.sources.store import BENCHMARK_ROWS_SCHEMA, EPOCH_LOGS_SCHEMA, TrackingStore
 from trainscope.streaming import tables
 
-# How far behind the newest ingested_at a repeated row may still arrive.
-REPEAT_WINDOW = "1 hour"
-
 # Files read per micro-batch; bounds the batch size when a backlog has built up.
 MAX_FILES_PER_TRIGGER = 64
 
@@ -49,6 +44,12 @@ LATEST_BENCHMARK_SCHEMA = (
     "size_mb double, latency_ms double, fps double"
 )
 
+# What tells a log row from all others, and the day it arrived.
+ROW_KEY = ["log_row_id", "file_id", "row_idx", "day"]
+ROW_KEY_SCHEMA = "log_row_id bigint, file_id bigint, row_idx bigint, day date"
+
+Store = Callable[[], TrackingStore]
+
 
 def _landing(spark: SparkSession, landing_dir: str, schema) -> DataFrame:
     return (
@@ -58,147 +59,131 @@ def _landing(spark: SparkSession, landing_dir: str, schema) -> DataFrame:
     )
 
 
-def log_row_stream(spark: SparkSession, landing_dir: str, repeat_window: str = REPEAT_WINDOW) -> DataFrame:
-    """Arriving log rows, each log_row_id once, NaN read as NULL."""
-    # Event time must be a TIMESTAMP; ingested_at is stored without a zone.
-    rows = (
-        _landing(spark, landing_dir, EPOCH_LOGS_SCHEMA)
-        .withColumn("_arrived", F.col("ingested_at").cast("timestamp"))
-        .withWatermark("_arrived", repeat_window)
-        .dropDuplicatesWithinWatermark(["log_row_id"])
-    )
-    return rows.select(
-        "log_row_id",
-        "file_id",
-        "row_idx",
-        "epoch",
-        *[measures.nan_to_null(m).alias(m) for m in measures.MEASURES],
-    )
+def _start(
+    rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint_dir: str, available_now: bool, interval: str
+) -> StreamingQuery:
+    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start()
+
+
+def _append_new(store: Store, table_dir: str, result: Callable[[TrackingStore, DataFrame], DataFrame]):
+    """A batch writer that appends ``result`` of the log rows not seen in earlier batches."""
+    seen, waiting = f"{table_dir}/_seen", f"{table_dir}/_waiting"
+    waiting_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in EPOCH_LOGS_SCHEMA)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, now = batch.sparkSession, store()
+        rows = batch.withColumn("day", F.to_date("ingested_at")).dropDuplicates(ROW_KEY)
+        days = [r["day"] for r in rows.select("day").distinct().collect()]
+        stored = tables.read_batches(spark, seen, ROW_KEY_SCHEMA, before=batch_id)
+        new = rows.join(stored.where(F.col("day").isin(days)), ROW_KEY, "left_anti").persist()
+        try:
+            earlier = tables.finished_batches(spark, waiting, before=batch_id)[-1:]
+            held = [spark.read.schema(waiting_schema).parquet(tables.batch_path(waiting, n)) for n in earlier]
+            due = new.drop("day")
+            for rows_held in held:
+                due = due.unionByName(rows_held)
+            known = now.log_files.select("file_id").distinct()
+            tables.write_batch(due.join(known, "file_id", "left_anti"), waiting, batch_id)
+            tables.write_batch(result(now, staging.log_rows(due)), table_dir, batch_id)
+            tables.write_batch(new.select(ROW_KEY), seen, batch_id)
+        finally:
+            new.unpersist()
+
+    return write
 
 
-def _trigger(writer, available_now: bool, interval: str):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+def read_appended(spark: SparkSession, table_dir: str) -> DataFrame:
+    """All rows of the batches that an appending job has finished."""
+    paths = [tables.batch_path(table_dir, n) for n in tables.finished_batches(spark, table_dir)]
+    return spark.read.parquet(*(paths or [table_dir]))
 
 
 def start_incremental_ingest(
     spark: SparkSession,
-    store: TrackingStore,
+    store: Store,
     landing_dir: str,
     table_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Append arriving rows of readable run logs to the epochs table at ``table_dir``."""
-    usable = (
-        staging.log_file_runs(store.log_files, store.collections)
-        .where(F.col("is_run_log") & F.col("read_error").isNull())
-        .select("file_id", "collection_id", "experiment")
-    )
-    rows = log_row_stream(spark, landing_dir).join(usable, "file_id").select(*EPOCHS_COLUMNS)
-    writer = (
-        rows.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-    )
-    return _trigger(writer, available_now, interval).start(table_dir)
+    """Append arriving rows of readable run logs to the epochs table at ``table_dir``.
+
+    ``store`` reads the tracking store and is called for every batch, so that files registered
+    while the job runs count. Read the table with :func:`read_appended`."""
+
+    def epochs(now: TrackingStore, rows: DataFrame) -> DataFrame:
+        usable = (
+            staging.log_file_runs(now.log_files, now.collections)
+            .where(F.col("is_run_log") & F.col("read_error").isNull())
+            .select("file_id", "collection_id", "experiment")
+        )
+        return rows.join(usable, "file_id").select(*EPOCHS_COLUMNS)
+
+    rows = _landing(spark, landing_dir, EPOCH_LOGS_SCHEMA)
+    return _start(rows, _append_new(store, table_dir, epochs), checkpoint_dir, available_now, interval)
 
 
 def start_live_curves(
     spark: SparkSession,
-    store: TrackingStore,
+    store: Store,
     landing_dir: str,
     table_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Append the twelve long-form curve rows of every arriving history row."""
-    configs = staging.config_keys(store.run_configs)
-    runs = staging.run_logs(store.log_files, store.collections)
-    pairs = staging.config_log_pairs(configs, runs)
-    rows = history.training_history(pairs, log_row_stream(spark, landing_dir), distinct=False)
-    writer = (
-        history.curves(rows)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-    )
-    return _trigger(writer, available_now, interval).start(table_dir)
-
-
-BEST_KEYS = ("file_id", "collection_id", "experiment")
+    """Append the twelve long-form curve rows of every arriving history row.
 
+    Read the table with :func:`read_appended`."""
 
-def _summarisable(store: TrackingStore) -> DataFrame:
-    runs = staging.run_logs(store.log_files, store.collections)
-    return runs.where(F.col("summary_ok")).select(*BEST_KEYS)
+    def curves(now: TrackingStore, rows: DataFrame) -> DataFrame:
+        runs = staging.run_logs(now.log_files, now.collections)
+        pairs = staging.config_log_pairs(staging.config_keys(now.run_configs), runs)
+        return history.curves(history.training_history(pairs, rows, distinct=False))
 
+    rows = _landing(spark, landing_dir, EPOCH_LOGS_SCHEMA)
+    return _start(rows, _append_new(store, table_dir, curves), checkpoint_dir, available_now, interval)
 
-# A job folds its emitted rows into a snapshot after every this many micro-batches.
-COMPACT_EVERY = 16
 
-
-def _emit_changes(table_dir: str, schema: str, fold, compact_every: int):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        tables.write_changes(batch, table_dir, batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            spark = batch.sparkSession
-            folded = fold(tables.read_changes(spark, table_dir, schema, upto=batch_id))
-            tables.write_snapshot(folded, table_dir, batch_id)
-
-    return write
-
-
-def _fold_best(changes: DataFrame) -> DataFrame:
-    return checkpoint.keep_best(changes, BEST_KEYS).select(*changes.columns)
-
-
-def _fold_latest(changes: DataFrame) -> DataFrame:
-    return benchmarks.latest_per_model(changes).select(*changes.columns)
+BEST_KEYS = ("file_id", "collection_id", "experiment")
 
 
 def start_live_best_checkpoint(
     spark: SparkSession,
-    store: TrackingStore,
+    store: Store,
     landing_dir: str,
     table_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
     interval: str = "1 minute",
-    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Keep the best row of every summarisable run log current as rows arrive.
-
-    A streaming aggregation holds each file's best row in the state store under
-    ``checkpoint_dir``; every micro-batch reduces its rows partially before the shuffle
-    on file_id, updates the state of the files it touched and writes only those files'
-    new best rows (see :mod:`trainscope.streaming.tables`). A batch therefore costs in
-    proportion to its own rows, however many files the state holds. Read the current
-    table with :func:`read_best_checkpoint`."""
+    """Keep the best row of every run log current as rows arrive.
+
+    The table holds the best row of every file with a score; which files are summarisable is
+    looked up when it is read, with :func:`read_best_checkpoint`."""
+    schema = BEST_CHECKPOINT_SCHEMA.replace("collection_id bigint, experiment string, ", "")
+    columns = [c.split(" ")[0] for c in schema.split(", ")]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        tables.merge_batch(
+            batch.select(*columns), table_dir, batch_id, ["file_id"], lambda r: checkpoint.keep_best(r).select(*columns)
+        )
+
     rows = _landing(spark, landing_dir, EPOCH_LOGS_SCHEMA).select(
         "file_id", "row_idx", "epoch", *[measures.nan_to_null(m).alias(m) for m in measures.METRICS]
     )
-    best = checkpoint.keep_best(rows.join(_summarisable(store), "file_id"), BEST_KEYS)
-    writer = (
-        best.writeStream.outputMode("update")
-        .foreachBatch(_emit_changes(table_dir, BEST_CHECKPOINT_SCHEMA, _fold_best, compact_every))
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    return _trigger(writer, available_now, interval).start()
-
-
-def read_best_checkpoint(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current best row per file: the best of the rows the job emitted for it."""
-    return _fold_best(tables.read_changes(spark, table_dir, BEST_CHECKPOINT_SCHEMA))
+    return _start(rows, write, checkpoint_dir, available_now, interval)
 
 
-def merge_latest_benchmarks(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The latest line per (collection, model) over a stored table of latest lines and
-    a batch of benchmark_rows: a stored line gives way only to one with a larger
-    row_idx, and then wholly. Applying the same batch again changes nothing."""
-    incoming = benchmarks.benchmark_lines(batch).select(*stored.columns)
-    return benchmarks.latest_per_model(stored.unionByName(incoming)).select(*stored.columns)
+def read_best_checkpoint(spark: SparkSession, store: Store, table_dir: str) -> DataFrame:
+    """The current best row of every summarisable run log."""
+    schema = BEST_CHECKPOINT_SCHEMA.replace("collection_id bigint, experiment string, ", "")
+    now = store()
+    runs = staging.run_logs(now.log_files, now.collections)
+    return checkpoint.best_checkpoint(runs, tables.read_keyed(spark, table_dir, schema))
 
 
 def start_latest_benchmarks(
@@ -208,23 +193,22 @@ def start_latest_benchmarks(
     checkpoint_dir: str,
     available_now: bool = True,
     interval: str = "1 minute",
-    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep the latest line per (collection, model) current as benchmark files land.
 
-    Like :func:`start_live_best_checkpoint`: the state store holds the latest line per
-    model, and each micro-batch writes only the lines of the models it touched. Read
-    the current table with :func:`read_latest_benchmarks`."""
-    lines = benchmarks.benchmark_lines(_landing(spark, landing_dir, BENCHMARK_ROWS_SCHEMA))
-    writer = (
-        benchmarks.latest_per_model(lines)
-        .writeStream.outputMode("update")
-        .foreachBatch(_emit_changes(table_dir, LATEST_BENCHMARK_SCHEMA, _fold_latest, compact_every))
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    return _trigger(writer, available_now, interval).start()
+    Read the table with :func:`read_latest_benchmarks`."""
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return benchmarks.latest_per_model(rows).select(*rows.columns)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        tables.merge_batch(batch, table_dir, batch_id, ["collection_id", "model"], latest)
+
+    columns = [c.split(" ")[0] for c in LATEST_BENCHMARK_SCHEMA.split(", ")]
+    lines = benchmarks.benchmark_lines(_landing(spark, landing_dir, BENCHMARK_ROWS_SCHEMA)).select(*columns)
+    return _start(lines, write, checkpoint_dir, available_now, interval)
 
 
 def read_latest_benchmarks(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current latest line per model: the latest of the lines emitted for it."""
-    return _fold_latest(tables.read_changes(spark, table_dir, LATEST_BENCHMARK_SCHEMA))
+    """The current latest line of every model."""
+    return tables.read_keyed(spark, table_dir, LATEST_BENCHMARK_SCHEMA)

@@ -1,89 +1,95 @@
-"""Change tables written by streaming aggregations.
-
-A streaming aggregation in update mode emits, per micro-batch, the new value of every
-key that batch touched. Each batch's rows go to their own folder
-``<table>/batch=<batch id>``; Spark marks a finished write with ``_SUCCESS`` and readers
-take only finished folders. A replayed batch rewrites its own folder with the same
-rows, so applying a batch twice leaves the same table, and a write cut short is never
-read. The current value of a key is a reduction over its emitted rows (see the jobs in
-:mod:`trainscope.streaming.live`).
-
-Every so many batches a job also folds everything emitted so far into a snapshot
-``<table>/snapshot=<batch id>``. Readers then fold only the newest finished snapshot and
-the batches after it, so their cost is bounded by the number of keys plus a few
-batches, not by the life of the stream.
-"""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+"""Tables that streaming jobs write one micro-batch at a time.
 
-_PREFIX = "batch="
-_SNAPSHOT = "snapshot="
+Every batch writes folders of its own, named by its number, and a replayed batch replaces them,
+so applying a batch twice leaves the same table. Spark marks a finished write with ``_SUCCESS``;
+what was cut short is never read.
 
+An appended table is all finished batches together. A keyed table holds one row per key: it is
+split into parts by a hash of the key, and a batch rewrites only the parts it touches, then lists
+where the current version of every part lies. Readers take the newest list.
+"""
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _finished(spark: SparkSession, table_dir: str, prefix: str) -> list[int]:
-    root, fs = _fs(spark, table_dir)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                out.append(int(name[len(prefix) :]))
-    return sorted(out)
-
-
-def finished_batches(spark: SparkSession, table_dir: str) -> list[int]:
-    """Batch ids whose rows were written completely, ascending."""
-    return _finished(spark, table_dir, _PREFIX)
-
+from __future__ import annotations
 
-def finished_snapshots(spark: SparkSession, table_dir: str) -> list[int]:
-    """Batch ids of completely written snapshots, ascending."""
-    return _finished(spark, table_dir, _SNAPSHOT)
+from collections.abc import Callable
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-def batch_path(table_dir: str, batch_id: int) -> str:
-    return f"{table_dir.rstrip('/')}/{_PREFIX}{batch_id:012d}"
+PARTS = 64
 
 
-def write_changes(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write one micro-batch's emitted rows, replacing an earlier attempt of that batch."""
-    df.write.mode("overwrite").parquet(batch_path(table_dir, batch_id))
+def _path(spark: SparkSession, path: str):
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def write_snapshot(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write the folded table as of ``batch_id``, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(snapshot_path(table_dir, batch_id))
+def batch_path(folder: str, batch_id: int) -> str:
+    return f"{folder.rstrip('/')}/batch={batch_id:012d}"
 
 
-def snapshot_path(table_dir: str, batch_id: int) -> str:
-    return f"{table_dir.rstrip('/')}/{_SNAPSHOT}{batch_id:012d}"
+def finished_batches(spark: SparkSession, folder: str, before: int | None = None) -> list[int]:
+    """Numbers of the batches written completely, ascending."""
+    root, fs = _path(spark, folder)
+    if not fs.exists(root):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()]
+    numbers = sorted(int(n.removeprefix("batch=")) for n in names if n.startswith("batch="))
+    return [
+        n
+        for n in numbers
+        if (before is None or n < before) and fs.exists(_path(spark, f"{batch_path(folder, n)}/_SUCCESS")[0])
+    ]
 
 
-def read_changes(
-    spark: SparkSession, table_dir: str, schema: StructType | str, upto: int | None = None
-) -> DataFrame:
-    """The rows to fold for the table as of batch ``upto`` (the newest when None): the
-    newest finished snapshot taken before ``upto``, and every finished batch after that
-    snapshot up to ``upto``. An empty table with ``schema`` when nothing is written."""
-    snaps = [b for b in finished_snapshots(spark, table_dir) if upto is None or b < upto]
-    since = snaps[-1] if snaps else -1
-    paths = [snapshot_path(table_dir, since)] if snaps else []
-    paths += [
-        batch_path(table_dir, b)
-        for b in finished_batches(spark, table_dir)
-        if b > since and (upto is None or b <= upto)
-    ]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+def read_batches(spark: SparkSession, folder: str, schema: str, before: int | None = None) -> DataFrame:
+    """The rows of all finished batches, or of those before a batch."""
+    paths = [batch_path(folder, n) for n in finished_batches(spark, folder, before)]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(batch_path(folder, batch_id))
+
+
+def _current_parts(spark: SparkSession, table_dir: str, before: int | None = None) -> dict[int, str]:
+    """Where the current version of each part lies."""
+    lists = finished_batches(spark, f"{table_dir}/_current", before)
+    if not lists:
+        return {}
+    newest = spark.read.schema("part int, path string").parquet(batch_path(f"{table_dir}/_current", lists[-1]))
+    return {r["part"]: f"{table_dir}/{r['path']}" for r in newest.collect()}
+
+
+def read_keyed(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    """The current version of a keyed table: one row per key."""
+    paths = sorted(_current_parts(spark, table_dir).values())
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def merge_batch(
+    batch: DataFrame, table_dir: str, batch_id: int, keys: list[str], fold: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Merge a batch into a keyed table. ``fold`` reduces rows to one per key, and folding its own
+    output with more rows must equal folding all rows at once."""
+    spark = batch.sparkSession
+    part = F.pmod(F.xxhash64(*keys), F.lit(PARTS)).cast("int")
+    changes = fold(batch).withColumn("part", part).persist()
+    try:
+        touched = [r["part"] for r in changes.select("part").distinct().collect()]
+        current = _current_parts(spark, table_dir, before=batch_id)
+        schema = changes.drop("part").schema
+        stored = [current[p] for p in touched if p in current]
+        merged = changes.drop("part")
+        if stored:
+            merged = fold(merged.unionByName(spark.read.schema(schema).parquet(*stored)))
+        merged.select(*schema.names, part.alias("part")).write.mode("overwrite").partitionBy("part").parquet(
+            batch_path(table_dir, batch_id)
+        )
+        place = batch_path("", batch_id).lstrip("/")
+        paths = {p: path.removeprefix(f"{table_dir}/") for p, path in current.items()}
+        paths |= {p: f"{place}/part={p}" for p in touched}
+        listed = spark.createDataFrame(sorted(paths.items()), "part int, path string").coalesce(1)
+        write_batch(listed, f"{table_dir}/_current", batch_id)
+    finally:
+        changes.unpersist()
