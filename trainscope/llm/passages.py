@@ -101,21 +101,17 @@ def remove_repeated_passages(
             hashes, keys, starts = (np.concatenate(c) for c in zip(*held))
             held.clear()
             _, one, count = np.unique(hashes, return_index=True, return_counts=True)
-            # In order of bucket, and within it of document, which compresses well.
-            order = np.lexsort((one, hashes[one] % np.uint64(BUCKETS)))
+            # In order of document, which compresses well.
+            order = np.argsort(one)
             one, several = one[order], count[order] > 1
-            cuts = np.searchsorted(hashes[one] % np.uint64(BUCKETS), np.arange(BUCKETS + 1, dtype=np.uint64))
-            filled = np.flatnonzero(np.diff(cuts))
-            columns = [hashes[one], keys[one], starts[one].astype(np.uint32), several]
-            return pa.record_batch(
-                [
-                    pa.array(filled, pa.int32()),
-                    *[
-                        pa.array([c[cuts[b] : cuts[b + 1]].tobytes() for b in filled], pa.binary())
-                        for c in columns
-                    ],
-                ],
-                ["bucket", "hashes", "keys", "starts", "several"],
+            return _in_buckets(
+                hashes[one],
+                {
+                    "hashes": hashes[one],
+                    "keys": keys[one],
+                    "starts": starts[one].astype(np.uint32),
+                    "several": several,
+                },
             )
 
         for batch in batches:
@@ -130,20 +126,16 @@ def remove_repeated_passages(
             yield send()
 
     def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gathered = list(batches)
-        kinds = {"hashes": np.uint64, "keys": np.int64, "starts": np.uint32, "several": bool}
-        columns = {
-            name: np.concatenate(
-                [np.zeros(0, kind)]
-                + [np.frombuffer(v.as_buffer(), kind) for b in gathered for v in b.column(name)]
-            )
-            for name, kind in kinds.items()
-        }
+        columns = _joined(batches, {"hashes": np.uint64, "keys": np.int64, "starts": np.uint32, "several": bool})
         _, one, count = np.unique(columns["hashes"], return_index=True, return_counts=True)
         one = one[(count == 1) & ~columns["several"][one]]
-        keys, starts = columns["keys"][one], columns["starts"][one]
-        order = np.argsort(keys, kind="stable")
-        keys, starts = keys[order], starts[order]
+        keys = columns["keys"][one]
+        yield _in_buckets(keys.view(np.uint64), {"keys": keys, "starts": columns["starts"][one]})
+
+    def by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = _joined(batches, {"keys": np.int64, "starts": np.uint32})
+        order = np.argsort(columns["keys"], kind="stable")
+        keys, starts = columns["keys"][order], columns["starts"][order]
         begins = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
         ends = np.append(begins[1:], len(keys))
         yield pa.record_batch(
@@ -151,7 +143,7 @@ def remove_repeated_passages(
                 pa.array(keys[begins]),
                 pa.array([starts[a:b].tobytes() for a, b in zip(begins, ends)], pa.binary()),
             ],
-            ["of", "starts"],
+            ["of", "alone"],
         )
 
     sent = rows.select("key", "text").mapInArrow(
@@ -159,9 +151,9 @@ def remove_repeated_passages(
     )
     lonely = (
         sent.repartition("bucket")
-        .mapInArrow(alone, "of long, starts binary")
-        .groupBy("of")
-        .agg(F.collect_list("starts").alias("alone"))
+        .mapInArrow(alone, "bucket int, keys binary, starts binary")
+        .repartition("bucket")
+        .mapInArrow(by_document, "of long, alone binary")
     )
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,9 +163,8 @@ def remove_repeated_passages(
                 repeated = np.zeros(len(found.starts) + 1, bool)
                 repeated[starts] = True
                 for d in np.flatnonzero(np.asarray(part.column(2).is_valid())).tolist():
-                    for some in part.column(2)[d]:
-                        at = np.frombuffer(some.as_buffer(), np.uint32).astype(np.int64)
-                        repeated[found.first[d] + at] = False
+                    at = np.frombuffer(part.column(2)[d].as_buffer(), np.uint32).astype(np.int64)
+                    repeated[found.first[d] + at] = False
                 yield _without(part.column(0), found, np.flatnonzero(repeated), length)
 
     joined = rows.join(lonely.hint("shuffle_hash"), F.col("key") == F.col("of"), "left")
@@ -189,6 +180,28 @@ def remove_repeated_passages(
     return joined.select("document", "text", "alone").mapInArrow(remove, schema)
 
 
+def _in_buckets(values: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One row for each bucket that the values fall in, with its part of every column as bytes."""
+    buckets = values % np.uint64(BUCKETS)
+    order = np.argsort(buckets, kind="stable")
+    cuts = np.searchsorted(buckets[order], np.arange(BUCKETS + 1, dtype=np.uint64))
+    filled = np.flatnonzero(np.diff(cuts))
+    parts = [
+        pa.array([c[cuts[b] : cuts[b + 1]].tobytes() for b in filled], pa.binary())
+        for c in (column[order] for column in columns.values())
+    ]
+    return pa.record_batch([pa.array(filled, pa.int32()), *parts], ["bucket", *columns])
+
+
+def _joined(batches: Iterator[pa.RecordBatch], kinds: dict[str, type]) -> dict[str, np.ndarray]:
+    """The named columns of all rows, end to end."""
+    parts: dict[str, list[np.ndarray]] = {name: [np.zeros(0, kind)] for name, kind in kinds.items()}
+    for batch in batches:
+        for name, kind in kinds.items():
+            parts[name] += [np.frombuffer(v.as_buffer(), kind) for v in batch.column(name)]
+    return {name: np.concatenate(part) for name, part in parts.items()}
+
+
 def _without(documents: pa.Array, found: Spans, repeated: np.ndarray, length: int) -> pa.RecordBatch:
     """The texts less the words covered by windows that begin at the given words."""
     change = np.zeros(len(found.starts) + 1, np.int64)
