@@ -13,7 +13,7 @@ BATCH_JOBS = [
     if not name.startswith("_") and callable(getattr(jobs, name)) and getattr(jobs, name).__module__ == jobs.__name__
 ]
 # pareto_layers writes blocks as it goes; its pair-free sweep is tested in test_frontier.
-BATCH_JOBS = [n for n in BATCH_JOBS if n not in ("analyze", "pareto_layers")]
+BATCH_JOBS = [n for n in BATCH_JOBS if n not in ("analyze", "analyze_stored", "stored_summary", "pareto_layers")]
 
 PAIRS = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -60,3 +60,11 @@ def test_top_run_filter_reaches_rows_before_the_copy_shuffle(spark, data_dir):
     semi = next(i for i, line in enumerate(lines) if "LeftSemi" in line)
     dedup = next(i for i, line in enumerate(lines) if "Aggregate" in line)
     assert semi > dedup
+
+
+@pytest.mark.parametrize(
+    "name", ["frontier_any_cost", "series_frontier_share", "pareto_frontier_latency", "pareto_layers", "precision_recall"]
+)
+def test_results_that_use_the_summary_twice_do_not_read_the_logs_again(spark, data_dir, name):
+    result = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")
+    assert "epoch_logs" not in _plan(result)

@@ -1,9 +1,10 @@
 """Lineage cuts: a materialized result is the same rows, read from a fresh folder under
 the session's checkpoint folder."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from trainscope.session import checkpoint_dir, materialize
+from trainscope.session import check_reachable, checkpoint_dir, materialize
 
 
 def _path(uri: str) -> str:
@@ -24,3 +25,11 @@ def test_materialize_keeps_rows_and_uses_the_shared_folder(spark):
     assert files and all(_path(f).startswith(shared + "/") for f in files)
     again = materialize(df)
     assert set(again.inputFiles()).isdisjoint(files)
+
+
+def test_local_scratch_folder_is_refused_on_a_cluster():
+    check_reachable("/data/warehouse", "local[4]")
+    check_reachable("hdfs://store/warehouse", "yarn")
+    for folder in ("/data/warehouse", "file:/data/warehouse"):
+        with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+            check_reachable(folder, "yarn")

@@ -20,6 +20,9 @@ CANONICAL_HEADERS = (
     ("train/box_loss", "train_box_loss"),
 )
 
+# Further log columns that the store keeps, which no summary or history needs.
+MORE_HEADERS = (("train/cls_loss", "train_cls_loss"), ("lr/pg0", "lr_pg0"))
+
 # Header names a log needs for the summary (epoch and the four metrics) and, in
 # addition, for the training history (the four losses).
 SUMMARY_HEADERS = tuple(raw for raw, _ in CANONICAL_HEADERS[:5])

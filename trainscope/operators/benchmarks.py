@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trainscope.functions.measures import nan_to_null
-from trainscope.functions.paths import trim_space
 
 FIGURES = ("size_mb", "latency_ms", "fps")
 
@@ -63,13 +62,27 @@ def benchmark_ghosts(benchmark_rows: DataFrame, configs: DataFrame) -> DataFrame
     )
 
 
+def _simple_folding() -> tuple[str, str]:
+    """Every character that Unicode simple case folding changes, and what it becomes. Characters
+    that only full folding changes into several stay as their lower case."""
+    changed = {}
+    for c in map(chr, range(0x20000)):
+        folded = c.casefold() if len(c.casefold()) == 1 else c.lower()
+        if len(folded) == 1 and folded != c:
+            changed[c] = folded
+    return "".join(changed), "".join(changed.values())
+
+
 def _loose(c: str):
-    return F.lower(trim_space(F.col(c)))
+    """A name without white space at its ends, its letters folded."""
+    trimmed = F.regexp_replace(F.col(c), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
+    before, after = _simple_folding()
+    return F.translate(trimmed, before, after)
 
 
 def near_miss_names(benchmark_rows: DataFrame, configs: DataFrame) -> DataFrame:
-    """(collection, model, experiment) that differ but agree after trimming white space
-    at both ends and lower-casing. Matching itself stays exact; this only reports."""
+    """(collection, model, experiment) that differ but agree without white space at both ends and
+    letter case. Matching itself stays exact; this only reports."""
     models = (
         benchmark_lines(benchmark_rows)
         .select("collection_id", "model")

@@ -64,14 +64,18 @@ def best_checkpoint(runs: DataFrame, best: DataFrame) -> DataFrame:
     )
 
 
-def no_best_epoch(runs: DataFrame, best: DataFrame, counts: DataFrame) -> DataFrame:
-    """Summarisable run logs without any usable score, with their distinct row count
-    (``counts``: file_id, n_rows)."""
-    return (
-        runs.where(F.col("summary_ok"))
-        .join(best.select("file_id"), "file_id", "left_anti")
-        .join(counts, "file_id", "left")
-        .select("file_id", "path", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"))
+def without_score(runs: DataFrame, best: DataFrame) -> DataFrame:
+    """Summarisable run logs without any usable score."""
+    return runs.where(F.col("summary_ok")).join(best.select("file_id"), "file_id", "left_anti")
+
+
+def no_best_epoch(runs: DataFrame, best: DataFrame, rows: DataFrame) -> DataFrame:
+    """Summarisable run logs without any usable score, with their distinct row count. Only the rows
+    of these files are counted."""
+    found = without_score(runs, best)
+    counts = distinct_row_counts(rows.join(found.select("file_id"), "file_id", "left_semi"))
+    return found.join(counts, "file_id", "left").select(
+        "file_id", "path", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")
     )
 
 

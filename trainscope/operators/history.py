@@ -21,6 +21,7 @@ from trainscope.functions.measures import (
     VIEWS,
     floored_error,
     log10_positive,
+    nan_to_null,
 )
 from trainscope.operators.ordering import with_group_position, with_position
 from trainscope.operators.ranking import check_top_n, limit_keys
@@ -181,3 +182,42 @@ def sorted_labels(runs: DataFrame, top_n: int | None = None) -> DataFrame:
     else:
         positioned = with_position(labels, [F.asc("label")], "position")
     return positioned.select("label", "position", "n_experiments")
+
+
+def condensed_curves(runs: DataFrame, epoch_logs: DataFrame, columns: list[str], n_bins: int) -> DataFrame:
+    """Curves of any measures, each run's epochs divided into at most ``n_bins`` equal bins.
+
+    Every value is counted in one bin, so that nothing is lost, however long a run is. Repeated log
+    rows count once."""
+    known = {f.name for f in epoch_logs.schema if f.dataType.simpleString() == "double"}
+    if not columns or not set(columns) <= known:
+        raise ValueError(f"measures must be some of {sorted(known)}, not {columns}")
+    if n_bins < 1:
+        raise ValueError("n_bins must be at least 1")
+    filled = epoch_logs.where(F.col("epoch").isNotNull())
+    spans = filled.groupBy("file_id").agg(F.min("epoch").alias("lo"), F.max("epoch").alias("hi"))
+    values = F.array(
+        *[F.struct(F.lit(c).alias("measure"), nan_to_null(c).alias("value")) for c in dict.fromkeys(columns)]
+    )
+    return (
+        filled.select("log_row_id", "file_id", "epoch", *dict.fromkeys(columns))
+        .dropDuplicates(["log_row_id"])
+        .join(runs.select("file_id", "experiment").join(spans, "file_id"), "file_id")
+        .select(
+            "file_id",
+            "experiment",
+            "epoch",
+            F.expr(f"(epoch - lo) * {int(n_bins)} div (hi - lo + 1)").alias("bin"),
+            F.inline(values),
+        )
+        .where(F.col("value").isNotNull())
+        .groupBy("file_id", "measure", "bin", "experiment")
+        .agg(
+            F.min("epoch").alias("first_epoch"),
+            F.max("epoch").alias("last_epoch"),
+            F.count("value").alias("n_values"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.avg("value").alias("mean_value"),
+        )
+    )

@@ -17,18 +17,35 @@ from trainscope.operators import (
     diagnostics,
     frontier,
     history,
+    progress,
     ranking,
+    settings,
     staging,
     tradeoffs,
 )
 from trainscope.plans.analysis import Analysis
-from trainscope.sources.store import read_store, read_table
+from trainscope.session import materialize
+from trainscope.sources import lines
+from trainscope.sources.store import TrackingStore, read_store, read_table
 
 
 def analyze(spark: SparkSession, store_dir: str) -> Analysis:
     return Analysis(read_store(spark, store_dir))
 
 
+def stored_summary(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The summary, one row per run, stored once for results that use it several times. Left
+    lazy, every use would aggregate the whole log table again."""
+    return materialize(analyze(spark, store_dir).summary)
+
+
+def analyze_stored(spark: SparkSession, store_dir: str) -> Analysis:
+    """An analysis whose aggregate over the log table, one row per file, is stored once."""
+    a = analyze(spark, store_dir)
+    a.file_stats = materialize(a.file_stats)
+    return a
+
+
 # Best checkpoint and summary ------------------------------------------------------------
 
 
@@ -214,27 +231,27 @@ def cost_tradeoff(
 
 def precision_recall(spark: SparkSession, store_dir: str, top_n: int | None = None) -> DataFrame:
     """Precision and recall at each best checkpoint of the top series."""
-    return tradeoffs.precision_recall(analyze(spark, store_dir).summary, top_n)
+    return tradeoffs.precision_recall(stored_summary(spark, store_dir), top_n)
 
 
 def pareto_frontier_latency(spark: SparkSession, store_dir: str, metric: str = "map50_95") -> DataFrame:
     """Runs no other run beats on both accuracy and latency."""
-    return frontier.pareto_frontier(analyze(spark, store_dir).summary, "latency_ms", metric)
+    return frontier.pareto_frontier(stored_summary(spark, store_dir), "latency_ms", metric)
 
 
 def pareto_frontier_fps(spark: SparkSession, store_dir: str, metric: str = "map50_95") -> DataFrame:
     """Runs no other run beats on both accuracy and throughput."""
-    return frontier.pareto_frontier(analyze(spark, store_dir).summary, "fps", metric)
+    return frontier.pareto_frontier(stored_summary(spark, store_dir), "fps", metric)
 
 
 def frontier_any_cost(spark: SparkSession, store_dir: str) -> DataFrame:
     """Runs on the mAP50-95 frontier for latency, for FPS, or both."""
-    return frontier.frontier_any_cost(analyze(spark, store_dir).summary)
+    return frontier.frontier_any_cost(stored_summary(spark, store_dir))
 
 
 def series_frontier_share(spark: SparkSession, store_dir: str) -> DataFrame:
     """Per series, how many runs reach the accuracy-latency frontier."""
-    summary = analyze(spark, store_dir).summary
+    summary = stored_summary(spark, store_dir)
     return frontier.series_frontier_share(summary, ranking.series_rank(summary))
 
 
@@ -242,7 +259,7 @@ def pareto_layers(
     spark: SparkSession, store_dir: str, cost: str = "latency_ms", metric: str = "map50_95"
 ) -> DataFrame:
     """Frontier depth of every benchmarked run."""
-    return frontier.pareto_layers(analyze(spark, store_dir).summary, cost, metric)
+    return frontier.pareto_layers(stored_summary(spark, store_dir), cost, metric)
 
 
 # Store contents ------------------------------------------------------------------------
@@ -250,7 +267,7 @@ def pareto_layers(
 
 def collection_counts(spark: SparkSession, store_dir: str) -> DataFrame:
     """Size of each collection: config files, valid configs, logs, runs, series, labels."""
-    a = analyze(spark, store_dir)
+    a = analyze_stored(spark, store_dir)
     return catalog.collection_counts(
         a.store.collections, a.store.run_configs, a.valid_configs, a.run_logs, a.summary, a.history_runs
     )
@@ -258,7 +275,7 @@ def collection_counts(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def approx_collection_counts(spark: SparkSession, store_dir: str) -> DataFrame:
     """Sketch-based distinct counts of runs, series and labels per collection."""
-    a = analyze(spark, store_dir)
+    a = analyze_stored(spark, store_dir)
     return catalog.approx_collection_counts(a.store.collections, a.summary, a.history_runs)
 
 
@@ -295,8 +312,8 @@ def epochs_to_best(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def ingest_diagnostics(spark: SparkSession, store_dir: str) -> DataFrame:
     """Skipped, duplicated or incomplete inputs and why, one row per finding."""
-    a = analyze(spark, store_dir)
-    no_best = checkpoint.no_best_epoch(a.run_logs, a.best_rows, a.row_counts).select("file_id")
+    a = analyze_stored(spark, store_dir)
+    no_best = checkpoint.without_score(a.run_logs, a.best_rows).select("file_id")
     return diagnostics.ingest_diagnostics(
         a.store.collections, a.rejected_configs, a.valid_configs, a.pairs, no_best, a.summary_runs
     )
@@ -348,8 +365,8 @@ def bad_logs(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def no_best_epoch(spark: SparkSession, store_dir: str) -> DataFrame:
     """Summarisable run logs without a usable mAP50-95 value."""
-    a = analyze(spark, store_dir)
-    return checkpoint.no_best_epoch(a.run_logs, a.best_rows, a.row_counts)
+    a = analyze_stored(spark, store_dir)
+    return checkpoint.no_best_epoch(a.run_logs, a.best_rows, a.store.epoch_logs)
 
 
 def bad_configs(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -402,3 +419,61 @@ def experiment_from_path(spark: SparkSession, store_dir: str) -> DataFrame:
 def canonical_headers(spark: SparkSession, store_dir: str) -> DataFrame:
     """Each log file's header names, trimmed and mapped to canonical names."""
     return diagnostics.canonical_headers(read_table(spark, store_dir, "log_files"))
+
+
+# Progress and settings -----------------------------------------------------------------
+
+
+def run_status(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Which configured runs finished, stopped early, broke off or never started."""
+    a = analyze(spark, store_dir)
+    best = a.best_checkpoint.select("file_id", "epoch")
+    return progress.run_status(a.valid_configs, a.run_logs, a.store.epoch_logs, best)
+
+
+def progress_since(spark: SparkSession, store_dir: str, since: str = "2026-01-01 00:00:00") -> DataFrame:
+    """What log rows that arrived from ``since`` on changed in the leaderboard."""
+    store = read_store(spark, store_dir)
+    early = store.epoch_logs.where(F.col("ingested_at") < F.lit(since).cast("timestamp_ntz"))
+    before = Analysis(TrackingStore(**store.tables() | {"epoch_logs": early}))
+    return progress.progress(ranking.leaderboard(Analysis(store).summary), ranking.leaderboard(before.summary))
+
+
+def chart_curves(
+    spark: SparkSession,
+    store_dir: str,
+    measures: tuple[str, ...] = ("map50_95", "train_cls_loss", "lr_pg0"),
+    n_bins: int = 200,
+) -> DataFrame:
+    """Curves of any log measures, condensed so that runs of any length can be drawn."""
+    a = analyze(spark, store_dir)
+    runs = a.run_logs.where(F.col("read_error").isNull())
+    return history.condensed_curves(runs, a.store.epoch_logs, list(measures), n_bins)
+
+
+def name_conflicts(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Configs whose run name says something else than their fields."""
+    return settings.name_conflicts(staging.valid_configs(read_table(spark, store_dir, "run_configs")))
+
+
+def setting_scores(spark: SparkSession, store_dir: str) -> DataFrame:
+    """How runs score under every value of every training setting."""
+    a = analyze(spark, store_dir)
+    return settings.setting_scores(a.summary, a.valid_configs)
+
+
+# Raw text lines --------------------------------------------------------------------------
+
+
+def _raw_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder.rstrip('/')}/raw_lines.parquet")
+
+
+def bad_value_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Log cells whose text is no number, which results read as absent."""
+    return lines.bad_value_cells(_raw_lines(spark, folder))
+
+
+def unusable_benchmark_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Collections whose runs get no latency because their benchmark file can't be used."""
+    return lines.unusable_benchmark_files(_raw_lines(spark, folder))

@@ -676,7 +676,103 @@ SELECT label, row_number() OVER (ORDER BY label) AS position, n_experiments
 FROM (SELECT label, count(DISTINCT experiment) AS n_experiments FROM history GROUP BY label)
 """)
 
+RUN_STATUS = _with("""
+SELECT config_id, experiment,
+       CASE WHEN file_id IS NULL THEN 'no_log' WHEN read_error IS NOT NULL THEN 'unreadable'
+            WHEN last_epoch >= epochs THEN 'finished'
+            WHEN last_epoch - best_epoch >= early_stop_epochs THEN 'stopped_early' ELSE 'unfinished' END AS status,
+       epochs, last_epoch, last_epoch - best_epoch AS epochs_past_best, last_logged_at
+FROM (
+    SELECT v.config_id, v.experiment, v.epochs, v.early_stop_epochs, r.file_id, r.read_error,
+           (SELECT max(epoch) FROM epoch_logs e WHERE e.file_id = r.file_id) AS last_epoch,
+           (SELECT max(logged_at) FROM epoch_logs e WHERE e.file_id = r.file_id) AS last_logged_at,
+           (SELECT epoch FROM best b WHERE b.file_id = r.file_id AND r.summary_ok) AS best_epoch
+    FROM valid v LEFT JOIN runs r USING (collection_id, experiment)
+)
+""")
+
+PROGRESS_SINCE = _with("""
+SELECT n.config_id, n.experiment, n.series,
+       CASE WHEN b.config_id IS NULL THEN 'new' WHEN n.map50_95 > b.map50_95 THEN 'improved'
+            ELSE 'unchanged' END AS status,
+       b.map50_95 AS prev_map50_95, n.map50_95, n.map50_95 - b.map50_95 AS gain,
+       b.position AS prev_position, n.position
+FROM (
+    SELECT *, row_number() OVER (ORDER BY map50_95 DESC NULLS LAST, experiment, config_id) AS position
+    FROM summary
+) n LEFT JOIN (
+    SELECT config_id, map50_95,
+           row_number() OVER (ORDER BY map50_95 DESC NULLS LAST, experiment, config_id) AS position
+    FROM (
+        SELECT p.config_id, p.experiment, max(CASE WHEN NOT isnan(e.map50_95) THEN e.map50_95 END) AS map50_95
+        FROM pairs p JOIN epoch_logs e ON e.file_id = p.file_id AND p.summary_ok
+        WHERE e.ingested_at < TIMESTAMP '2026-01-01 00:00:00'
+        GROUP BY p.config_id, p.experiment
+    ) WHERE map50_95 IS NOT NULL
+) b USING (config_id)
+""")
+
+CHART_CURVES = _with("""
+SELECT file_id, measure, (epoch - lo) * 200 // (hi - lo + 1) AS bin, experiment,
+       min(epoch) AS first_epoch, max(epoch) AS last_epoch, count(*) AS n_values,
+       min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value
+FROM (
+    SELECT r.file_id, r.experiment, e.epoch, m.measure,
+           CASE m.measure WHEN 'map50_95' THEN e.map50_95 WHEN 'lr_pg0' THEN e.lr_pg0
+                ELSE e.train_cls_loss END AS value,
+           min(e.epoch) OVER (PARTITION BY r.file_id) AS lo, max(e.epoch) OVER (PARTITION BY r.file_id) AS hi
+    FROM runs r
+    JOIN (SELECT DISTINCT * EXCLUDE (logged_at, ingested_at) FROM epoch_logs) e USING (file_id)
+    CROSS JOIN (VALUES ('map50_95'), ('train_cls_loss'), ('lr_pg0')) m (measure)
+    WHERE r.read_error IS NULL AND e.epoch IS NOT NULL
+)
+WHERE value IS NOT NULL AND NOT isnan(value)
+GROUP BY ALL
+""")
+
+NAME_CONFLICTS = _with("""
+SELECT config_id, field, experiment, in_name, in_config
+FROM (
+    SELECT config_id, experiment, 'model' AS field, string_split(experiment, '_')[1] AS in_name,
+           model_version || model_size AS in_config
+    FROM valid
+    UNION ALL
+    SELECT config_id, experiment, 'pretrained',
+           CASE list_filter(string_split(experiment, '_'), lambda p: p IN ('pretrained', 'scratch'))[1]
+                WHEN 'pretrained' THEN 'true' WHEN 'scratch' THEN 'false' END,
+           CAST(coalesce(pretrained, false) AS VARCHAR)
+    FROM valid
+    UNION ALL
+    SELECT config_id, experiment, 'rect_mode', nullif(lower(regexp_extract(experiment, 'rect(True|False)', 1)), ''),
+           CAST(coalesce(rect_mode, false) AS VARCHAR)
+    FROM valid
+)
+WHERE in_name <> in_config
+""")
+
+SETTING_SCORES = _with("""
+SELECT setting, value, count(*) AS n_runs, max(map50_95) AS best_map50_95, avg(map50_95) AS mean_map50_95,
+       avg(peer) AS peer_map50_95
+FROM (
+    SELECT s.map50_95, avg(s.map50_95) OVER (PARTITION BY s.model_size) AS peer, n.setting,
+           CASE n.setting WHEN 'version' THEN k.version WHEN 'model_size' THEN s.model_size
+                WHEN 'pretrained' THEN CAST(coalesce(v.pretrained, false) AS VARCHAR)
+                WHEN 'freeze_layers' THEN nullif(v.freeze_layers, '')
+                WHEN 'rect_mode' THEN CAST(coalesce(v.rect_mode, false) AS VARCHAR)
+                WHEN 'epochs' THEN CAST(v.epochs AS VARCHAR) ELSE CAST(v.early_stop_epochs AS VARCHAR) END AS value
+    FROM summary s JOIN valid v USING (config_id) JOIN config_keys k USING (config_id)
+    CROSS JOIN (VALUES ('version'), ('model_size'), ('pretrained'), ('freeze_layers'), ('rect_mode'), ('epochs'),
+                       ('early_stop_epochs')) n (setting)
+)
+GROUP BY setting, value
+""")
+
 REFERENCE_QUERIES = {
+    "run_status": RUN_STATUS,
+    "progress_since": PROGRESS_SINCE,
+    "chart_curves": CHART_CURVES,
+    "name_conflicts": NAME_CONFLICTS,
+    "setting_scores": SETTING_SCORES,
     "best_checkpoint": BEST_CHECKPOINT,
     "best_epoch_by_metric": BEST_EPOCH_BY_METRIC,
     "peak_by_experiment": PEAK_BY_EXPERIMENT,

@@ -52,13 +52,25 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def check_reachable(folder: str, master: str) -> None:
+    """Raise an error when executors on other machines can't share the folder."""
+    one_machine = master == "local" or master.startswith("local[")
+    if not one_machine and (folder.startswith(("file:", "/"))):
+        raise ValueError(
+            f"{folder} is on a local disk, which the executors of {master} do not share; "
+            "set spark.checkpoint.dir to a folder on a shared file system"
+        )
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder. Where the session names none, one is set
-    under the warehouse folder, which every executor of the session can reach."""
+    """The cluster's shared checkpoint folder. Where the session names none, one is set under the
+    warehouse folder. On a cluster that must not be a local disk: every executor would write to its
+    own, and what is read back would be incomplete."""
     found = checkpoint_dir(spark)
     if found is not None:
         return found
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    check_reachable(warehouse, spark.sparkContext.master)
     spark.sparkContext.setCheckpointDir(f"{warehouse}/_trainscope_checkpoints")
     return spark.sparkContext._jsc.sc().getCheckpointDir().get()
 
