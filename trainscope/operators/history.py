@@ -23,7 +23,7 @@ from trainscope.functions.measures import (
     log10_positive,
     nan_to_null,
 )
-from trainscope.operators.ordering import with_group_position, with_position
+from trainscope.operators.ordering import with_position
 from trainscope.operators.ranking import check_top_n, limit_keys
 
 HISTORY_COLUMNS = (
@@ -151,13 +151,32 @@ def training_curves(history: DataFrame, peaks: DataFrame, top_n: int | None = No
     return curves(keep_top_runs(history, peaks, top_n))
 
 
+# Epochs, or rows, of a run that are put in order together; a long run has many such ranges.
+RANGE = 4096
+
+
 def epoch_order(history: DataFrame) -> DataFrame:
-    """Each run's points numbered in epoch order (NULL epochs last, then row_idx)."""
-    return with_group_position(
-        history.select("config_id", "row_idx", "epoch"),
-        ["config_id"],
-        [F.asc_nulls_last("epoch"), F.asc("row_idx")],
-        "point_order",
+    """Each run's points numbered in epoch order (NULL epochs last, then row_idx).
+
+    Points are numbered within a range of epochs, and the counts of the run's earlier ranges are
+    added, so a run that holds most rows is spread over tasks and no row is written."""
+    points = history.select("config_id", "row_idx", "epoch").withColumn(
+        "range",
+        F.struct(
+            F.col("epoch").isNull().alias("last"), F.floor(F.coalesce("epoch", "row_idx") / RANGE).alias("number")
+        ),
+    )
+    earlier = Window.partitionBy("config_id").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        points.groupBy("config_id", "range")
+        .count()
+        .select("config_id", "range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    )
+    within = Window.partitionBy("config_id", "range").orderBy(F.asc_nulls_last("epoch"), "row_idx")
+    return (
+        points.withColumn("place", F.row_number().over(within))
+        .join(before, ["config_id", "range"])
+        .select("config_id", "row_idx", "epoch", (F.col("before") + F.col("place")).alias("point_order"))
     )
 
 
@@ -221,3 +240,62 @@ def condensed_curves(runs: DataFrame, epoch_logs: DataFrame, columns: list[str],
             F.avg("value").alias("mean_value"),
         )
     )
+
+
+def early_stops(runs: DataFrame, epoch_logs: DataFrame, patience: Sequence[int]) -> DataFrame:
+    """Where each run would have stopped after ``patience`` rows without a better mAP50-95, and what
+    that would have saved and lost; one row per run and patience.
+
+    Rows are numbered, and compared with the best score so far, within ranges of a log; what the
+    earlier ranges hold is added. Only the improving rows of a run are then looked at together."""
+    if not patience or len(set(patience)) < len(patience) or min(patience) < 1:
+        raise ValueError("patience must be distinct positive numbers")
+    rows = (
+        epoch_logs.select("log_row_id", "file_id", "row_idx", nan_to_null("map50_95").alias("score"))
+        .dropDuplicates(["log_row_id"])
+        .join(runs.select("file_id"), "file_id", "left_semi")
+        .withColumn("range", F.floor(F.col("row_idx") / RANGE))
+    )
+    ranges = rows.groupBy("file_id", "range").agg(F.count(F.lit(1)).alias("n"), F.max("score").alias("top"))
+    earlier = Window.partitionBy("file_id").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranges.select(
+        "file_id",
+        "range",
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("rows_before"),
+        F.max("top").over(earlier).alias("top_before"),
+    )
+    order = Window.partitionBy("file_id", "range").orderBy("row_idx", "log_row_id")
+    best = F.greatest(F.max("score").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.col("top_before"))
+    better = (
+        rows.join(before, ["file_id", "range"])
+        .withColumn("row", F.row_number().over(order) + F.col("rows_before"))
+        .withColumn("best", best)
+        .where(F.col("score").isNotNull() & (F.col("best").isNull() | (F.col("score") > F.col("best"))))
+    )
+    totals = ranges.groupBy("file_id").agg(F.sum("n").alias("n_rows"), F.max("top").alias("highest"))
+    following = Window.partitionBy("file_id").orderBy("row")
+    # A run stops after an improving row when the next one, or the end, is too far away.
+    stops = (
+        better.withColumn("next", F.lead("row").over(following))
+        .join(totals, "file_id")
+        .withColumn("patience", F.explode(F.array(*[F.lit(int(p)) for p in patience])))
+        .withColumn("stop", F.col("row") + F.col("patience"))
+        .withColumn("stops", (F.col("stop") <= F.col("n_rows")) & (F.col("next").isNull() | (F.col("next") > F.col("stop"))))
+        .groupBy("file_id", "patience", "n_rows", "highest")
+        .agg(
+            F.min(F.when(F.col("stops"), F.struct("stop", "score"))).alias("first"),
+            F.max("score").alias("last_score"),
+        )
+    )
+    stop_row = F.coalesce("first.stop", "n_rows")
+    kept = F.coalesce("first.score", "last_score")
+    return stops.join(runs.select("file_id", "experiment"), "file_id").select(
+        "file_id",
+        "patience",
+        "experiment",
+        F.col("first").isNotNull().alias("stopped"),
+        stop_row.alias("stop_row"),
+        (F.col("n_rows") - stop_row).alias("rows_saved"),
+        kept.alias("kept_map50_95"),
+        (F.col("highest") - kept).alias("lost_map50_95"),
+    )

@@ -451,6 +451,14 @@ def chart_curves(
     return history.condensed_curves(runs, a.store.epoch_logs, list(measures), n_bins)
 
 
+def early_stop_replay(
+    spark: SparkSession, store_dir: str, patience: tuple[int, ...] = (16, 50, 100)
+) -> DataFrame:
+    """What each run would have saved and lost with early stopping."""
+    a = analyze(spark, store_dir)
+    return history.early_stops(a.best_checkpoint.select("file_id", "experiment"), a.store.epoch_logs, patience)
+
+
 def name_conflicts(spark: SparkSession, store_dir: str) -> DataFrame:
     """Configs whose run name says something else than their fields."""
     return settings.name_conflicts(staging.valid_configs(read_table(spark, store_dir, "run_configs")))
