@@ -7,14 +7,17 @@
    coordinates, which allows to leave most postings out. Values that no other class has cannot
    agree (a fixed-size filter tells nearly all of them), and of the n others any n - MATCHES + 1
    must include an agreement: that prefix is merged, the rest is skipped.
-3. Where postings meet, agreements over whole signatures are counted, and pairs of `MATCHES` or
-   more are kept. Long posting lists are split into blocks that meet pair by pair. Of the pairs that
-   agree almost everywhere, one per class is enough to connect a large group of copies.
-4. The full shingle sets of the remaining pairs are compared, and what is similar enough is linked.
-   Documents connected by links are a group.
-
-With 128 coordinates and at least 72 agreements, a pair at a similarity of exactly 0.75 is missed with
-a probability of about one in a million, a more similar one with less.
+3. Where postings meet, agreements over whole signatures are counted. A first pass keeps for each
+   class only the closest one before it in the list, which already connects large groups of copies. A
+   second pass keeps every pair of `MATCHES` or more that is not connected yet and may be similar
+   enough by its parity sketches, which never underrate a pair. Long lists are split into blocks that
+   meet pair by pair.
+4. The full shingle sets of the pairs are compared, and what is similar enough is linked. Documents
+   connected by links are a group.
+
+With 128 coordinates and at least 78 agreements, the signatures of a pair at a similarity of exactly
+0.75 fall short with a probability of about one in eight thousand, at 0.8 of one in ten million. A
+document is only separated from its group when all of its links fail.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,12 +40,15 @@ from trainscope.session import materialize
 SHINGLE = 5
 PERCENT = 75
 COORDINATES = 128
-MATCHES = 72
-# Pairs with so many agreements are similar enough but for one in a million.
-SURE_MATCHES = 120
+MATCHES = 78
+# Least agreements of the pairs that the first pass keeps: most of them will be links.
+CLOSE_MATCHES = 92
+# Bits of a parity sketch. Every shingle flips one, so two sets differ in as many shingles at least as
+# their sketches differ in bits.
+PARITY_BITS = 2048
 # Longest stretch of a posting list that one task compares with itself or another.
 BLOCK = 2048
-# A list of ids up to this long (16 bytes each) is sent to every task, a longer one is joined.
+# A table of ids up to this long (16 bytes each) is sent to every task, a longer one is joined.
 MOST_BROADCAST_IDS = 2_000_000
 
 _MASKS, _FACTORS = (
@@ -80,28 +87,39 @@ def signatures(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
+def parities(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """One row of bytes for every set: which bits an odd number of its shingles hash to."""
+    sets = len(first) - 1
+    place = np.repeat(np.arange(sets) * PARITY_BITS, np.diff(first))
+    place += (mix(shingles ^ np.uint64(3)) % np.uint64(PARITY_BITS)).astype(np.int64)
+    odd = np.bincount(place, minlength=sets * PARITY_BITS).reshape(sets, PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8), axis=1)
+
+
 def _sketches(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text", 4 << 20):
             shingles, first = shingle_sets(part.column(1), shingle)
             sizes = np.diff(first)
             filled = sizes > 0
-            rows = signatures(shingles, np.append(first[:-1][filled], first[-1]))
+            begins = np.append(first[:-1][filled], first[-1])
             sums = [np.zeros(len(sizes), np.uint64), np.zeros(len(sizes), np.uint64)]
             if filled.any():
                 for total, hashes in zip(sums, (shingles, mix(shingles ^ np.uint64(2)))):
                     total[filled] = np.add.reduceat(hashes, first[:-1][filled])
-            signature = [None] * len(sizes)
-            for d, row in zip(np.flatnonzero(filled).tolist(), rows):
-                signature[d] = row.tobytes()
+            row_of = pa.array(np.cumsum(filled) - 1, pa.int64(), mask=~filled)
+            sketches = [
+                pa.array([row.tobytes() for row in rows], pa.binary()).take(row_of)
+                for rows in (signatures(shingles, begins), parities(shingles, begins))
+            ]
             yield pa.record_batch(
                 [
                     part.column(0),
                     pa.array(sizes.astype(np.int64)),
                     *[pa.array(total.view(np.int64)) for total in sums],
-                    pa.array(signature, pa.binary()),
+                    *sketches,
                 ],
-                ["id", "n_shingles", "set_1", "set_2", "signature"],
+                ["id", "n_shingles", "set_1", "set_2", "signature", "parity"],
             )
 
 
@@ -111,80 +129,159 @@ def _values(signature: pa.Array) -> np.ndarray:
     return mix(rows.astype(np.uint64) | (np.arange(COORDINATES, dtype=np.uint64) << np.uint64(32)))
 
 
-def _candidates(classes: DataFrame, filter_bits: int) -> DataFrame:
-    """Pairs of classes (a, b) whose signatures agree in at least MATCHES coordinates, but for
-    pairs of close copies that other pairs connect."""
-    spark = classes.sparkSession
-    shared = spark.sparkContext.broadcast(
-        seen_twice(classes.select(F.col("signature").alias("text")), lambda s: _values(s).ravel(), filter_bits)
-    )
+def _small(table: DataFrame) -> DataFrame:
+    """A stored table of ids, marked for broadcast where it is short enough."""
+    return F.broadcast(table) if table.count() <= MOST_BROADCAST_IDS else table
+
+
+def _postings(classes: DataFrame, shared: Broadcast[np.ndarray], filter_bits: int) -> DataFrame:
+    """Every class under the coordinate-value pairs of its prefix. `short` has one byte for every
+    coordinate of the signature."""
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = _values(batch.column(1))
+            values = _values(batch.column("signature"))
             may = passes(shared.value, filter_bits, values.ravel()).reshape(values.shape)
-            # Rank of each shared value in its row, in the order of the hashes.
-            ranked = np.where(may, values, np.uint64(2**64 - 1))
-            rank = np.argsort(np.argsort(ranked, axis=1), axis=1)
-            row, column = np.nonzero(may & (rank <= may.sum(axis=1, keepdims=True) - MATCHES))
-            short = (values & np.uint64(0xFF)).astype(np.uint8)
-            short = pa.array([r.tobytes() for r in short], pa.binary())
+            posted = may & (np.cumsum(may, axis=1) <= may.sum(axis=1, keepdims=True) - MATCHES + 1)
+            row, column = np.nonzero(posted)
+            short = pa.array([r.tobytes() for r in (values & np.uint64(0xFF)).astype(np.uint8)], pa.binary())
+            rows = pa.array(row)
             yield pa.record_batch(
-                [pa.array(values[row, column].view(np.int64)), batch.column(0).take(pa.array(row)), short.take(pa.array(row))],
-                ["value", "id", "short"],
+                [
+                    pa.array(values[row, column].view(np.int64)),
+                    *[batch.column(name).take(rows) for name in ("id", "n_shingles", "parity")],
+                    short.take(rows),
+                ],
+                ["value", "id", "n_shingles", "parity", "short"],
             )
 
-    posts = materialize(classes.select("id", "signature").mapInArrow(post, "value long, id long, short binary"))
-    lists = posts.groupBy("value").count().where("count > 1").withColumn("blocks", F.ceil(F.col("count") / BLOCK))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    met = (
-        posts.join(materialize(lists), "value")
-        .withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select(
-            F.xxhash64("value", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"),
-            (F.col("block") <= F.col("other")).alias("left"),
-            (F.col("block") >= F.col("other")).alias("right"),
-            "id",
-            "short",
-        )
+    return classes.select("id", "n_shingles", "parity", "signature").mapInArrow(
+        post, "value long, id long, n_shingles long, parity binary, short binary"
     )
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
-        if table is None or not table.num_rows:
-            return
-        meeting, ids = np.asarray(table["meeting"]), np.asarray(table["id"])
-        order = np.lexsort((ids, meeting))
-        meeting, ids = meeting[order], ids[order]
-        left, right = (table[side].to_numpy()[order].astype(bool) for side in ("left", "right"))
-        short = np.frombuffer(b"".join(table["short"].to_pylist()), np.uint8).reshape(-1, COORDINATES)[order]
-        connected = np.zeros(len(ids), bool)
-        # Compare each row with the one 1, 2, 3, ... places on, as far as their lists reach.
-        first = np.arange(len(ids) - 1)
-        step = 1
-        while len(first := first[first + step < len(ids)]):
-            first = first[meeting[first] == meeting[first + step]]
-            second = first + step
-            step += 1
-            apart = (left[first] & right[second]) | (right[first] & left[second])
-            a, b = first[apart], second[apart]
-            for i in range(0, len(a), 1 << 16):
-                x, y = a[i : i + (1 << 16)], b[i : i + (1 << 16)]
-                agree = (short[x] == short[y]).sum(axis=1)
-                sure = agree >= SURE_MATCHES
-                keep = (agree >= MATCHES) & ~(sure & connected[y])
-                connected[y[sure]] = True
-                yield pa.record_batch([pa.array(ids[x[keep]]), pa.array(ids[y[keep]])], ["a", "b"])
-
-    return met.repartition("meeting").mapInArrow(compare, "a long, b long").distinct()
+
+def _meetings(posts: DataFrame, long_lists: DataFrame) -> DataFrame:
+    """Postings by where they meet others: one place for each list, or for each pair of blocks of
+    a long one. Between two blocks, only rows of the one meet rows of the other."""
+    blocks = F.coalesce("blocks", F.lit(1))
+    split = (
+        posts.join(long_lists, "value", "left")
+        .withColumn("block", F.pmod(F.xxhash64("id"), blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    )
+    low, high = F.least("block", "other"), F.greatest("block", "other")
+    side = F.when(low == high, 0).when(F.col("block") == low, 1).otherwise(2)
+    return split.withColumn("meeting", F.xxhash64("value", low, high)).withColumn("side", side)
+
+
+def _met(batches: Iterator[pa.RecordBatch], kinds: dict[str, type]) -> dict[str, np.ndarray]:
+    """All rows of a task in order of meeting and id; `kinds` are the columns of bytes."""
+    gathered = list(batches)
+    names = gathered[0].schema.names if gathered else ["meeting", "side", "id", *kinds]
+    out = {
+        name: np.concatenate([np.zeros(0, np.int64), *[np.asarray(b.column(name)) for b in gathered]])
+        for name in names
+        if name not in kinds
+    }
+    order = np.lexsort((out["id"], out["meeting"]))
+    out = {name: column[order] for name, column in out.items()}
+    for name, kind in kinds.items():
+        raw = b"".join(v for b in gathered for v in b.column(name).to_pylist())
+        out[name] = np.frombuffer(raw, kind).reshape(len(order), -1 if len(order) else 0)[order]
+    return out
+
+
+def _pairs(met: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows that meet, pair by pair: each row with the one 1, 2, 3, ... places before it."""
+    meeting, side = met["meeting"], met["side"]
+    second, step = np.arange(1, len(meeting)), 1
+    while len(second := second[second >= step]):
+        second = second[meeting[second - step] == meeting[second]]
+        first = second - step
+        apart = (side[first] == 0) | (side[first] != side[second])
+        for i in range(0, len(second), 1 << 15):
+            part = slice(i, i + (1 << 15))
+            yield first[part][apart[part]], second[part][apart[part]]
+        step += 1
+
+
+def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every posting the earlier one in its list that agrees most, if in CLOSE_MATCHES or more."""
+    met = _met(batches, {"short": np.uint8})
+    most = np.full(len(met["id"]), CLOSE_MATCHES - 1)
+    partner = np.full(len(met["id"]), -1)
+    for a, b in _pairs(met):
+        agree = (met["short"][a] == met["short"][b]).sum(axis=1)
+        closer = agree > most[b]
+        most[b[closer]], partner[b[closer]] = agree[closer], a[closer]
+    found = partner >= 0
+    pairs = np.unique(np.stack([met["id"][partner[found]], met["id"][found]]), axis=1)
+    yield pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+
+
+def _open_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Every pair with MATCHES agreements that no component connects and that may have `percent` of
+    its union in common. Sets that have it differ in (100 - percent) of (100 + percent) parts of
+    their shingles at most."""
+    met = _met(batches, {"short": np.uint8, "parity": np.uint64})
+    if not len(met["id"]):
+        return
+    component = met["component"]
+    changes = (met["meeting"][1:] == met["meeting"][:-1]) & (component[1:] != component[:-1])
+    mixed = np.isin(met["meeting"], met["meeting"][1:][changes])
+    met = {name: column[mixed] for name, column in met.items()}
+    component, size = met["component"], met["n_shingles"]
+    found = [np.zeros((2, 0), np.int64)]
+    for a, b in _pairs(met):
+        new = component[a] != component[b]
+        a, b = a[new], b[new]
+        enough = (met["short"][a] == met["short"][b]).sum(axis=1) >= MATCHES
+        a, b = a[enough], b[enough]
+        differ = np.bitwise_count(met["parity"][a] ^ met["parity"][b]).sum(axis=1, dtype=np.int64)
+        may = differ * (100 + percent) <= (size[a] + size[b]) * (100 - percent)
+        found.append(met["id"][np.stack([a[may], b[may]])])
+    pairs = np.unique(np.concatenate(found, axis=1), axis=1)
+    yield pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+
+
+def _links(classes: DataFrame, documents: DataFrame, shingle: int, percent: int, filter_bits: int) -> DataFrame:
+    """Links (a, b) that connect all classes which a chain of similar sets connects."""
+    shared = classes.sparkSession.sparkContext.broadcast(
+        seen_twice(classes.select(F.col("signature").alias("text")), lambda s: _values(s).ravel(), filter_bits)
+    )
+    posts = _postings(classes, shared, filter_bits)
+    long_lists = _small(
+        materialize(
+            posts.groupBy("value")
+            .count()
+            .where(F.col("count") > BLOCK)
+            .select("value", F.ceil(F.col("count") / BLOCK).alias("blocks"))
+        )
+    )
+    met = _meetings(posts, long_lists)
+    close = (
+        met.select("meeting", "side", "id", "short")
+        .repartition("meeting")
+        .mapInArrow(_close_pairs, "a long, b long")
+        .distinct()
+    )
+    links = materialize(_confirmed(materialize(close), documents, shingle, percent))
+    known = _small(connected_components(links))
+    rest = (
+        met.join(known, F.col("id") == F.col("node"), "left")
+        .withColumn("component", F.coalesce("component", "id"))
+        .select("meeting", "side", "id", "component", "n_shingles", "short", "parity")
+        .repartition("meeting")
+        .mapInArrow(lambda batches: _open_pairs(batches, percent), "a long, b long")
+        .distinct()
+    )
+    return links.unionByName(_confirmed(materialize(rest), documents, shingle, percent))
 
 
 def _confirmed(pairs: DataFrame, documents: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
-    ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    if ids.count() <= MOST_BROADCAST_IDS:
-        ids = F.broadcast(ids)
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    ids = _small(materialize(ids))
     texts = materialize(documents.join(ids, "id", "left_semi").dropDuplicates(["id"]))
     both = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
         texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"
@@ -227,17 +324,21 @@ def group_near_duplicates(
     sketches = materialize(
         rows.mapInArrow(
             lambda batches: _sketches(batches, shingle),
-            "id long, n_shingles long, set_1 long, set_2 long, signature binary",
+            "id long, n_shingles long, set_1 long, set_2 long, signature binary, parity binary",
         )
     )
     same = ["n_shingles", "set_1", "set_2"]
     classes = materialize(
         sketches.where("n_shingles > 0 and id is not null")
         .groupBy(*same)
-        .agg(F.min("id").alias("class"), F.min_by("signature", "id").alias("signature"))
+        .agg(
+            F.min("id").alias("class"),
+            F.min_by("signature", "id").alias("signature"),
+            F.min_by("parity", "id").alias("parity"),
+        )
     )
-    pairs = materialize(_candidates(classes.select(F.col("class").alias("id"), "signature"), filter_bits))
-    groups = connected_components(_confirmed(pairs, rows, shingle, percent))
+    sets = classes.select(F.col("class").alias("id"), "n_shingles", "signature", "parity")
+    groups = connected_components(_links(sets, rows, shingle, percent, filter_bits))
     of_class = materialize(
         classes.join(groups, F.col("class") == F.col("node"), "left").select(
             *same, F.coalesce("component", "class").alias("component_id")
