@@ -158,23 +158,25 @@ def judge(
 
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
     rows = with_hashes(documents, text_column)
-    measured = (
+    measured = {
+        "n_words": F.size("words").cast("long"),
+        "word_chars": F.length(F.array_join("words", "")).cast("long"),
+        "n_symbols": F.coalesce(
+            F.length("text") - F.length(F.regexp_replace("text", f"[{SYMBOLS}]", "")), F.lit(0)
+        ).cast("long"),
+        "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
+        "n_repeat_words": covered("again"),
+        "score": score("hashes", weights),
+    }
+    # One generated row per document: a filter on the result stays above it. Pushed below, it would
+    # compute the word hashes anew for every word.
+    judged = (
         rows.withColumn("lines", F.coalesce(lines, F.array().cast("array<string>")))
         .withColumn("found", repeated_words("hashes"))
         .withColumn("again", repeated_positions("found"))
-        .select(
-            "row",
-            F.size("words").cast("long").alias("n_words"),
-            F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-            F.coalesce(
-                F.length("text") - F.length(F.regexp_replace("text", f"[{SYMBOLS}]", "")), F.lit(0)
-            ).cast("long").alias("n_symbols"),
-            (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-            covered("again").alias("n_repeat_words"),
-            score("hashes", weights).alias("score"),
-        )
+        .select("row", F.inline(F.array(F.struct(*[value.alias(name) for name, value in measured.items()]))))
     )
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return measured.withColumn("base_failed", failed).withColumn(
+    return judged.withColumn("base_failed", failed).withColumn(
         "kept", ~F.col("base_failed") & (F.col("score") >= threshold)
     )
