@@ -34,12 +34,6 @@ def best_from_stats(stats: DataFrame) -> DataFrame:
     return stats.where(F.col("best").isNotNull()).select("file_id", "best.*")
 
 
-def best_rows(rows: DataFrame, metric: str = RANK_METRIC) -> DataFrame:
-    """One row per file_id that has a non-NULL ``metric``: row_idx, epoch and the four
-    metrics of its best row (highest score, earliest row on ties)."""
-    return best_from_stats(file_stats(rows, metric))
-
-
 def keep_best(rows: DataFrame, keys: tuple[str, ...] = ("file_id",)) -> DataFrame:
     """Reduce rows (file_id, row_idx, epoch, the four metrics, plus ``keys``) to each
     file's best row. Reducing again over its own output changes nothing, which lets a

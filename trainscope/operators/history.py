@@ -100,11 +100,6 @@ def history_runs(pairs: DataFrame, peaks_by_file: DataFrame) -> DataFrame:
     return runs.join(peaks_by_file, "file_id").drop("file_id")
 
 
-def run_peaks(history: DataFrame, metric: str = "map50_95") -> DataFrame:
-    """config_id, experiment, peak: the largest non-NULL ``metric`` (NULL if none)."""
-    return history.groupBy("config_id", "experiment").agg(F.max(metric).alias("peak"))
-
-
 def _run_order():
     return [F.desc_nulls_last("peak"), F.asc("experiment"), F.asc("config_id")]
 

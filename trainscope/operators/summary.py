@@ -48,23 +48,3 @@ def attach_benchmark(runs: DataFrame, latest: DataFrame) -> DataFrame:
         .withColumn("format", F.when(F.col("matched"), F.col("_format")).otherwise(F.lit("N/A")))
         .drop("_format")
     )
-
-
-def experiment_summary(pairs: DataFrame, best: DataFrame, latest: DataFrame) -> DataFrame:
-    """``pairs``: config keys matched to run logs (see ``staging.config_log_pairs``);
-    ``best``: best rows per file; ``latest``: latest benchmark line per model."""
-    with_best = pairs.where(F.col("summary_ok")).join(best, "file_id")
-    return attach_benchmark(with_best, latest).select(
-        *[
-            F.lit(0.0).alias(c) if c == "latency_std" else F.col(c)
-            for c in SUMMARY_COLUMNS
-        ]
-    )
-
-
-def benchmark_defaults(pairs: DataFrame, best: DataFrame, latest: DataFrame) -> DataFrame:
-    """Per summary row, whether a benchmark line matched and the figures attached."""
-    with_best = pairs.where(F.col("summary_ok")).join(best.select("file_id"), "file_id")
-    return attach_benchmark(with_best, latest).select(
-        "config_id", "matched", "format", "latency_ms", "fps", "size_mb"
-    )
