@@ -66,3 +66,26 @@ def test_sorted_labels_follow_the_top_runs(spark, data_dir):
     want = sorted({r["label"] for r in history.collect()})
     got = [r["label"] for r in jobs.sorted_labels(spark, path, 3).orderBy("position").collect()]
     assert got == want
+
+
+def test_quarantined_logs_and_benchmark_lines(spark, data_dir, scratch):
+    store = f"{data_dir}/odd"
+    out = os.path.join(scratch, "quarantine")
+    reports.ingest_epoch_logs(spark, store, out)
+    reports.ingest_benchmarks(spark, store, out)
+
+    train_dirs = {r["collection_id"]: r["train_dir"] for r in spark.read.parquet(f"{store}/collections.parquet").collect()}
+    want = {}
+    for f in spark.read.parquet(f"{store}/log_files.parquet").collect():
+        inner = f["path"].removeprefix(train_dirs[f["collection_id"]] + "/").split("/")
+        if len(inner) != 2 or inner[1] != "results.csv" or not inner[0]:
+            want[f["file_id"]] = "not_a_run_log"
+        elif f["read_error"] is not None:
+            want[f["file_id"]] = "bad_log"
+    rejected = {r["file_id"]: r["reason"] for r in spark.read.parquet(f"{out}/rejected_logs").collect()}
+    assert rejected == want
+    assert want
+
+    lines = spark.read.parquet(f"{store}/benchmark_rows.parquet").where("model IS NULL").collect()
+    quarantined = spark.read.parquet(f"{out}/rejected_benchmarks").collect()
+    assert {r["bench_row_id"] for r in quarantined} == {r["bench_row_id"] for r in lines} != set()
