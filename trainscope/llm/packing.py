@@ -150,7 +150,7 @@ def pack_documents(
         seen = np.zeros(CLASSES + 1, np.int64)
         done = 0
         for batch in batches:
-            for some in slices(batch, "text", 4 << 20):
+            for some in slices(batch, "text", 2 << 20):
                 ids, first = with_end(*encoder(vocabulary.value).encode(some.column(1)), end_id)
                 sizes = np.diff(first)
                 counts = -(-sizes // length)

@@ -115,7 +115,7 @@ def write_token_files(
 
         total = 0
         for batch in batches:
-            for part in slices(batch, "text", 4 << 20):
+            for part in slices(batch, "text", 2 << 20):
                 ids, first = with_end(*encoder(vocabulary.value).encode(part.column(1)), end_id)
                 held.append(ids)
                 sizes.append(np.diff(first))

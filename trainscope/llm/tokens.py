@@ -55,7 +55,7 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 class Encoder:
     """Ids of texts, without special tokens; their strings in a text are ordinary text."""
 
-    def __init__(self, vocabulary: str, slots: int = 1 << 21, most_ids: int = 10_000_000):
+    def __init__(self, vocabulary: str, slots: int = 1 << 20, most_ids: int = 4_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
 
