@@ -1,10 +1,12 @@
 """Lineage cuts: a materialized result is the same rows, read from a fresh folder under
 the session's checkpoint folder."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
-from trainscope.session import check_reachable, checkpoint_dir, materialize
+from trainscope.session import check_reachable, checkpoint_dir, discard, materialize
 
 
 def _path(uri: str) -> str:
@@ -33,3 +35,13 @@ def test_local_scratch_folder_is_refused_on_a_cluster():
     for folder in ("/data/warehouse", "file:/data/warehouse"):
         with pytest.raises(ValueError, match="spark.checkpoint.dir"):
             check_reachable(folder, "yarn")
+
+
+def test_discard_deletes_only_materialized_tables(spark, tmp_path):
+    own = materialize(spark.range(3)).withColumn("more", F.lit(1))
+    folder = _path(own.inputFiles()[0]).rsplit("/", 1)[0]
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    discard(own)
+    discard(spark.read.parquet(f"{tmp_path}/given"))
+    assert not os.path.exists(folder)
+    assert spark.read.parquet(f"{tmp_path}/given").count() == 3

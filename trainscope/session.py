@@ -80,6 +80,10 @@ def fresh_folder(spark: SparkSession, kind: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{kind}-{uuid.uuid4().hex}"
 
 
+# Where this process has written each materialized table, by the name of its folder.
+_written: dict[str, str] = {}
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Evaluate ``df`` once and cut its lineage by writing it as a Parquet table in a
     fresh folder under the shared folder, then reading that table. Rows written there
@@ -89,9 +93,20 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = fresh_folder(spark, "materialized")
     df.write.parquet(path)
+    _written[path.rsplit("/", 1)[-1]] = path
     return spark.read.parquet(path)
 
 
+def discard(df: DataFrame) -> None:
+    """Delete the tables under ``df`` that :func:`materialize` wrote in this process. Nothing may
+    read them afterwards, results that are still lazy included."""
+    hadoop = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for name in {file.rsplit("/", 2)[-2] for file in df.inputFiles()}:
+        if name in _written:
+            path = hadoop(_written.pop(name))
+            path.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, used to size range partitioning."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
