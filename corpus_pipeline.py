@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from trainscope.llm import decontamination, line_dedup, near_duplicates, packing, quality
 from trainscope.llm.jobs import contaminated, read_table
 from trainscope.llm.tables import unpacked
-from trainscope.session import materialize
+from trainscope.session import discard, materialize
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -53,7 +53,9 @@ def benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     index = decontamination.build_index(docs.select("doc_id", "text"))
     found = decontamination.search(index, read_table(spark, sf_dir, "benchmark"))
     hit = found.select("document.doc_id", "n_words", decontamination.covered_words("hits").alias("n_hit"))
-    return _without(docs, hit.where(contaminated()).select("doc_id").distinct())
+    kept = _without(docs, hit.where(contaminated()).select("doc_id").distinct())
+    discard(index)  # as large as the texts, and the ids to drop are stored by now
+    return kept
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
