@@ -57,6 +57,24 @@ def test_verdicts_on_unlabelled_documents(spark):
     assert wrong == []
 
 
+def test_a_few_insults_in_ordinary_prose(spark):
+    """Words and insults are made up for the test; three words of a hundred make a document toxic."""
+    rng = random.Random(2)
+    common = ["".join(rng.choices("abcdefg", k=5)) for _ in range(300)]
+    insults = [f"insult{i}" for i in range(10)]
+
+    def text(toxic):
+        chosen = rng.choices(common, k=97) + (rng.sample(insults, 3) if toxic else rng.choices(common, k=3))
+        return " ".join(rng.sample(chosen, 100))
+
+    df = spark.createDataFrame([(i, text(i % 5 == 0)) for i in range(500)], "doc_id long, text string")
+    judged = judge(df, labels(spark, [(i, 1, int(i % 5 == 0)) for i in range(250)]))
+    kept = {r["doc_id"] for r in judged.select("row.doc_id", "kept").collect() if r["kept"]}
+    unlabelled = range(250, 500)
+    assert sum(i not in kept for i in unlabelled if i % 5 == 0) >= 49
+    assert sum(i in kept for i in unlabelled if i % 5) >= 196
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert judge(df, labels(spark, [])).collect() == []

@@ -6,14 +6,20 @@ bucket a log-likelihood ratio. A document's score is the mean ratio over its n-g
 and short texts compare. The threshold lies well below the scores of trusted documents that the
 ratios were not computed from.
 
+A mean hides a few insults in otherwise ordinary prose. Toxic texts are therefore told by single
+words: those that significantly more toxic than trusted documents hold. The weights of the
+different ones in a document are summed, not averaged, and the limit on the sum is the one that
+best parts toxic from trusted documents which the words were not taken from.
+
 A few plain counts per document come with it; they reject very short texts and texts that
-mostly repeat themselves. Everything is Spark expressions over one row at a time: only the
-bucket counts are shuffled, and the weights travel as one array constant.
+mostly repeat themselves. Everything is Spark expressions over one row at a time: only
+the counts of buckets and words are shuffled, and the weights travel as constants.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +35,9 @@ MARGIN = 2.5
 HELD_OUT = 4
 # Counts that every bucket gets beside its own, so that rare n-grams weigh next to nothing.
 PRIOR = 5
+# A word tells toxic documents only if its log-likelihood ratio against an equal share in toxic and
+# trusted documents is this high; by chance, about one word in 100,000 gets there.
+EVIDENCE = 10
 
 
 def words(text: Column) -> Column:
@@ -78,6 +87,64 @@ def score(hashes: str, weights: Column) -> Column:
     return total / F.greatest(2 * F.size(hashes) - 1, F.lit(1))
 
 
+def toxic_words(known: DataFrame, text_column: str) -> dict[int, float]:
+    """The weight of every word, by its hash, that tells toxic documents from trusted ones.
+
+    `known` has a row per document and whether it is `toxic` (0 or 1). Each document counts once for a
+    word, however often it repeats it."""
+    toxic, every = known.agg(F.sum("toxic"), F.count("*")).first()
+    if not toxic or toxic == every:
+        return {}
+    trusted = every - toxic
+    held = with_hashes(known, text_column).select("row.toxic", F.explode(F.array_distinct("hashes")).alias("word"))
+    counts = held.groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n"))
+    good = F.col("n") - F.col("bad")
+
+    def gain(part: Column, expected: Column) -> Column:
+        return F.when(part > 0, part * F.log(part / expected)).otherwise(0.0)
+
+    share = F.col("n") / every
+    evidence = (
+        gain(F.col("bad"), toxic * share)
+        + gain(good, trusted * share)
+        + gain(toxic - F.col("bad"), toxic * (1 - share))
+        + gain(trusted - good, trusted * (1 - share))
+    )
+    telling = counts.where((F.col("bad") > toxic * share) & (evidence >= EVIDENCE))
+    return {
+        word: math.log((bad + 0.5) / (toxic + 1)) - math.log((n - bad + 0.5) / (trusted + 1))
+        for word, bad, n in telling.collect()
+    }
+
+
+def toxicity(hashes: str, weights: dict[int, float]) -> Column:
+    """The summed weights of the different toxic words in a document."""
+    if not weights:
+        return F.lit(0.0)
+    listed = F.split(F.lit(",".join(map(str, weights))), ",").cast("array<bigint>")
+    values = F.split(F.lit(",".join(f"{w:.4f}" for w in weights.values())), ",").cast("array<double>")
+    return F.aggregate(
+        F.array_intersect(hashes, listed),
+        F.lit(0.0),
+        lambda total, word: total + F.get(values, (F.array_position(listed, word) - 1).cast("int")),
+    )
+
+
+def most_toxicity(scores: list[tuple[int, float]]) -> float:
+    """The toxicity above which the share of toxic documents exceeds that of trusted ones by most;
+    infinite if it never does. `scores` has whether a document is toxic (0 or 1), and its toxicity."""
+    sizes = Counter(toxic for toxic, _ in scores)
+    above: Counter[int] = Counter()
+    best, found, last = 0.0, math.inf, math.inf
+    for toxic, value in sorted(scores, key=lambda s: -s[1]):
+        lead = above[1] / max(1, sizes[1]) - above[0] / max(1, sizes[0])
+        if value < last and lead > best:
+            best, found = lead, value
+        above[toxic] += 1
+        last = value
+    return found
+
+
 def repeated_words(hashes: str) -> Column:
     """How many words lie in a three-word window that the text has at least twice.
 
@@ -129,30 +196,40 @@ def judge(
     """Every row with its counts, score and verdict.
 
     Trusted documents are those labelled quality 1 and toxic 0; of more than `most_trusted`, as
-    many are taken by the hash of their id. Corpus counts cover every row. A larger `margin` keeps
-    more. Without trusted documents only the plain rules reject.
+    many are taken by the hash of their id, and likewise of those labelled toxic 1. Corpus counts
+    cover every row. A larger `margin` keeps more. Without trusted documents only the plain rules
+    reject.
 
     Returns `row` (all input columns as a struct), `n_words`, `word_chars`, `n_symbols`,
-    `n_dup_lines`, `n_repeat_words`, `score`, `base_failed` (fewer than 50 words, or over half
+    `n_dup_lines`, `n_repeat_words`, `score`, `toxicity`, `base_failed` (fewer than 50 words, or over half
     of them in repeated windows) and `kept`. A null text has no words and is rejected.
     Repeated rows are judged alike; an empty table gives an empty result.
     """
-    trusted = (
-        labels.where((F.col("quality") == 1) & (F.col("toxic") == 0))
-        .select(F.col(id_column))
-        .distinct()
-        .orderBy(F.xxhash64(id_column), id_column)
-        .limit(most_trusted)
-        .withColumn("trusted", F.lit(True))
-    )
+
+    def sampled(which: Column) -> DataFrame:
+        ids = labels.where(which).select(id_column).distinct()
+        return ids.orderBy(F.xxhash64(id_column), id_column).limit(most_trusted)
+
+    trusted = sampled((F.col("quality") == 1) & (F.col("toxic") == 0)).withColumn("trusted", F.lit(True))
     held_out = F.pmod(F.xxhash64(id_column, F.lit("held out")), F.lit(HELD_OUT)) == 0
     weights = bucket_weights(documents, trusted.where(~held_out), text_column, id_column)
-    sample = documents.select(id_column, text_column).join(
-        F.broadcast(trusted.where(held_out)), id_column
+
+    labelled = trusted.select(id_column, F.lit(0).alias("toxic")).union(
+        sampled(F.col("toxic") == 1).withColumn("toxic", F.lit(1))
+    )
+    texts = documents.select(id_column, text_column)
+    insults = toxic_words(texts.join(F.broadcast(labelled.where(~held_out)), id_column), text_column)
+    sample = texts.join(F.broadcast(labelled.where(held_out)), id_column)
+    scored = (
+        with_hashes(sample, text_column)
+        .where(F.size("words") >= 50)
+        .select("row.toxic", score("hashes", weights).alias("score"), toxicity("hashes", insults).alias("toxicity"))
     )
-    scored = with_hashes(sample, text_column).where(F.size("words") >= 50).select(score("hashes", weights).alias("score"))
-    low, median = scored.agg(
-        F.percentile("score", F.lit(0.01)), F.percentile("score", F.lit(0.5))
+    trusted_score = F.when(F.col("toxic") == 0, F.col("score"))
+    low, median, toxicities = scored.agg(
+        F.percentile(trusted_score, F.lit(0.01)),
+        F.percentile(trusted_score, F.lit(0.5)),
+        F.collect_list(F.struct("toxic", "toxicity")),
     ).first()
     threshold = F.lit(-math.inf if low is None else median - margin * (median - low))
 
@@ -167,6 +244,7 @@ def judge(
         "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
         "n_repeat_words": covered("again"),
         "score": score("hashes", weights),
+        "toxicity": toxicity("hashes", insults),
     }
     # One generated row per document: a filter on the result stays above it. Pushed below, it would
     # compute the word hashes anew for every word.
@@ -178,5 +256,8 @@ def judge(
     )
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return judged.withColumn("base_failed", failed).withColumn(
-        "kept", ~F.col("base_failed") & (F.col("score") >= threshold)
+        "kept",
+        ~F.col("base_failed")
+        & (F.col("score") >= threshold)
+        & (F.col("toxicity") <= most_toxicity(toxicities)),
     )
