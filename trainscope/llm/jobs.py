@@ -10,11 +10,14 @@ from trainscope.llm import (
     chat,
     decontamination,
     extraction,
+    fill_middle,
+    fingerprints,
     line_dedup,
     near_duplicates,
     packing,
     passages,
     quality,
+    ranked_search,
     sharding,
     token_files,
 )
@@ -146,3 +149,34 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of nearly equal texts that every document belongs to."""
     found = near_duplicates.group_near_duplicates(read_table(spark, folder, "documents"))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group of those that differ in 3 bits or fewer."""
+    found = fingerprints.group_by_fingerprint(read_table(spark, folder, "documents"))
+    return found.select(
+        F.col("id").alias("doc_id"),
+        F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        "component_id",
+    )
+
+
+def filled_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its middle moved to the end, and rebuilt from that."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return fill_middle.fill_in_middle(docs).select(
+        "document.doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restored(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def benchmark_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    index = ranked_search.index_terms(read_table(spark, folder, "documents"))
+    found = ranked_search.rank_documents(index, read_table(spark, folder, "benchmark"))
+    return found.withColumnRenamed("item", "item_id")
