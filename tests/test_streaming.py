@@ -73,6 +73,51 @@ def test_live_curves_equal_batch(spark, data_dir, scratch):
     assert differences(live.read_appended(spark, table), want) == []
 
 
+def with_tables(store, **changed):
+    return store.__class__(**store.tables() | changed)
+
+
+@pytest.mark.parametrize("last_rows", [True, False])
+def test_curves_of_configs_written_after_their_rows(spark, data_dir, scratch, last_rows):
+    """Configs appear after half the rows, and second configs of the same names later still; readers see
+    the full table even when no rows follow."""
+    store = read_store(spark, f"{data_dir}/odd")
+    names = ["collection_id", "experiment_name"]
+    first = store.run_configs.groupBy(*names).agg(F.min("config_id").alias("config_id"))
+    some = store.run_configs.join(first.where("config_id % 2 = 0"), "config_id", "left_semi")
+    stages = [
+        with_tables(store, run_configs=store.run_configs.limit(0)),
+        with_tables(store, run_configs=some),
+        with_tables(store, run_configs=store.run_configs.join(first, "config_id", "left_semi")),
+        store,
+    ]
+    # Every valid config gets a twin with the same name, registered last.
+    twins = store.run_configs.withColumn("config_id", -F.col("config_id") - 1)
+    stages.append(with_tables(store, run_configs=store.run_configs.unionByName(twins)))
+    work = os.path.join(scratch, f"live-late-configs-{last_rows}")
+    for n, now in enumerate(stages if last_rows else stages[:3]):
+        land(store.epoch_logs.where(F.col("row_idx") % (5 if last_rows else 3) == n), work)
+        table = run(lambda *f: live.start_live_curves(spark, lambda: now, *f), work)
+        if n == 0:
+            assert live.read_appended(spark, table).count() == 0
+    want = history.curves(Analysis(stages[-1]).history)
+    got = live.read_curves(spark, lambda: stages[-1], table)
+    assert (live.read_appended(spark, table).count() == want.count()) is last_rows
+    assert differences(got, want.toPandas()) == []
+
+
+def test_a_batch_opens_only_its_own_days(spark, scratch):
+    folder = os.path.join(scratch, "by-day")
+    rows = spark.createDataFrame([(1, "2025-01-01"), (2, "2025-01-02"), (3, "none")], "file_id long, day string")
+    for number in (0, 1, 1):
+        tables.write_days(rows, folder, number)
+    schema = rows.select("file_id").schema
+    assert tables.read_days(spark, folder, schema).count() == 6
+    some = tables.read_days(spark, folder, schema, ["2025-01-02", "none", "2030-01-01"])
+    assert sorted(map(tuple, some.collect())) == [(2, "2025-01-02", 0), (2, "2025-01-02", 1), (3, "none", 0), (3, "none", 1)]
+    assert all("day=2025-01-01" not in file for file in some.inputFiles())
+
+
 def test_best_checkpoint_table_has_one_row_per_file_after_every_batch(spark, data_dir, scratch):
     store = read_store(spark, f"{data_dir}/odd")
     work = os.path.join(scratch, "live-best")

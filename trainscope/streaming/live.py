@@ -9,9 +9,11 @@ can be stopped and started again at any point:
 * ``start_live_best_checkpoint`` keeps one best row per log file current;
 * ``start_latest_benchmarks`` keeps one latest line per model current.
 
-The two appending jobs compare a micro-batch with the row keys stored so far for the same days of
-arrival: copies of a row share ``ingested_at``, so no other day can hold them, and no row is ever
-too late. Rows of a file that is not registered yet wait for a batch that finds it registered.
+The two appending jobs store the rows that arrive by day of arrival. Copies of a row share
+``ingested_at``, so a micro-batch is only compared with the rows of the days it holds itself, however old
+the job is, and no row is ever too late. Log files and configs may be registered after their rows: a
+batch that finds new ones also appends what the rows stored earlier give for them, and readers
+add what has been registered since the last batch.
 
 The two jobs that keep a current state merge each micro-batch into a table with one row per key.
 The value kept is a maximum, so repeated rows change nothing.
@@ -20,6 +22,7 @@ The value kept is a maximum, so repeated rows change nothing.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +49,6 @@ LATEST_BENCHMARK_SCHEMA = (
 
 # What tells a log row from all others, and the day it arrived.
 ROW_KEY = ["log_row_id", "file_id", "row_idx", "day"]
-ROW_KEY_SCHEMA = "log_row_id bigint, file_id bigint, row_idx bigint, day date"
 
 Store = Callable[[], TrackingStore]
 
@@ -67,29 +69,67 @@ def _start(
     return writer.start()
 
 
-def _append_new(store: Store, table_dir: str, result: Callable[[TrackingStore, DataFrame], DataFrame]):
-    """A batch writer that appends ``result`` of the log rows not seen in earlier batches."""
-    seen, waiting = f"{table_dir}/_seen", f"{table_dir}/_waiting"
-    waiting_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in EPOCH_LOGS_SCHEMA)
+@dataclass(frozen=True)
+class Appended:
+    """A table that grows with the log rows: the runs registered in a store, told apart by ``keys`` and
+    matched to rows by ``file_id``, and what the rows of these runs give."""
+
+    runs: Callable[[TrackingStore], DataFrame]
+    keys: list[str]
+    result: Callable[[DataFrame, DataFrame], DataFrame]
+
+
+def _usable_logs(now: TrackingStore) -> DataFrame:
+    files = staging.log_file_runs(now.log_files, now.collections)
+    return files.where(F.col("is_run_log") & F.col("read_error").isNull()).select("file_id", "collection_id", "experiment")
+
+
+def _history_pairs(now: TrackingStore) -> DataFrame:
+    runs = staging.run_logs(now.log_files, now.collections)
+    pairs = staging.config_log_pairs(staging.config_keys(now.run_configs), runs).where("history_ok")
+    return pairs.select("file_id", "collection_id", "config_id", "experiment", "label", "history_ok")
+
+
+EPOCHS = Appended(_usable_logs, ["file_id"], lambda runs, rows: rows.join(runs, "file_id").select(*EPOCHS_COLUMNS))
+CURVES = Appended(
+    _history_pairs,
+    ["file_id", "config_id"],
+    lambda runs, rows: history.curves(history.training_history(runs, rows, distinct=False)),
+)
+
+
+def _known_runs(table_dir: str, current: DataFrame, before: int) -> DataFrame:
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in current.schema)
+    return tables.read_batches(current.sparkSession, f"{table_dir}/_runs", schema, before)
+
+
+def _result(table: Appended, runs: DataFrame, rows: DataFrame) -> DataFrame:
+    return table.result(runs, staging.log_rows(rows))
+
+
+def _append_new(store: Store, table_dir: str, table: Appended) -> Callable[[DataFrame, int], None]:
+    """A batch writer that appends what new log rows give for all runs, and earlier ones for new runs."""
+    arrived = f"{table_dir}/_rows"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark, now = batch.sparkSession, store()
-        rows = batch.withColumn("day", F.to_date("ingested_at")).dropDuplicates(ROW_KEY)
+        spark, current = batch.sparkSession, table.runs(store())
+        known = _known_runs(table_dir, current, before=batch_id)
+        tables.write_batch(current.join(known, table.keys, "left_anti"), f"{table_dir}/_runs", batch_id)
+        runs = _known_runs(table_dir, current, before=batch_id + 1)
+        added = runs.join(known, table.keys, "left_anti")
+
+        day = F.coalesce(F.to_date("ingested_at").cast("string"), F.lit("none"))
+        rows = batch.withColumn("day", day).dropDuplicates(ROW_KEY)
         days = [r["day"] for r in rows.select("day").distinct().collect()]
-        stored = tables.read_batches(spark, seen, ROW_KEY_SCHEMA, before=batch_id)
-        new = rows.join(stored.where(F.col("day").isin(days)), ROW_KEY, "left_anti").persist()
-        try:
-            earlier = tables.finished_batches(spark, waiting, before=batch_id)[-1:]
-            held = [spark.read.schema(waiting_schema).parquet(tables.batch_path(waiting, n)) for n in earlier]
-            due = new.drop("day")
-            for rows_held in held:
-                due = due.unionByName(rows_held)
-            known = now.log_files.select("file_id").distinct()
-            tables.write_batch(due.join(known, "file_id", "left_anti"), waiting, batch_id)
-            tables.write_batch(result(now, staging.log_rows(due)), table_dir, batch_id)
-            tables.write_batch(new.select(ROW_KEY), seen, batch_id)
-        finally:
-            new.unpersist()
+        stored = tables.read_days(spark, arrived, batch.schema, days).where(F.col("batch") < batch_id)
+        tables.write_days(rows.join(stored, ROW_KEY, "left_anti"), arrived, batch_id)
+
+        new = tables.read_days(spark, arrived, batch.schema, days).where(F.col("batch") == batch_id)
+        found = _result(table, runs, new)
+        if not added.isEmpty():
+            earlier = tables.read_days(spark, arrived, batch.schema).where(F.col("batch") < batch_id)
+            found = found.unionByName(_result(table, added, earlier))
+        tables.write_batch(found, table_dir, batch_id)
 
     return write
 
@@ -100,6 +140,29 @@ def read_appended(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(*(paths or [table_dir]))
 
 
+def _read_current(spark: SparkSession, store: Store, table_dir: str, table: Appended) -> DataFrame:
+    """The appended rows and what runs registered since the last batch add to them."""
+    current, finished = table.runs(store()), tables.finished_batches(spark, table_dir)
+    if not finished:
+        return _result(table, current, spark.createDataFrame([], EPOCH_LOGS_SCHEMA))
+    late = current.join(_known_runs(table_dir, current, before=finished[-1] + 1), table.keys, "left_anti")
+    appended = read_appended(spark, table_dir)
+    if late.isEmpty():
+        return appended
+    rows = tables.read_days(spark, f"{table_dir}/_rows", EPOCH_LOGS_SCHEMA).where(F.col("batch") <= finished[-1])
+    return appended.unionByName(_result(table, late, rows))
+
+
+def read_epochs(spark: SparkSession, store: Store, table_dir: str) -> DataFrame:
+    """The epochs table of :func:`start_incremental_ingest`, for the log files registered now."""
+    return _read_current(spark, store, table_dir, EPOCHS)
+
+
+def read_curves(spark: SparkSession, store: Store, table_dir: str) -> DataFrame:
+    """The curves of :func:`start_live_curves`, for the log files and configs registered now."""
+    return _read_current(spark, store, table_dir, CURVES)
+
+
 def start_incremental_ingest(
     spark: SparkSession,
     store: Store,
@@ -112,18 +175,9 @@ def start_incremental_ingest(
     """Append arriving rows of readable run logs to the epochs table at ``table_dir``.
 
     ``store`` reads the tracking store and is called for every batch, so that files registered
-    while the job runs count. Read the table with :func:`read_appended`."""
-
-    def epochs(now: TrackingStore, rows: DataFrame) -> DataFrame:
-        usable = (
-            staging.log_file_runs(now.log_files, now.collections)
-            .where(F.col("is_run_log") & F.col("read_error").isNull())
-            .select("file_id", "collection_id", "experiment")
-        )
-        return rows.join(usable, "file_id").select(*EPOCHS_COLUMNS)
-
+    while the job runs count. Read the table with :func:`read_epochs`."""
     rows = _landing(spark, landing_dir, EPOCH_LOGS_SCHEMA)
-    return _start(rows, _append_new(store, table_dir, epochs), checkpoint_dir, available_now, interval)
+    return _start(rows, _append_new(store, table_dir, EPOCHS), checkpoint_dir, available_now, interval)
 
 
 def start_live_curves(
@@ -135,17 +189,10 @@ def start_live_curves(
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Append the twelve long-form curve rows of every arriving history row.
-
-    Read the table with :func:`read_appended`."""
-
-    def curves(now: TrackingStore, rows: DataFrame) -> DataFrame:
-        runs = staging.run_logs(now.log_files, now.collections)
-        pairs = staging.config_log_pairs(staging.config_keys(now.run_configs), runs)
-        return history.curves(history.training_history(pairs, rows, distinct=False))
-
+    """Append the twelve long-form curve rows of every arriving history row, once for each config of
+    its run. Read the table with :func:`read_curves`."""
     rows = _landing(spark, landing_dir, EPOCH_LOGS_SCHEMA)
-    return _start(rows, _append_new(store, table_dir, curves), checkpoint_dir, available_now, interval)
+    return _start(rows, _append_new(store, table_dir, CURVES), checkpoint_dir, available_now, interval)
 
 
 BEST_KEYS = ("file_id", "collection_id", "experiment")

@@ -4,7 +4,8 @@ Every batch writes folders of its own, named by its number, and a replayed batch
 so applying a batch twice leaves the same table. Spark marks a finished write with ``_SUCCESS``;
 what was cut short is never read.
 
-An appended table is all finished batches together. A keyed table holds one row per key: it is
+An appended table is all finished batches together. A table by day has a folder for each day and in it one
+for each batch, so that looking at a few days opens nothing else. A keyed table holds one row per key: it is
 split into parts by a hash of the key, and a batch rewrites only the parts it touches, then lists
 where the current version of every part lies. Readers take the newest list.
 """
@@ -15,6 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 PARTS = 64
 
@@ -52,6 +54,33 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(folder, batch_id))
 
 
+def write_days(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Add a batch to a table by day; ``rows`` have the day as text. Writing a batch again replaces it."""
+    (
+        rows.withColumn("batch", F.lit(batch_id).cast("long"))
+        .repartition("day", F.pmod("file_id", F.lit(PARTS)))
+        .sortWithinPartitions("day", "file_id")  # statistics tell which files hold the rows of a log
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day", "batch")
+        .parquet(folder)
+    )
+
+
+def read_days(spark: SparkSession, folder: str, schema: StructType, days: list[str] | None = None) -> DataFrame:
+    """The rows of some days, or of all, with ``day`` and ``batch``."""
+    schema = StructType([*schema.fields, StructField("day", StringType()), StructField("batch", LongType())])
+    paths = [folder] if days is None else [f"{folder}/day={day}" for day in days]
+    found = []
+    for path in paths:
+        place, fs = _path(spark, path)
+        if fs.exists(place):
+            found.append(path)
+    if not found:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", folder).parquet(*found)
+
+
 def _current_parts(spark: SparkSession, table_dir: str, before: int | None = None) -> dict[int, str]:
     """Where the current version of each part lies."""
     lists = finished_batches(spark, f"{table_dir}/_current", before)
