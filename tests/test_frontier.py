@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -69,8 +71,8 @@ def test_layers_equal_repeated_peeling(spark, points):
 
 @settings(max_examples=4, deadline=None)
 @given(point_lists)
-def test_layers_swept_in_blocks_equal_repeated_peeling(spark, points):
-    # Blocks of four points force several blocks, each handed the layers' bests so far.
+def test_layers_swept_in_tiles_equal_repeated_peeling(spark, points):
+    # Four points in a row of tiles make many tiles, which hand on their edges.
     summary = _summary(spark, points)
     for cost, col_index, lower in (("latency_ms", 0, True), ("fps", 1, False)):
         eligible = {
@@ -78,7 +80,7 @@ def test_layers_swept_in_blocks_equal_repeated_peeling(spark, points):
         }
         got = {
             r["config_id"]: r["layer"]
-            for r in frontier.pareto_layers(summary, cost, points_per_block=4).collect()
+            for r in frontier.pareto_layers(summary, cost, points_per_tile=4).collect()
         }
         assert got == _brute_layers(eligible, lower)
 
@@ -91,8 +93,8 @@ def test_layers_of_a_long_chain_and_a_wide_front(spark):
     summary = _summary(spark, points)
     eligible = {i: (p[0], p[2]) for i, p in enumerate(points)}
     want = _brute_layers(eligible, True)
-    for per_block in (frontier.POINTS_PER_BLOCK, 7):
-        got = {r["config_id"]: r["layer"] for r in frontier.pareto_layers(summary, points_per_block=per_block).collect()}
+    for per_tile in (frontier.POINTS_PER_TILE, 7):
+        got = {r["config_id"]: r["layer"] for r in frontier.pareto_layers(summary, points_per_tile=per_tile).collect()}
         assert got == want
 
 
@@ -139,25 +141,32 @@ def test_negative_top_n_is_an_error(spark):
         ranking.top_series(summary.withColumn("series", F.lit("s")), -1)
 
 
-def test_sweep_in_two_halves_equals_one_pass():
-    import pandas as pd
-
-    rng = random.Random(7)
-    # Made-up points with repeated costs and metrics, in sweep order.
-    pts = pd.DataFrame(
-        {"ckey": [float(rng.randint(0, 30)) for _ in range(200)], "metric_value": [float(rng.randint(0, 30)) for _ in range(200)]}
-    ).drop_duplicates()
-    pts = pts.sort_values(["ckey", "metric_value"], ascending=[True, False]).reset_index(drop=True)
-    empty = pd.DataFrame({"layer": pd.Series([], dtype="int64"), "top": pd.Series([], dtype="float64")})
-    whole = frontier._sweep(pts, empty)
-    first = frontier._sweep(pts.iloc[:90], empty)
-    state = first[~first["is_point"]].rename(columns={"metric_value": "top"})[["layer", "top"]]
-    second = frontier._sweep(pts.iloc[90:], state)
-    halves = pd.concat([first[first["is_point"]], second[second["is_point"]]])
-    key = ["ckey", "metric_value"]
-    assert (
-        whole[whole["is_point"]].sort_values(key)["layer"].tolist() == halves.sort_values(key)["layer"].tolist()
+@pytest.mark.parametrize("seed", range(30))
+def test_sweep_of_many_tiles_equals_one_tile(seed):
+    """Tiles swept one by one, on made-up points with many ties, for grids of several sizes."""
+    rng = random.Random(seed)
+    spread = rng.choice([6, 40, 1000])
+    points = pd.DataFrame(
+        {(float(rng.randrange(spread)), float(rng.randrange(spread))) for _ in range(rng.choice([5, 60, 300]))}, columns=["x", "y"]
     )
-    assert whole[~whole["is_point"]]["metric_value"].tolist() == second[~second["is_point"]]["metric_value"].tolist()
-    nothing = frontier._sweep(pts.iloc[:0], empty)
-    assert nothing.empty and list(nothing.columns) == ["is_point", "ckey", "metric_value", "layer"]
+    if seed % 3 == 0:  # mostly chains, which make many layers
+        points["y"] = points["x"] + points["y"] % 3
+        points = points.drop_duplicates()
+    none = pd.DataFrame({"kind": [], "x": [], "y": [], "layer": []})
+
+    def layers(cuts):
+        found, edges = {}, [none.assign(row=[], column=[])]
+        row, column = (np.searchsorted(cuts, points[c]) for c in ("y", "x"))
+        for diagonal in range(2 * len(cuts) + 1):
+            for r in range(max(0, diagonal - len(cuts)), min(diagonal, len(cuts)) + 1):
+                handed = pd.concat(edges).astype({"layer": "int64"})
+                c = diagonal - r
+                out = frontier._sweep((r, c), points[(row == r) & (column == c)], handed[(handed["row"] == r) & (handed["column"] == c)])
+                edges.append(out[out["kind"] != frontier.POINT])
+                found |= {(x, y): n for x, y, n in out[out["kind"] == frontier.POINT][["x", "y", "layer"]].itertuples(index=False)}
+        return found
+
+    eligible = {i: (x, -y) for i, (x, y) in enumerate(points.itertuples(index=False))}
+    want = _brute_layers(eligible, True)
+    assert layers([]) == {(x, -m): want[i] for i, (x, m) in eligible.items()}
+    assert layers(sorted(rng.sample(range(spread), rng.randint(1, 5)))) == layers([])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -97,3 +99,48 @@ def near_miss_names(benchmark_rows: DataFrame, configs: DataFrame) -> DataFrame:
         .where(F.col("model") != F.col("experiment"))
         .select("collection_id", "model", "experiment")
     )
+
+
+def deployment_choice(summary: DataFrame, benchmark_rows: DataFrame, budgets_ms: Sequence[float]) -> DataFrame:
+    """For every device and latency budget, the run and export format with the best mAP50-95 that is fast
+    enough, and how much mAP50 the export costs it. Ties go to the faster one, then by name."""
+    if not budgets_ms or len(set(budgets_ms)) < len(budgets_ms) or min(budgets_ms) <= 0:
+        raise ValueError("budgets must be distinct positive numbers")
+    last = F.max_by(
+        F.struct(nan_to_null("latency_ms").alias("latency_ms"), nan_to_null("map50").alias("exported")),
+        F.struct("row_idx", "bench_row_id"),
+    )
+    exports = (
+        benchmark_rows.where("model is not null and device is not null and format is not null")
+        .groupBy("collection_id", F.col("model").alias("experiment"), "device", "format")
+        .agg(last.alias("last"))
+        .select("collection_id", "experiment", "device", "format", "last.*")
+    )
+    best = F.min(
+        F.struct(
+            (-F.col("map50_95")).alias("rank"),
+            "latency_ms",
+            "experiment",
+            "config_id",
+            "format",
+            (F.col("map50") - F.col("exported")).alias("export_loss"),
+        )
+    )
+    return (
+        summary.select("collection_id", "experiment", "config_id", "map50", "map50_95")
+        .join(exports, ["collection_id", "experiment"])
+        .withColumn("budget_ms", F.explode(F.array(*[F.lit(float(b)) for b in budgets_ms])))
+        .where(F.col("latency_ms") <= F.col("budget_ms"))
+        .groupBy("device", "budget_ms")
+        .agg(best.alias("best"))
+        .select(
+            "device",
+            "budget_ms",
+            "best.config_id",
+            "best.experiment",
+            "best.format",
+            "best.latency_ms",
+            (-F.col("best.rank")).alias("map50_95"),
+            "best.export_loss",
+        )
+    )

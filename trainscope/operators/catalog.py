@@ -149,22 +149,18 @@ def repeated_epochs(rows: DataFrame) -> DataFrame:
     )
 
 
-def epochs_to_best(summary_runs: DataFrame, rows: DataFrame, counts: DataFrame) -> DataFrame:
+def epochs_to_best(summary_runs: DataFrame, stats: DataFrame) -> DataFrame:
     """How far each summarised run trained past its best checkpoint. ``summary_runs``
-    carries file_id and early_stop_epochs next to the summary columns."""
-    last = rows.groupBy("file_id").agg(F.max("epoch").alias("last_epoch"))
-    return (
-        summary_runs.join(last, "file_id", "left")
-        .join(counts, "file_id", "left")
-        .select(
-            "config_id",
-            "experiment",
-            F.col("epoch").alias("best_epoch"),
-            "last_epoch",
-            F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_log_rows"),
-            (F.col("last_epoch") - F.col("epoch")).alias("epochs_after_best"),
-            "early_stop_epochs",
-        )
+    carries file_id and early_stop_epochs next to the summary columns; ``stats`` has the last epoch and
+    the number of distinct rows of every log file."""
+    return summary_runs.join(stats.select("file_id", "last_epoch", "n_rows"), "file_id").select(
+        "config_id",
+        "experiment",
+        F.col("epoch").alias("best_epoch"),
+        "last_epoch",
+        F.col("n_rows").alias("n_log_rows"),
+        (F.col("last_epoch") - F.col("epoch")).alias("epochs_after_best"),
+        "early_stop_epochs",
     )
 
 

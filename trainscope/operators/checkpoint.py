@@ -7,7 +7,9 @@ maximum, so no de-duplication is needed here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trainscope.functions.measures import METRICS
@@ -21,12 +23,12 @@ def _best_of(metric: str):
     return F.max_by(F.struct("row_idx", "epoch", *METRICS), key)
 
 
-def file_stats(rows: DataFrame, metric: str = RANK_METRIC) -> DataFrame:
+def file_stats(rows: DataFrame, metric: str = RANK_METRIC, more: Sequence[Column] = ()) -> DataFrame:
     """One row per file with rows: ``best`` (its best row, NULL without any score) and
-    ``peak`` (its highest ``metric``). One aggregate serves both the summary and the
+    ``peak`` (its highest ``metric``), and ``more`` aggregates. One aggregate serves both the summary and the
     history's ranking; it runs partially before the shuffle on file_id, so a run
     holding a large share of all rows sends one candidate per map task."""
-    return rows.groupBy("file_id").agg(_best_of(metric).alias("best"), F.max(metric).alias("peak"))
+    return rows.groupBy("file_id").agg(_best_of(metric).alias("best"), F.max(metric).alias("peak"), *more)
 
 
 def best_from_stats(stats: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ aggregate; "best of all better costs" is a running maximum over the distinct cos
 cost order, computed per range partition (see ``ordering.with_max_before``) instead of
 in one task.
 
-Frontier layers need every row's depth, not only the first frontier; one ordered pass
-finds them all (see :func:`pareto_layers`).
+Frontier layers need every row's depth, not only the first frontier; one pass over tiles of
+points finds them all (see :func:`pareto_layers`).
 """
 
 from __future__ import annotations
@@ -20,12 +20,13 @@ from bisect import bisect_right
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trainscope.functions.measures import METRICS
 from trainscope.operators.ordering import with_max_before
-from trainscope.session import fresh_folder
+from trainscope.session import fresh_folder, materialize
 
 # Cost axes and whether a lower value is better.
 COSTS = {"latency_ms": True, "fps": False}
@@ -97,102 +98,115 @@ def series_frontier_share(summary: DataFrame, ranks: DataFrame, metric: str = "m
     )
 
 
-def _sweep(rows: pd.DataFrame, tops: pd.DataFrame) -> pd.DataFrame:
-    """Frontier depth of every distinct point of one block, in one ordered pass.
+# Distinct points in a row or column of tiles, about; a tile holds no more.
+POINTS_PER_TILE = 200_000
 
-    ``tops`` holds, per layer found in earlier blocks, the best metric that layer has
-    reached so far; it never increases with the layer. Rows are taken in sweep order
-    (``ckey`` ascending, then metric descending), so every row already taken that has at
-    least this row's metric dominates it. The row's layer is therefore one more than the
-    number of layers whose best metric reaches its own, and it becomes the new best of
-    that layer (patience sorting). The output holds the rows with their layer, then the
-    updated per-layer bests for the next block.
+# Points of a tile with their layer, and where layers begin for the tile to the right and the one below.
+POINT, RIGHT, BELOW = 0, 1, 2
+_TILE_SCHEMA = "row long, column long, kind int, x double, y double, layer long"
+
+
+def _sweep(key: tuple[int, int], points: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
+    """The layer of every point of a tile. Lower ``x`` and ``y`` are better.
+
+    Points are taken by x, then y, so a point is dominated by those taken before it with no larger y. Its
+    layer is one more than the deepest layer reached at its y, and it may become the first y where that next
+    layer begins (patience sorting). ``edges`` tells the same of all other tiles whose points may dominate:
+    from the left, at which y each layer begins; from above, at which x. Layers that begin before the tile
+    does are one entry, the deepest, so edges are no longer than the tiles they come from.
     """
-    neg_tops = (-tops.sort_values("layer")["top"]).tolist()
-    rows = rows.sort_values(["ckey", "metric_value"], ascending=[True, False], kind="mergesort")
-    layers = np.empty(len(rows), dtype=np.int64)
-    for i, m in enumerate(rows["metric_value"].to_numpy()):
-        k = bisect_right(neg_tops, -m)
-        if k == len(neg_tops):
-            neg_tops.append(-m)
-        else:
-            neg_tops[k] = -m
-        layers[i] = k + 1
-    points = pd.DataFrame(
-        {"is_point": True, "ckey": rows["ckey"].to_numpy(), "metric_value": rows["metric_value"].to_numpy(), "layer": layers}
-    )
-    state = pd.DataFrame(
-        {
-            "is_point": False,
-            "ckey": np.nan,
-            "metric_value": -np.asarray(neg_tops, dtype="float64"),
-            "layer": np.arange(1, len(neg_tops) + 1, dtype=np.int64),
-        }
+    row, column = key
+    points = points.sort_values(["x", "y"])
+    left = edges[edges["kind"] == RIGHT].sort_values("layer")
+    above = edges[edges["kind"] == BELOW].sort_values("layer")
+    before = int(left["layer"].min()) if len(left) else 0  # all of these layers begin before the tile
+    begins = left["y"].tolist()[1:]  # at which y each layer after those begins
+    from_above = list(zip(above["x"].tolist(), above["layer"].tolist()))
+    deepest = before + len(begins)
+    below = [(-np.inf, deepest)]
+    passed = at = 0  # layers after `before` that begin above the tile for the current x
+    layers = []
+
+    def take_from_above(x: float) -> None:
+        nonlocal passed, at, deepest
+        while at < len(from_above) and from_above[at][0] <= x:
+            place, layer = from_above[at]
+            passed, at = max(passed, layer - before), at + 1
+            begins.extend([-np.inf] * (passed - len(begins)))
+            if layer > deepest:
+                deepest = layer
+                below.append((place, layer))
+
+    for x, y in zip(points["x"].tolist(), points["y"].tolist()):
+        take_from_above(x)
+        reached = bisect_right(begins, y, passed)
+        begins[reached : reached + 1] = [y]
+        layers.append(before + reached + 1)
+        if layers[-1] > deepest:
+            deepest = layers[-1]
+            below.append((x, deepest))
+    take_from_above(np.inf)
+    right = [(-np.inf, before + passed), *zip(begins[passed:], range(before + passed + 1, before + len(begins) + 1))]
+    return pd.concat(
+        [
+            pd.DataFrame({"row": row, "column": column, "kind": POINT, "x": points["x"], "y": points["y"], "layer": layers}),
+            pd.DataFrame({"row": row, "column": column + 1, "kind": RIGHT, "x": np.nan, "y": [y for y, _ in right], "layer": [n for _, n in right]}),
+            pd.DataFrame({"row": row + 1, "column": column, "kind": BELOW, "x": [x for x, _ in below], "y": np.nan, "layer": [n for _, n in below]}),
+        ],
+        ignore_index=True,
     )
-    return pd.concat([points, state], ignore_index=True)
 
 
-_SWEEP_SCHEMA = "is_point boolean, ckey double, metric_value double, layer long"
+def _range_number(value: str, cuts: list[float]) -> Column:
+    """Which of the ranges between the cuts a value lies in."""
 
-# Distinct points swept by one task of :func:`pareto_layers`.
-POINTS_PER_BLOCK = 1_000_000
+    @F.arrow_udf("long")
+    def number(values: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(cuts, np.asarray(values), "left"))
 
-
-def _sweep_block(rows: DataFrame, tops: DataFrame) -> DataFrame:
-    one = F.lit(0).alias("_block")
-    return (
-        rows.select(one, "ckey", "metric_value")
-        .groupBy("_block")
-        .cogroup(tops.select(one, F.col("layer"), F.col("metric_value").alias("top")).groupBy("_block"))
-        .applyInPandas(lambda r, t: _sweep(r.drop(columns="_block"), t.drop(columns="_block")), _SWEEP_SCHEMA)
-    )
+    return number(value)
 
 
 def pareto_layers(
     summary: DataFrame,
     cost: str = "latency_ms",
     metric: str = "map50_95",
-    points_per_block: int = POINTS_PER_BLOCK,
+    points_per_tile: int = POINTS_PER_TILE,
 ) -> DataFrame:
     """Frontier depth of every eligible run: layer 1 is the frontier, layer k the
     frontier of what remains after removing layers 1 to k-1.
 
-    A row's layer is one more than the deepest layer among the rows that dominate it,
-    which one pass in cost order finds for all rows at once (see :func:`_sweep`). The
-    pass runs over distinct (cost, metric) points, since equal points share a layer.
-    They are range-partitioned in sweep order into blocks of about ``points_per_block``;
-    each block is swept by one task, and the blocks run one after another, each handed
-    only the per-layer best metrics left by the blocks before it (one row per layer).
-    Every block's output is written to a fresh folder under the shared checkpoint
-    folder, so a lost executor costs one block and the loop carries no lineage. The
-    number of Spark jobs grows with the number of blocks, not with the number of layers.
+    A row's layer is one more than the deepest layer among the rows that dominate it. Equal points share
+    a layer, so distinct (cost, metric) points are swept. Ranges of cost and ranges of metric divide them
+    into tiles. A tile waits only for those to its left and above it, so all tiles of one diagonal are swept
+    side by side, as groups of one Spark job, and hand on no more than their edges. Each diagonal is written
+    to a fresh folder under the shared checkpoint folder: a lost executor costs one diagonal.
     """
     spark = summary.sparkSession
-    points = _points(summary, cost, metric).withColumn(
-        "ckey", F.col("cost") if COSTS[cost] else -F.col("cost")
+    points = _points(summary, cost, metric).withColumns(
+        # Adding zero makes -0.0 and 0.0 one point.
+        {"x": (F.col("cost") if COSTS[cost] else -F.col("cost")) + 0.0, "y": 0.0 - F.col("metric_value")}
     )
-    distinct = points.select("ckey", "metric_value").distinct()
-    n = distinct.count()
-    if n <= points_per_block:
-        layered = _sweep_block(distinct, spark.createDataFrame([], "layer long, metric_value double"))
-    else:
-        folder = fresh_folder(spark, "pareto-layers")
-        blocks = -(-n // points_per_block)
-        (
-            distinct.repartitionByRange(blocks, F.asc("ckey"), F.desc("metric_value"))
-            .withColumn("block", F.spark_partition_id())
-            .write.partitionBy("block")
-            .parquet(f"{folder}/points")
+    distinct = materialize(points.select("x", "y").distinct())
+    ranges = max(1, -(-distinct.count() // points_per_tile))
+    parts = [i / ranges for i in range(1, ranges)]
+    cuts = distinct.approxQuantile(["x", "y"], parts, 0.25 / ranges) if parts else [[], []]
+    tile = ["row", "column"]
+    tiled = distinct.withColumns({"row": _range_number("y", cuts[1]), "column": _range_number("x", cuts[0])})
+    if ranges > 1:
+        tiled = materialize(tiled)
+    folder = fresh_folder(spark, "pareto-layers")
+    edges = spark.createDataFrame([], _TILE_SCHEMA)
+    for diagonal in range(2 * ranges - 1):
+        swept = (
+            tiled.where(F.col("row") + F.col("column") == diagonal)
+            .groupBy(*tile)
+            .cogroup(edges.groupBy(*tile))
+            .applyInPandas(_sweep, _TILE_SCHEMA)
         )
-        ranged = spark.read.parquet(f"{folder}/points")
-        tops = spark.createDataFrame([], "layer long, metric_value double")
-        for b in range(blocks):
-            target = f"{folder}/layers/block={b}"
-            _sweep_block(ranged.where(F.col("block") == b), tops).write.parquet(target)
-            # An empty block before any layer exists writes no rows; the schema keeps
-            # such a folder readable.
-            tops = spark.read.schema(_SWEEP_SCHEMA).parquet(target).where(~F.col("is_point"))
-        layered = spark.read.schema(_SWEEP_SCHEMA).parquet(*[f"{folder}/layers/block={b}" for b in range(blocks)])
-    return points.join(
-        layered.where(F.col("is_point")).select("ckey", "metric_value", "layer"), ["ckey", "metric_value"]
-    ).select("config_id", "experiment", "cost", "metric_value", "layer")
+        swept.where((F.col("row") < ranges) & (F.col("column") < ranges)).write.parquet(f"{folder}/diagonal={diagonal}")
+        edges = spark.read.schema(_TILE_SCHEMA).parquet(f"{folder}/diagonal={diagonal}").where(F.col("kind") != POINT)
+    layered = spark.read.schema(_TILE_SCHEMA).parquet(folder).where(F.col("kind") == POINT)
+    return points.join(layered.select("x", "y", "layer"), ["x", "y"]).select(
+        "config_id", "experiment", "cost", "metric_value", "layer"
+    )

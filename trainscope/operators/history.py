@@ -294,3 +294,66 @@ def early_stops(runs: DataFrame, epoch_logs: DataFrame, patience: Sequence[int])
         kept.alias("kept_map50_95"),
         (F.col("highest") - kept).alias("lost_map50_95"),
     )
+
+
+def run_restarts(runs: DataFrame, epoch_logs: DataFrame) -> DataFrame:
+    """The parts of every log that starts over, one row for each: a part ends where the epoch number does not
+    rise. ``runs`` has file_id and experiment.
+
+    Restarts are found within ranges of a log, each told the last epoch of the one before. What a range holds
+    of each part is added up first, and only these sums of a log meet, so a long run is spread over tasks."""
+    rows = (
+        epoch_logs.where(F.col("epoch").isNotNull())
+        .select("log_row_id", "file_id", "row_idx", "epoch", "logged_at", nan_to_null("map50_95").alias("score"))
+        .dropDuplicates(["log_row_id"])
+        .join(runs.select("file_id"), "file_id", "left_semi")
+        .withColumn("range", F.floor(F.col("row_idx") / RANGE))
+    )
+    last = F.max_by("epoch", F.struct("row_idx", "log_row_id"))
+    before = rows.groupBy("file_id", "range").agg(last.alias("last")).select(
+        "file_id", "range", F.lag("last").over(Window.partitionBy("file_id").orderBy("range")).alias("last_before")
+    )
+    order = Window.partitionBy("file_id", "range").orderBy("row_idx", "log_row_id")
+    previous = F.coalesce(F.lag("epoch").over(order), F.col("last_before"))
+    of_range = (
+        rows.join(before, ["file_id", "range"])
+        .withColumn("starts", (previous.isNull() | (F.col("epoch") <= previous)).cast("long"))
+        .withColumn("piece", F.sum("starts").over(order))
+        .groupBy("file_id", "range", "piece")
+        .agg(
+            F.max("starts").alias("starts"),
+            F.min(F.struct("row_idx", "log_row_id", "epoch", "logged_at")).alias("first"),
+            F.max(F.struct("row_idx", "log_row_id", "epoch")).alias("last"),
+            F.count(F.lit(1)).alias("n_rows"),
+            F.max("score").alias("best"),
+        )
+    )
+    parts = (
+        of_range.withColumn("part", F.sum("starts").over(Window.partitionBy("file_id").orderBy("range", "piece")))
+        .groupBy("file_id", "part")
+        .agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.sum("n_rows").alias("n_rows"),
+            F.max("best").alias("best_map50_95"),
+        )
+    )
+    of_file = Window.partitionBy("file_id")
+    return (
+        parts.withColumn("parts", F.max("part").over(of_file))
+        .withColumn("reached", F.lag("last.epoch").over(of_file.orderBy("part")))
+        .where(F.col("parts") > 1)
+        .join(runs.select("file_id", "experiment"), "file_id")
+        .select(
+            "file_id",
+            "part",
+            "experiment",
+            F.col("first.row_idx").alias("first_row_idx"),
+            F.col("first.logged_at").alias("started_at"),
+            F.col("first.epoch").alias("first_epoch"),
+            F.col("last.epoch").alias("last_epoch"),
+            "n_rows",
+            "best_map50_95",
+            (F.col("reached") - F.col("first.epoch") + 1).alias("epochs_redone"),
+        )
+    )

@@ -69,3 +69,53 @@ def setting_scores(summary: DataFrame, configs: DataFrame) -> DataFrame:
             F.avg("peer").alias("peer_map50_95"),
         )
     )
+
+
+def setting_effects(summary: DataFrame, configs: DataFrame, keys: DataFrame) -> DataFrame:
+    """What changing one setting does to score and latency, one row per setting and pair of values.
+
+    Runs alike in all other settings form a set. Only sets that hold both values count, all the same whatever
+    their size, so what else differs between runs has no influence. ``keys`` has the version and
+    descriptor of every config. Runs are averaged per set and value before values meet."""
+    freeze = F.col("freeze_layers")
+    values = {
+        "version": F.col("version"),
+        "model_size": naming.size_label("model_size"),
+        "pretrained": _flag(F.col("pretrained")),
+        "freeze_layers": F.when(freeze != "", freeze),
+        "rect_mode": _flag(F.col("rect_mode")),
+        "descriptor": F.col("descriptor"),
+    }
+    given = configs.select("config_id", "model_size", "pretrained", freeze, "rect_mode").join(
+        keys.select("config_id", "version", "descriptor"), "config_id"
+    )
+    views = [
+        F.struct(
+            F.lit(setting).alias("setting"),
+            F.struct(*[v.alias(s) if s != setting else F.lit(None).cast("string").alias(s) for s, v in values.items()]).alias("others"),
+            value.alias("value"),
+        )
+        for setting, value in values.items()
+    ]
+    scores = materialize(
+        summary.select("config_id", "map50_95", "latency_ms")
+        .join(given.select("config_id", F.array(*views).alias("views")), "config_id")
+        .select("map50_95", "latency_ms", F.inline("views"))
+        .groupBy("setting", "others", "value")
+        .agg(F.avg("map50_95").alias("score"), F.avg("latency_ms").alias("latency"))
+        .withColumn("rank", F.struct(F.col("value").isNotNull(), F.coalesce("value", F.lit(""))))
+    )
+    a, b = (
+        scores.select("setting", "others", *[F.col(c).alias(f"{c}_{side}") for c in ("value", "score", "latency", "rank")])
+        for side in "ab"
+    )
+    return (
+        a.join(b, ["setting", "others"])
+        .where(F.col("rank_a") < F.col("rank_b"))
+        .groupBy("setting", "value_a", "value_b")
+        .agg(
+            F.count(F.lit(1)).alias("n_sets"),
+            F.avg(F.col("score_b") - F.col("score_a")).alias("map50_95_effect"),
+            F.avg(F.col("latency_b") - F.col("latency_a")).alias("latency_effect_ms"),
+        )
+    )

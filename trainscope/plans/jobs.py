@@ -304,7 +304,10 @@ def repeated_epochs(spark: SparkSession, store_dir: str) -> DataFrame:
 def epochs_to_best(spark: SparkSession, store_dir: str) -> DataFrame:
     """How long each summarised run trained past its best checkpoint."""
     a = analyze(spark, store_dir)
-    return catalog.epochs_to_best(a.summary_runs, a.log_rows, a.row_counts)
+    # One pass over the log rows finds each log's best row, last epoch and length.
+    more = [F.max("epoch").alias("last_epoch"), F.count_distinct("log_row_id").alias("n_rows")]
+    a.file_stats = materialize(checkpoint.file_stats(a.log_rows, more=more))
+    return catalog.epochs_to_best(a.summary_runs, a.file_stats)
 
 
 # Diagnostics -----------------------------------------------------------------------------
@@ -459,6 +462,20 @@ def early_stop_replay(
     return history.early_stops(a.best_checkpoint.select("file_id", "experiment"), a.store.epoch_logs, patience)
 
 
+def run_restarts(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Where logs start over after a broken run, and how many epochs were trained again."""
+    a = analyze(spark, store_dir)
+    return history.run_restarts(a.run_logs.where(F.col("read_error").isNull()), a.store.epoch_logs)
+
+
+def deployment_choice(
+    spark: SparkSession, store_dir: str, budgets_ms: tuple[float, ...] = (5, 10, 20, 40)
+) -> DataFrame:
+    """Which run to deploy, and in which export format, on each device within a latency budget."""
+    a = analyze(spark, store_dir)
+    return benchmarks.deployment_choice(a.summary, a.store.benchmark_rows, budgets_ms)
+
+
 def name_conflicts(spark: SparkSession, store_dir: str) -> DataFrame:
     """Configs whose run name says something else than their fields."""
     return settings.name_conflicts(staging.valid_configs(read_table(spark, store_dir, "run_configs")))
@@ -470,6 +487,12 @@ def setting_scores(spark: SparkSession, store_dir: str) -> DataFrame:
     return settings.setting_scores(a.summary, a.valid_configs)
 
 
+def setting_effects(spark: SparkSession, store_dir: str) -> DataFrame:
+    """What changing a single setting does, judged between runs alike in all others."""
+    a = analyze(spark, store_dir)
+    return settings.setting_effects(a.summary, a.valid_configs, a.config_keys)
+
+
 # Raw text lines --------------------------------------------------------------------------
 
 

@@ -767,7 +767,74 @@ FROM (
 GROUP BY setting, value
 """)
 
+RUN_RESTARTS = _with("""
+, usable AS (
+    SELECT DISTINCT log_row_id, file_id, row_idx, epoch, logged_at, CASE WHEN NOT isnan(map50_95) THEN map50_95 END AS score
+    FROM epoch_logs SEMI JOIN (SELECT file_id FROM runs WHERE read_error IS NULL) USING (file_id) WHERE epoch IS NOT NULL
+),
+marked AS (
+    SELECT *, CASE WHEN epoch > lag(epoch) OVER w THEN 0 ELSE 1 END AS starts
+    FROM usable WINDOW w AS (PARTITION BY file_id ORDER BY row_idx, log_row_id)
+),
+numbered AS (
+    SELECT *, sum(starts) OVER (PARTITION BY file_id ORDER BY row_idx, log_row_id) AS part,
+           row_number() OVER (PARTITION BY file_id ORDER BY row_idx, log_row_id) AS n
+    FROM marked
+),
+parts AS (
+    SELECT file_id, CAST(part AS BIGINT) AS part, arg_min(row_idx, n) AS first_row_idx, arg_min(logged_at, n) AS started_at,
+           arg_min(epoch, n) AS first_epoch, arg_max(epoch, n) AS last_epoch, count(*) AS n_rows, max(score) AS best_map50_95
+    FROM numbered GROUP BY file_id, part
+)
+SELECT p.file_id, part, experiment, first_row_idx, started_at, first_epoch, last_epoch, n_rows, best_map50_95,
+       lag(last_epoch) OVER (PARTITION BY p.file_id ORDER BY part) - first_epoch + 1 AS epochs_redone
+FROM parts p JOIN runs USING (file_id)
+QUALIFY max(part) OVER (PARTITION BY p.file_id) > 1
+""")
+
+SETTING_EFFECTS = _with("""
+, given AS (
+    SELECT s.config_id, s.map50_95, s.latency_ms, k.version AS a, s.model_size AS b,
+           CAST(coalesce(v.pretrained, false) AS VARCHAR) AS c, nullif(v.freeze_layers, '') AS d,
+           CAST(coalesce(v.rect_mode, false) AS VARCHAR) AS e, k.descriptor AS f
+    FROM summary s JOIN valid v USING (config_id) JOIN config_keys k USING (config_id)
+),
+long AS (
+    SELECT 'version' AS setting, a AS value, [b, c, d, e, f] AS others, map50_95, latency_ms FROM given
+    UNION ALL SELECT 'model_size', b, [a, c, d, e, f], map50_95, latency_ms FROM given
+    UNION ALL SELECT 'pretrained', c, [a, b, d, e, f], map50_95, latency_ms FROM given
+    UNION ALL SELECT 'freeze_layers', d, [a, b, c, e, f], map50_95, latency_ms FROM given
+    UNION ALL SELECT 'rect_mode', e, [a, b, c, d, f], map50_95, latency_ms FROM given
+    UNION ALL SELECT 'descriptor', f, [a, b, c, d, e], map50_95, latency_ms FROM given
+),
+means AS (
+    SELECT setting, others, value, avg(map50_95) AS score, avg(latency_ms) AS latency FROM long GROUP BY ALL
+)
+SELECT x.setting, x.value AS value_a, y.value AS value_b, count(*) AS n_sets,
+       avg(y.score - x.score) AS map50_95_effect, avg(y.latency - x.latency) AS latency_effect_ms
+FROM means x JOIN means y ON x.setting = y.setting AND x.others IS NOT DISTINCT FROM y.others
+    AND y.value IS NOT NULL AND (x.value IS NULL OR x.value < y.value)
+GROUP BY ALL
+""")
+
+DEPLOYMENT_CHOICE = _with("""
+, exports AS (
+    SELECT * FROM benchmark_rows WHERE model IS NOT NULL AND device IS NOT NULL AND format IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY collection_id, model, device, format ORDER BY row_idx DESC, bench_row_id DESC) = 1
+)
+SELECT e.device, CAST(budget AS DOUBLE) AS budget_ms, s.config_id, s.experiment, e.format, e.latency_ms, s.map50_95,
+       s.map50 - CASE WHEN NOT isnan(e.map50) THEN e.map50 END AS export_loss
+FROM summary s JOIN exports e ON e.collection_id = s.collection_id AND e.model = s.experiment
+JOIN (VALUES (5), (10), (20), (40)) b (budget) ON NOT isnan(e.latency_ms) AND e.latency_ms <= budget
+QUALIFY row_number() OVER (PARTITION BY e.device, budget
+    ORDER BY s.map50_95 DESC, e.latency_ms, s.experiment, s.config_id, e.format) = 1
+""")
+
 REFERENCE_QUERIES = {
+    "run_restarts": RUN_RESTARTS,
+    "setting_effects": SETTING_EFFECTS,
+    "deployment_choice": DEPLOYMENT_CHOICE,
     "run_status": RUN_STATUS,
     "progress_since": PROGRESS_SINCE,
     "chart_curves": CHART_CURVES,
