@@ -1,5 +1,7 @@
 """Token files: exact round trips of ids, order and boundaries."""
 
+import os
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -82,3 +84,18 @@ def test_corpus_round_trip(spark):
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert read_token_files(spark, write_token_files(df, end_id=0)).collect() == []
+
+
+def test_file_system_that_only_spark_knows(spark, scratch):
+    os.makedirs(f"{scratch}/mounted")
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    settings.set("fs.viewfs.mounttable.tokens.link./corpus", f"file://{scratch}/mounted")
+    df = spark.createDataFrame([(2, "two words"), (1, "one")], "doc_id long, text string")
+    folder = write_token_files(df, end_id=0, folder="viewfs://tokens/corpus/files")
+    got = {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in read_token_files(spark, folder).collect()}
+    one, two = whole(["one", "two words"])
+    assert got == {1: [*one, 0], 2: [*two, 0]}
+    # A loader maps a file and reads any document.
+    file = spark.read.parquet(f"{folder}/index").first()["file"]
+    mapped = TokenFile(np.memmap(f"{scratch}/mounted/files/files/{file}", mode="r"))
+    assert mapped.document(mapped.documents - 1).tolist()[-1] == 0

@@ -4,10 +4,11 @@ A file holds the token ids of consecutive documents one after the other, in 16 o
 each, after a header with two Elias-Fano sequences: where each document ends, and the
 document ids. A loader can memory-map a file and jump to any document without a table of
 64-bit offsets. Documents are in ascending id order across files; `index` beside them says
-where each file begins in the whole corpus.
+where each file begins in the whole corpus. Spark writes and lists the files itself, so they may lie on
+any file system that Spark can use.
 
 Layout, little-endian: magic, bytes per token, documents, tokens, documents without an id,
-lowest id, then the two sequences, padding to a multiple of 4 bytes, and the ids.
+lowest id, then the two sequences, padding to a multiple of 4 bytes, the ids, and a line feed.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +26,13 @@ from trainscope.llm.elias_fano import EliasFano
 from trainscope.llm.spans import slices
 from trainscope.llm.tables import quoted
 from trainscope.llm.tokens import encoder, tokenizer_json, with_end
-from trainscope.session import fresh_folder, materialize
+from trainscope.session import fresh_folder
 
 MAGIC = b"TOKENS1\n"
 HEADER = struct.Struct("<8sIIQQq")
 FILE_TOKENS = 4_000_000
+# What tells a file from others and how much it holds.
+FILE_KEYS = ("part", "number", "documents", "tokens")
 
 
 def pack_file(ids: np.ndarray, ends: np.ndarray, names: list[int | None]) -> bytes:
@@ -66,12 +68,6 @@ class TokenFile:
         return None if i < self.unnamed else self.lowest + self.names[i - self.unnamed]
 
 
-def _file_system(folder: str) -> tuple[FileSystem, str]:
-    if folder.startswith("file:"):
-        return LocalFileSystem(), "/" + folder.removeprefix("file:").lstrip("/")
-    return FileSystem.from_uri(folder) if "://" in folder else (LocalFileSystem(), folder)
-
-
 def write_token_files(
     documents: DataFrame,
     end_id: int,
@@ -79,75 +75,73 @@ def write_token_files(
     text_column: str = "text",
     tokenizer: str | None = None,
     file_tokens: int = FILE_TOKENS,
+    folder: str | None = None,
 ) -> str:
-    """Encode every text, add `end_id`, and write the files; returns their folder.
+    """Encode every text, add `end_id`, and write the files; returns their folder, by default a new one under
+    the session's shared checkpoint folder. It must not exist yet.
 
-    The folder is a new one under the session's shared checkpoint folder. A file appears
-    under its name only when it is complete, so a repeated task replaces its files with
-    equal ones. A null text is empty and gives `end_id` only; rows without an id come first;
+    Files appear when the whole write is committed, whatever tasks were repeated. A null text is empty and gives `end_id` only; rows without an id come first;
     rows with equal ids are ordered by text. Other columns are ignored. An empty table gives
     no files.
     """
     spark = documents.sparkSession
-    folder = fresh_folder(spark, "token-files")
+    folder = (folder or fresh_folder(spark, "token-files")).rstrip("/")
     vocabulary = spark.sparkContext.broadcast(tokenizer_json(tokenizer))
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get()
-        files, base = _file_system(folder)
-        files.create_dir(base)
-        written: list[tuple[int, int, int, int]] = []
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, number, total = TaskContext.get().partitionId(), 0, 0
         held: list[np.ndarray] = []
         sizes: list[np.ndarray] = []
         names: list[int | None] = []
 
-        def close() -> None:
-            part, number = task.partitionId(), len(written)
-            ids, ends = np.concatenate(held), np.cumsum(np.concatenate(sizes))
-            name = f"{base}/{part:06d}-{number:06d}.tokens"
-            draft = f"{name}.{task.taskAttemptId()}"
-            with files.open_output_stream(draft) as out:
-                out.write(pack_file(ids, ends, names))
-            files.move(draft, name)
-            written.append((part, number, len(names), len(ids)))
+        def close() -> pa.RecordBatch:
+            nonlocal number, total
+            content = pack_file(np.concatenate(held), np.cumsum(np.concatenate(sizes)), names)
+            row = [[part], [number], [len(names)], [total], [content]]
             for gathered in (held, sizes, names):
                 gathered.clear()
+            number, total = number + 1, 0
+            return pa.record_batch([pa.array(c) for c in row], [*FILE_KEYS, "content"])
 
-        total = 0
         for batch in batches:
-            for part in slices(batch, "text", 2 << 20):
-                ids, first = with_end(*encoder(vocabulary.value).encode(part.column(1)), end_id)
+            for rows in slices(batch, "text", 2 << 20):
+                ids, first = with_end(*encoder(vocabulary.value).encode(rows.column(1)), end_id)
                 held.append(ids)
                 sizes.append(np.diff(first))
-                names.extend(part.column(0).to_pylist())
+                names.extend(rows.column(0).to_pylist())
                 total += len(ids)
                 if total >= file_tokens:
-                    close()
-                    total = 0
+                    yield close()
         if names:
-            close()
-        yield pa.record_batch(
-            [pa.array(list(c), pa.int64()) for c in (zip(*written) if written else [[]] * 4)],
-            ["part", "number", "documents", "tokens"],
-        )
+            yield close()
 
     rows = documents.select(
         F.col(quoted(id_column)).cast("long").alias("id"), F.col(quoted(text_column)).alias("text")
     )
     ordered = rows.repartitionByRange("id").sortWithinPartitions("id", "text")
-    files = materialize(
-        ordered.mapInArrow(write, "part long, number long, documents long, tokens long")
-    )
-    # One small row per file of millions of tokens.
+    files = ordered.mapInArrow(pack, "part long, number long, documents long, tokens long, content binary")
+    # The text writer puts the bytes of each row into a file as they are. The folders' names tell what a file
+    # holds, so that listing them is enough for the index.
+    files.withColumn("content", F.col("content").cast("string")).write.partitionBy(*FILE_KEYS).text(f"{folder}/files")
     index, start = [], 0
-    for part, number, count, tokens in sorted(files.collect()):
-        index.append((f"{part:06d}-{number:06d}.tokens", start, count, tokens))
-        start += tokens
-    schema = "file string, start long, documents long, tokens long"
+    for row in sorted(_files(spark, folder).select(*FILE_KEYS, "path").collect()):  # one for millions of tokens
+        file = row["path"].rsplit("/", len(FILE_KEYS) + 1)[1:]
+        index.append((row["part"], row["number"], "/".join(file), start, row["documents"], row["tokens"]))
+        start += row["tokens"]
+    schema = "part long, number long, file string, start long, documents long, tokens long"
     spark.createDataFrame(index, schema).coalesce(1).write.parquet(f"{folder}/index")
     return folder
 
 
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    """Path and content of the token files, with what their folders tell."""
+    keys = [F.col(k).cast("long").alias(k) for k in FILE_KEYS]
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(f"{folder}/files")
+    if FILE_KEYS[0] not in files.columns:  # no rows, so no folders
+        files = files.withColumns({k: F.lit(None) for k in FILE_KEYS}).limit(0)
+    return files.select(*keys, "path", "content")
+
+
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every document of the files: doc_id, `start` (tokens of all documents before it),
     `n_tokens` and `ids` (little-endian 32-bit)."""
@@ -155,14 +149,11 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     schema = "doc_id long, start long, n_tokens long, ids binary"
     if index.isEmpty():
         return spark.createDataFrame([], schema)
-    content = spark.read.format("binaryFile").option("pathGlobFilter", "*.tokens").load(folder)
-    named = content.select(F.element_at(F.split("path", "/"), -1).alias("file"), "content")
-
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, content in zip(batch.column(0).to_pylist(), batch.column(1)):
                 file = TokenFile(memoryview(content.as_buffer()))
-                ends = np.concatenate([[0], file.ends.decode()]).astype(np.int64)
+                ends = np.array([0, *[file.ends[i] for i in range(file.documents)]], np.int64)
                 names = file.lowest + file.names.decode().view(np.int64)
                 ids = file.ids.astype("<u4")
                 offsets = pa.py_buffer((4 * ends).astype(np.int32).tobytes())
@@ -177,4 +168,5 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 )
 
     # The index has one short row per file, the other side the files' whole content.
-    return named.join(F.broadcast(index), "file").select("start", "content").mapInArrow(read, schema)
+    files = _files(spark, folder).join(F.broadcast(index.select("part", "number", "start")), ["part", "number"])
+    return files.select("start", "content").mapInArrow(read, schema)
