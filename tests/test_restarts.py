@@ -21,7 +21,7 @@ def test_parts_of_logs_that_span_ranges(spark, monkeypatch, rows_in_a_range):
             if following is None:
                 continue
             if epoch is None or following <= epoch:
-                parts.append([file, len(parts) + 1, row_idx, following, following, 0, epoch and epoch - following + 1])
+                parts.append([file, len(parts) + 1, row_idx, following, following, 0, None if epoch is None else epoch - following + 1])
             parts[-1][4:6] = following, parts[-1][5] + 1
             epoch = following
         want += [tuple(p) for p in parts if len(parts) > 1]
