@@ -1,6 +1,10 @@
 """Main text extraction, on pages made up for the test in layouts the tree was not trained on."""
 
+import re
+from html import unescape
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from trainscope.llm.extraction import classify, extract_text, main_text, text_blocks, train
@@ -56,6 +60,27 @@ def test_layouts(name):
     assert main_text(html) == text(want)
 
 
+def without_hints(html):
+    """The same page in plain `div` elements, without classes, ids and roles."""
+    html = re.sub(r"<(/?)(?:nav|article|aside|footer|header|main|section|form)\b", r"<\1div", html)
+    return re.sub(r"""\s(?:class|id|role)\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>]+)""", "", html)
+
+
+def test_whole_pages_with_and_without_hints(data_dir):
+    """Against cutting out the article element, which every page of the table has."""
+    pages = pq.read_table(f"{data_dir}/sf0.01/pages.parquet", columns=["html"])["html"].to_pylist()
+    right = plain = 0
+    for html in filter(None, pages):
+        article = re.search(r"<article>(.*?)(</article>|$)", html, re.S)[1]
+        blocks = re.split(r"</?(?:p|h1|br|li|ul|div|table|tr|td)\b[^>]*>", article)
+        texts = [" ".join(unescape(re.sub("<[^>]*>", "", b)).split()) for b in blocks]
+        want = " ".join(filter(None, texts))
+        right += main_text(html) == want
+        plain += main_text(without_hints(html)) == want
+    assert right == len(pages)
+    assert plain >= 0.9 * len(pages)
+
+
 def test_links_count_by_words():
     block = text_blocks("<p>one <a href=x>two three</a> four</p>")[0]
     assert (block.text, block.words, block.linked) == ("one two three four", 4, 2)

@@ -2,9 +2,10 @@
 
 A page is read as a flat list of text blocks. Each block is described by its number of words,
 its link density (the share of its words inside links), the same two for the blocks before and
-after it, and whether the markup around it belongs to an article, to something beside it, or
-says nothing. A decision tree, trained on the small labelled table below, tells main text from
-menus, notices and the like.
+after it, whether names in the markup around it hint at an article or at something beside it, and how
+much running text its container holds, measured by the fullest container of the page. A decision
+tree, trained on the small labelled table below, tells main text from menus, notices and the like, also
+on pages whose markup gives no hint.
 """
 
 from __future__ import annotations
@@ -24,61 +25,69 @@ from pyspark.sql import types as T
 from trainscope.llm.spans import slices
 from trainscope.llm.tables import beside, quoted
 
-# Blocks labelled by hand, one a line: words, link density, both for the block before, both
-# for the block after, place in the markup (1 article, -1 beside it, 0 unknown), main text or not.
+# Blocks labelled by hand, one a line: words, link density, both for the block before, both for the block
+# after, hint of the markup (1 article, -1 beside it, 0 none), text in its container, main text or not.
 LABELLED_BLOCKS = """
-120 0.00  90 0.00 140 0.05  1 1
- 45 0.02  12 0.00  60 0.00  1 1
-  1 0.00  80 0.00  70 0.00  1 1
-  2 0.00   0 0.00  35 0.00  1 1
-  8 0.00   0 0.00   1 0.00  1 1
-  1 0.00   1 0.00   1 0.00  1 1
-  3 0.00   6 1.00  50 0.00  1 1
- 10 0.00   9 0.00   6 0.00  1 1
- 20 0.30  40 0.00  30 0.00  1 1
-  4 1.00  60 0.00  55 0.00  1 1
-  6 0.50  30 0.10   5 0.00  1 1
-  3 1.00   2 1.00   3 1.00  1 0
-  5 1.00  40 0.00   4 1.00  1 0
-  4 1.00   5 1.00   8 0.00  1 0
-  2 1.00   3 1.00   0 0.00  1 0
- 12 0.90   9 1.00  11 1.00  1 0
-  2 1.00   0 0.00   2 1.00 -1 0
-  3 1.00   2 1.00   9 0.00 -1 0
-  9 0.00   2 1.00  12 0.00 -1 0
- 30 0.00   3 1.00  15 0.00 -1 0
- 80 0.00  60 0.00  70 0.00 -1 0
- 12 0.10 100 0.00   0 0.00 -1 0
-  1 0.00   1 0.00   1 0.00 -1 0
- 50 0.00 120 0.00  40 0.00 -1 0
-150 0.02   4 1.00  20 0.00 -1 0
-  8 0.00   4 1.00  90 0.00 -1 0
- 15 0.00   0 0.00 120 0.00 -1 0
- 60 0.00  95 0.00 110 0.00 -1 0
-  2 0.00  30 0.00  40 0.00 -1 0
-160 0.00 150 0.00 130 0.00  0 1
-300 0.01   9 0.00  10 0.00  0 1
- 90 0.00  70 0.00  85 0.00  0 1
- 60 0.05   8 0.00  75 0.00  0 1
- 40 0.00   5 0.00  45 0.10  0 1
- 25 0.10  60 0.00  30 0.00  0 1
- 18 0.00  40 0.00  50 0.00  0 1
-  6 0.00  55 0.00  65 0.00  0 1
-  3 0.00  30 0.00  45 0.00  0 1
- 11 0.00  28 0.00  25 0.00  0 1
- 35 0.00   0 0.00   0 0.00  0 1
- 70 0.00   3 1.00   4 1.00  0 1
-  8 0.00   3 1.00  60 0.00  0 1
-  2 1.00   3 1.00   2 1.00  0 0
-  4 0.80   5 1.00  70 0.00  0 0
-  7 0.00   2 1.00   5 0.00  0 0
-  5 0.00   6 0.00   4 0.00  0 0
-  9 0.00  80 0.00   3 1.00  0 0
- 12 0.10  90 0.00   0 0.00  0 0
- 25 0.80   6 1.00   5 0.90  0 0
- 40 0.90  30 0.80  20 1.00  0 0
-  3 0.00   0 0.00   4 1.00  0 0
-  6 1.00  50 0.00  45 0.00  0 0
+120 0.00  90 0.00 140 0.05  1 1.00 1
+ 45 0.02  12 0.00  60 0.00  1 0.20 1
+  1 0.00  80 0.00  70 0.00  1 0.05 1
+  2 0.00   0 0.00  35 0.00  1 1.00 1
+  8 0.00   0 0.00   1 0.00  1 0.40 1
+  1 0.00   1 0.00   1 0.00  1 0.10 1
+  3 0.00   6 1.00  50 0.00  1 1.00 1
+ 10 0.00   9 0.00   6 0.00  1 0.70 1
+ 20 0.30  40 0.00  30 0.00  1 0.30 1
+  4 1.00  60 0.00  55 0.00  1 1.00 1
+  6 0.50  30 0.10   5 0.00  1 0.60 1
+  3 1.00   2 1.00   3 1.00  1 0.90 0
+  5 1.00  40 0.00   4 1.00  1 1.00 0
+  4 1.00   5 1.00   8 0.00  1 0.20 0
+  2 1.00   3 1.00   0 0.00  1 0.05 0
+ 12 0.90   9 1.00  11 1.00  1 1.00 0
+  2 1.00   0 0.00   2 1.00 -1 0.40 0
+  3 1.00   2 1.00   9 0.00 -1 0.10 0
+  9 0.00   2 1.00  12 0.00 -1 1.00 0
+ 30 0.00   3 1.00  15 0.00 -1 0.70 0
+ 80 0.00  60 0.00  70 0.00 -1 0.30 0
+ 12 0.10 100 0.00   0 0.00 -1 1.00 0
+  1 0.00   1 0.00   1 0.00 -1 0.60 0
+ 50 0.00 120 0.00  40 0.00 -1 0.90 0
+150 0.02   4 1.00  20 0.00 -1 1.00 0
+  8 0.00   4 1.00  90 0.00 -1 0.20 0
+ 15 0.00   0 0.00 120 0.00 -1 0.05 0
+ 60 0.00  95 0.00 110 0.00 -1 1.00 0
+  2 0.00  30 0.00  40 0.00 -1 0.40 0
+160 0.00 150 0.00 130 0.00  0 1.00 1
+300 0.01   9 0.00  10 0.00  0 1.00 1
+ 90 0.00  70 0.00  85 0.00  0 0.40 1
+ 60 0.05   8 0.00  75 0.00  0 1.00 1
+ 40 0.00   5 0.00  45 0.10  0 0.80 1
+ 25 0.10  60 0.00  30 0.00  0 1.00 1
+ 18 0.00  40 0.00  50 0.00  0 0.70 1
+  6 0.00  55 0.00  65 0.00  0 1.00 1
+  3 0.00  30 0.00  45 0.00  0 1.00 1
+ 11 0.00  28 0.00  25 0.00  0 0.90 1
+ 35 0.00   0 0.00   0 0.00  0 1.00 1
+ 70 0.00   3 1.00   4 1.00  0 1.00 1
+  8 0.00   3 1.00  60 0.00  0 1.00 1
+  7 0.00   9 0.00   8 0.00  0 1.00 1
+  2 0.00  12 0.00  14 0.00  0 1.00 1
+  4 0.00  80 0.00  12 0.00  0 1.00 1
+  5 0.00   6 0.00   2 0.00  0 1.00 1
+  2 1.00   3 1.00   2 1.00  0 0.00 0
+  3 1.00   2 1.00   2 1.00  0 1.00 0
+  4 0.80   5 1.00  70 0.00  0 1.00 0
+  7 0.00   2 1.00   5 0.00  0 0.10 0
+  5 0.00   6 0.00   4 0.00  0 0.30 0
+  9 0.00  80 0.00   3 1.00  0 0.05 0
+ 12 0.10  90 0.00   0 0.00  0 0.10 0
+ 14 0.00  60 0.00   0 0.00  0 0.20 0
+  8 0.00   1 1.00   6 0.00  0 0.35 0
+ 20 0.00  45 0.00   0 0.00  0 0.15 0
+ 25 0.80   6 1.00   5 0.90  0 0.40 0
+ 40 0.90  30 0.80  20 1.00  0 1.00 0
+  3 0.00   0 0.00   4 1.00  0 0.05 0
+  6 1.00  50 0.00  45 0.00  0 0.10 0
 """
 
 # Elements whose text is never shown as running text.
@@ -91,6 +100,11 @@ INLINE = {
     "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub",
     "sup", "time", "tt", "u", "var", "wbr",
 }
+# Elements that hold running text or lay it out; any other block element is a container of texts.
+LAYOUT = {
+    "blockquote", "dd", "dl", "dt", "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ol", "p",
+    "pre", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
+}
 # Words in class, id or role that mark what stands beside an article.
 BESIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|"
@@ -117,6 +131,7 @@ class Block:
     words: int
     linked: int
     place: int
+    container: int
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -125,13 +140,15 @@ def text_blocks(html: str) -> list[Block]:
     runs: list[str] = []
     linked = 0
     in_link = False
-    open_: list[tuple[str, int]] = []  # element and the place that text in it has
+    # Element, the place that text in it has, and the number of the container that it is in or is.
+    open_: list[tuple[str, int, int]] = []
+    containers = 0
 
     def flush() -> None:
         nonlocal linked
         text = " ".join("".join(runs).split())
         if text:
-            blocks.append(Block(text, text.count(" ") + 1, linked, open_[-1][1] if open_ else 0))
+            blocks.append(Block(text, text.count(" ") + 1, linked, *(open_[-1][1:] if open_ else (0, 0))))
         runs.clear()
         linked = 0
 
@@ -172,7 +189,10 @@ def text_blocks(html: str) -> list[Block]:
             if place == (open_[-1][1] if open_ else 0):
                 continue
             flush()
-        open_.append((tag, place))
+        inside = open_[-1][2] if open_ else 0
+        if tag not in LAYOUT and tag not in INLINE:
+            inside = containers = containers + 1
+        open_.append((tag, place, inside))
     read(html[at:])
     flush()
     return blocks
@@ -193,7 +213,11 @@ def features(blocks: list[Block]) -> np.ndarray:
     own = np.zeros((len(blocks) + 2, 2))
     own[1:-1, 0] = [b.words for b in blocks]
     own[1:-1, 1] = [min(1.0, b.linked / b.words) for b in blocks]
-    return np.column_stack([own[1:-1], own[:-2], own[2:], [b.place for b in blocks]])
+    running = own[1:-1, 0] * (1 - own[1:-1, 1])
+    _, container = np.unique([b.container for b in blocks], return_inverse=True)
+    held = np.bincount(container, running)
+    share = held[container] / max(held.max(), 1)
+    return np.column_stack([own[1:-1], own[:-2], own[2:], [b.place for b in blocks], share])
 
 
 @dataclass
