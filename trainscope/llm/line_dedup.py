@@ -99,7 +99,8 @@ def drop_repeated_lines(
     id_type = rows.schema["id"].dataType
     line_type = T.StructType([T.StructField("id", id_type), T.StructField("line", T.BinaryType())])
     suspected = materialize(rows.select("id", "text").mapInArrow(suspects, line_type))
-    repeated = (
+    # Stored, so that a line which very many documents hold can be spread over tasks in the join below.
+    repeated = materialize(
         suspected.groupBy("line")
         .agg(
             F.min("id").alias("first"),
