@@ -13,7 +13,6 @@ each index row in one task and shuffles nothing; only the test items travel.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trainscope.llm.spans import NOT_ALPHANUMERIC, slices, words
+from trainscope.llm.spans import NOT_ALPHANUMERIC, slices, windows, words
 from trainscope.llm.tables import beside, quoted
 from trainscope.session import materialize
 
@@ -76,19 +75,45 @@ def build_index(documents: DataFrame, text_column: str = "text") -> DataFrame:
 
 
 class Phrases:
-    """Distinct phrases of some test items, by length, and the items each occurs in."""
+    """Distinct phrases of some test items, and the items each occurs in.
+
+    Phrases overlap, so each is kept as its place in the items' words (term numbers, one item after the
+    other): some 30 bytes a phrase, however long it is."""
 
     def __init__(self, items: list[tuple[str | None, str]], window: int):
         found = words(pa.array([text for _, text in items], pa.string()), NOT_ALPHANUMERIC, lower=True)
-        terms = found.hashes()
-        self.terms, numbers = np.unique(terms, return_inverse=True)
-        owners: dict[tuple[int, ...], set[str | None]] = {}
-        for (name, _), a, b in zip(items, found.first[:-1].tolist(), found.first[1:].tolist()):
-            for start in range(a, max(b - window, a) + 1 if b > a else a):
-                owners.setdefault(tuple(numbers[start : min(start + window, b)].tolist()), set()).add(name)
-        phrases = sorted(owners, key=len)
-        self.items = [sorted(owners[p], key=str) for p in phrases]
-        self.by_length = [np.array(list(same)) for _, same in groupby(phrases, key=len)]
+        hashes, counts = found.hashes(), np.diff(found.first)
+        self.names = [name for name, _ in items]
+        self.terms, numbers = np.unique(hashes, return_inverse=True)
+        self.words = numbers.astype(np.int32)
+        phrases = np.where(counts >= window, counts - window + 1, np.minimum(counts, 1))
+        item = np.repeat(np.arange(len(items)), phrases)
+        start = found.first[item] + np.arange(len(item)) - (np.cumsum(phrases) - phrases)[item]
+        length = np.minimum(counts[item], window)
+        value = np.zeros(len(item), np.uint64)
+        whole = length == window
+        value[whole] = windows(hashes, window)[start[whole]]
+        for i in np.flatnonzero(~whole):
+            value[i] = windows(hashes[start[i] : start[i] + length[i]], length[i])[0] ^ np.uint64(length[i])
+        order = np.lexsort((item, value))
+        value, item = value[order], item[order]
+        begins = np.flatnonzero(np.append(True, value[1:] != value[:-1])[: len(value)])
+        self.start, self.length = start[order][begins].astype(np.int32), length[order][begins].astype(np.int32)
+        self.item, self.owners = item.astype(np.int32), np.append(begins, len(item))
+
+    def among(self, present: np.ndarray) -> np.ndarray:
+        """The phrases all of whose terms are present (one flag for each term)."""
+        absent = np.zeros(len(self.words) + 1, np.int32)
+        np.cumsum(~present[self.words], out=absent[1:])
+        return np.flatnonzero(absent[self.start] == absent[self.start + self.length])
+
+    def phrase(self, i: int) -> np.ndarray:
+        return self.words[self.start[i] : self.start[i] + self.length[i]]
+
+    def items_of(self, i: int) -> set[str]:
+        """The ids of the items with the phrase, less missing ones."""
+        names = {self.names[item] for item in self.item[self.owners[i] : self.owners[i + 1]].tolist()}
+        return names - {None}
 
 
 class IndexRow:
@@ -160,21 +185,24 @@ def search(
         ]
     )
 
-    def one_pass(block: list[tuple[str | None, str]]) -> DataFrame:
-        sent = spark.sparkContext.broadcast(block)
-        known: list[Phrases] = []
+    def one_pass(block: list[tuple[str | None, str]], alone: bool) -> DataFrame:
+        sent = spark.sparkContext.broadcast(Phrases(block, window))
 
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if not known:
-                known.append(Phrases(sent.value, window))
             for batch in batches:
                 for i in range(batch.num_rows):
-                    yield _matches(batch.slice(i, 1), known[0], slop)
-
-        return index.mapInArrow(match, schema)
-
-    passes = [one_pass(block) for block in _blocks(items, item_column, text_column)] or [one_pass([])]
-    found = passes[0]
+                    yield _matches(batch.slice(i, 1), sent.value, slop)
+
+        found = index.mapInArrow(match, schema)
+        if alone:
+            return found
+        # Stored, so that the next block is only sent when nothing needs this one any more.
+        stored = materialize(found)
+        sent.destroy()
+        return stored
+
+    passes = [one_pass(block, alone) for block, alone in _blocks(items, item_column, text_column)]
+    found = passes[0] if passes else one_pass([], True)
     if len(passes) > 1:
         for other in passes[1:]:
             found = found.unionAll(other)
@@ -187,19 +215,23 @@ def search(
     return found.select("document", "n_words", "hits", F.array_sort(F.array_distinct("items")).alias("items"))
 
 
-def _blocks(items: DataFrame, item_column: str, text_column: str) -> Iterator[list[tuple[str | None, str]]]:
+def _blocks(
+    items: DataFrame, item_column: str, text_column: str
+) -> Iterator[tuple[list[tuple[str | None, str]], bool]]:
+    """Items in blocks of about ITEM_WORDS_PER_PASS words, each with whether it is the only one."""
     rows = items.select(
         F.col(quoted(item_column)).cast("string"), F.coalesce(F.col(quoted(text_column)), F.lit(""))
     )
-    block, size = [], 0
+    block, size, alone = [], 0, True
     for name, text in rows.toLocalIterator():
-        block.append((name, text))
-        size += len(text.split())
         if size >= ITEM_WORDS_PER_PASS:
-            yield block
+            alone = False
+            yield block, alone
             block, size = [], 0
+        block.append((name, text))
+        size += len(text.split())
     if block:
-        yield block
+        yield block, alone
 
 
 def _matches(row: pa.RecordBatch, phrases: Phrases, slop: int) -> pa.RecordBatch:
@@ -208,24 +240,22 @@ def _matches(row: pa.RecordBatch, phrases: Phrases, slop: int) -> pa.RecordBatch
     first = np.array(values["first_word"])
     documents = row.column("documents").flatten()
     lookup = IndexRow(values, phrases.terms)
-    starts, ends, owners, number = [], [], [], 0
-    for same_length in phrases.by_length:
-        length = same_length.shape[1]
-        for i in np.flatnonzero((lookup.count[same_length] > 0).all(axis=1)):
-            at = lookup.find(same_length[i], slop)
+    starts, ends, owners = [], [], []
+    for i in phrases.among(lookup.count > 0).tolist():
+        at = lookup.find(phrases.phrase(i), slop)
+        if len(at):
             starts.append(at - slop)
-            ends.append(at + length + slop)
-            owners.append(np.full(len(at), number + i))
-        number += len(same_length)
+            ends.append(at + phrases.length[i] + slop)
+            owners.append(np.full(len(at), i))
     hits: list[list[dict]] = [[] for _ in range(len(documents))]
     names: list[set[str]] = [set() for _ in range(len(documents))]
-    if starts and sum(map(len, starts)):
+    if starts:
         start, end, owner = map(np.concatenate, (starts, ends, owners))
         # Word numbers of a document begin at its first word plus one gap for each before it.
         base = first[:-1] + GAP * np.arange(len(documents))
         document = np.searchsorted(base, start + slop, "right") - 1
         for d, phrase in set(zip(document.tolist(), owner.tolist())):
-            names[d].update(name for name in phrases.items[phrase] if name is not None)
+            names[d] |= phrases.items_of(phrase)
         order = np.argsort(start, kind="stable")
         start, end, document = start[order], np.maximum.accumulate(end[order]), document[order]
         opens = np.flatnonzero(np.r_[True, (start[1:] > end[:-1]) | (document[1:] != document[:-1])])
