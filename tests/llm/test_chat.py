@@ -1,9 +1,8 @@
 """Chat formatting: exact round trips, also of texts that look like marks. All turns are made up."""
 
 from collections import defaultdict
+from itertools import product
 
-from hypothesis import given
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from trainscope.llm import chat
@@ -41,11 +40,11 @@ def test_adjacent_turns_of_a_role_share_a_block(spark):
     assert text == "<|turn|>user<|text|>a<|next|>b<|end|><|turn|>assistant<|text|>c<|end|>"
 
 
-@given(st.text(alphabet="\\<|>ax", max_size=12))
-def test_escaping_is_reversible_and_leaves_no_mark(text):
-    escaped = text.replace("\\", "\\\\").replace("<|", "<\\|")
-    assert "<|" not in escaped
-    assert escaped.replace("<\\|", "<|").replace("\\\\", "\\") == text
+def test_escaping_is_reversible_and_leaves_no_mark(spark):
+    texts = ["".join(t) for n in range(5) for t in product("\\<|>", repeat=n)]
+    df = spark.createDataFrame([(t,) for t in texts], "text string").select("text", chat.escape(F.col("text")).alias("escaped"))
+    for text, escaped, back in df.select("text", "escaped", chat.unescape(F.col("escaped"))).collect():
+        assert "<|" not in escaped and back == text
 
 
 def test_empty_table(spark):

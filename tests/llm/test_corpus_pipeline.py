@@ -46,6 +46,20 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert {r["doc_id"] for r in packed} == set(left[3])
 
 
+def test_stages_take_odd_rows_and_empty_tables(spark, tmp_path):
+    long = " ".join(f"w{i}" for i in range(90))
+    rows = [(None, long), (None, long), (1, long + " x"), (1, long + " x"), (2, None), (3, "\n \n"), (4, long * 300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1, 0), (None, None, None)], "doc_id long, quality int, toxic int")
+    items = spark.createDataFrame([(1, None), (None, "w1 w2")], "item_id long, text string")
+    for name, table in (("labels", labels), ("benchmark", items)):
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0, name
+        kept = [r["doc_id"] for r in stage(spark, docs, str(tmp_path)).collect()]
+        assert kept.count(None) >= 2 and kept.count(1) >= 2, name  # copies without a new id stay, alike
+
+
 def test_run_hands_each_result_on(spark, tmp_path, monkeypatch):
     spark.createDataFrame([(1,), (2,), (3,)], "doc_id long").write.parquet(f"{tmp_path}/documents.parquet")
     stages = [("odd", lambda s, docs, _: docs.where("doc_id % 2 = 1")), ("large", lambda s, docs, _: docs.where("doc_id > 1"))]
