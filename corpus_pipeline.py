@@ -1,7 +1,9 @@
 """Turns the raw documents table into packed training sequences, stage by stage.
 
 Every stage takes (spark, docs, folder of tables) and returns a DataFrame; all but the last
-return the columns they were given. `run` writes each stage's result as Parquet in the shared
+return the columns they were given. A null text is an empty one, which the quality rules drop. Repeated rows
+are judged alike. Rows without a doc_id are judged by quality and lose repeated lines, but stay when
+near copies and benchmark passages are dropped, which goes by id. An empty table gives an empty result. `run` writes each stage's result as Parquet in the shared
 checkpoint folder and reads it back, so a stage that is repeated starts from stored rows.
 """
 
@@ -39,6 +41,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that an earlier document holds; every document stays."""
     cleaned = unpacked(line_dedup.drop_repeated_lines(docs), docs.columns, "text")
+    if "n_chars" not in docs.columns:
+        return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
