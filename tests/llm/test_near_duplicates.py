@@ -49,14 +49,14 @@ def group_of_copies(seed, size):
     return [edited(rng, words, rng.randint(0, 6)) for _ in range(size)]
 
 
-@pytest.mark.parametrize(("block", "filter_bits"), [(n.BLOCK, 1 << 24), (7, 1 << 12)])
-def test_matches_all_pairs(spark, monkeypatch, block, filter_bits):
+@pytest.mark.parametrize(("block", "range_values"), [(n.BLOCK, n.RANGE_VALUES), (7, 20)])
+def test_matches_all_pairs(spark, monkeypatch, block, range_values):
     monkeypatch.setattr(n, "BLOCK", block)
     texts = [t for _, t in corpus(11, n=150)] + group_of_copies(1, 80) + group_of_copies(2, 30)
     rows = list(enumerate(texts, -20))
     random.Random(0).shuffle(rows)
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
-    got = n.group_near_duplicates(df, filter_bits=filter_bits).collect()
+    got = n.group_near_duplicates(df, range_values=range_values).collect()
     want = expected(rows)
     assert {r["id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in got} == want
     assert sum(not kept for _, _, kept in want.values()) > 50
@@ -72,3 +72,31 @@ def test_rows_without_id_stay_and_repeated_rows_agree(spark):
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert n.group_near_duplicates(df).collect() == []
+
+
+def test_strangers_meet_a_large_group_without_copying_it(spark, monkeypatch):
+    monkeypatch.setattr(n, "BLOCK", 8)
+    rows = {i: 1000 if i in (3, 77) else 1001 if i == 50 else 0 for i in range(200)}
+    rows |= {i: 300 + i % 40 for i in range(300, 400)}
+    posts = spark.createDataFrame(
+        [(int(i >= 300), i, c) for i, c in rows.items()] + [(2, i, 0) for i in range(100)],
+        "value long, id long, component long",
+    )
+    places = {}
+    for r in n._open_meetings(posts).collect():
+        places.setdefault((r["value"], r["id"]), set()).add(r["meeting"])
+    for i, one in rows.items():
+        for j, two in rows.items():
+            if one != two and (i >= 300) == (j >= 300):
+                assert places[int(i >= 300), i] & places[int(j >= 300), j], (i, j)
+    group = [len(places[0, i]) for i, c in rows.items() if c == 0]
+    assert group == [1] * 197  # once each, whatever the size of the group
+    assert not any(value == 2 for value, _ in places)  # one component: nothing left to compare
+
+
+def test_lists_are_posted_once_for_close_pairs(spark, monkeypatch):
+    monkeypatch.setattr(n, "BLOCK", 8)
+    posts = spark.range(500).selectExpr("id % 5 * id % 2 as value", "id")
+    met = n._near_meetings(posts)
+    assert met.count() == 500
+    assert met.groupBy("meeting").count().agg({"count": "max"}).first()[0] < 40

@@ -5,13 +5,15 @@
    Texts with the same set are one class, represented by its smallest id.
 2. A class is posted under its coordinate-value pairs. Similar sets agree in at least `MATCHES`
    coordinates, which allows to leave most postings out. Values that no other class has cannot
-   agree (a fixed-size filter tells nearly all of them), and of the n others any n - MATCHES + 1
-   must include an agreement: that prefix is merged, the rest is skipped.
+   agree (they are told where equal values meet), and of the n others any n - MATCHES + 1 must
+   include an agreement: that prefix is merged, the rest is skipped. Classes with fewer than
+   `MATCHES` others are skipped whole.
 3. Where postings meet, agreements over whole signatures are counted. A first pass keeps for each
-   class only the closest one before it in the list, which already connects large groups of copies. A
-   second pass keeps every pair of `MATCHES` or more that is not connected yet and may be similar
-   enough by its parity sketches, which never underrate a pair. Long lists are split into blocks that
-   meet pair by pair.
+   class only the closest one before it in the list, which already connects large groups of copies;
+   long lists are split into blocks for it, each class in one. A second pass keeps every pair of
+   `MATCHES` or more that is not connected yet and may be similar enough by its parity sketches,
+   which never underrate a pair. Lists of one component are done by then, and a large component in
+   a list meets the others there without being paired with itself.
 4. The full shingle sets of the pairs are compared, and what is similar enough is linked. Documents
    connected by links are a group.
 
@@ -26,13 +28,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from trainscope.llm.components import connected_components
-from trainscope.llm.repeat_filter import FILTER_BITS, passes, seen_twice
+from trainscope.llm.shared_coordinates import RANGE_VALUES, shared_coordinates, unpacked
 from trainscope.llm.spans import mix, slices, windows, words
 from trainscope.llm.tables import quoted
 from trainscope.session import materialize
@@ -46,8 +46,10 @@ CLOSE_MATCHES = 92
 # Bits of a parity sketch. Every shingle flips one, so two sets differ in as many shingles at least as
 # their sketches differ in bits.
 PARITY_BITS = 2048
-# Longest stretch of a posting list that one task compares with itself or another.
+# Longest stretch of a posting list whose rows are compared with each other.
 BLOCK = 2048
+# Ways to split long lists for the first pass.
+SPLITS = 3
 # A table of ids up to this long (16 bytes each) is sent to every task, a longer one is joined.
 MOST_BROADCAST_IDS = 2_000_000
 
@@ -134,14 +136,14 @@ def _small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= MOST_BROADCAST_IDS else table
 
 
-def _postings(classes: DataFrame, shared: Broadcast[np.ndarray], filter_bits: int) -> DataFrame:
-    """Every class under the coordinate-value pairs of its prefix. `short` has one byte for every
+def _postings(sets: DataFrame) -> DataFrame:
+    """Every set under the coordinate-value pairs of its prefix. `short` has one byte for every
     coordinate of the signature."""
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = _values(batch.column("signature"))
-            may = passes(shared.value, filter_bits, values.ravel()).reshape(values.shape)
+            may = unpacked(np.asarray(batch.column("low")), np.asarray(batch.column("high")))
             posted = may & (np.cumsum(may, axis=1) <= may.sum(axis=1, keepdims=True) - MATCHES + 1)
             row, column = np.nonzero(posted)
             short = pa.array([r.tobytes() for r in (values & np.uint64(0xFF)).astype(np.uint8)], pa.binary())
@@ -155,29 +157,66 @@ def _postings(classes: DataFrame, shared: Broadcast[np.ndarray], filter_bits: in
                 ["value", "id", "n_shingles", "parity", "short"],
             )
 
-    return classes.select("id", "n_shingles", "parity", "signature").mapInArrow(
+    return sets.select("id", "n_shingles", "parity", "signature", "low", "high").mapInArrow(
         post, "value long, id long, n_shingles long, parity binary, short binary"
     )
 
 
-def _meetings(posts: DataFrame, long_lists: DataFrame) -> DataFrame:
-    """Postings by where they meet others: one place for each list, or for each pair of blocks of
-    a long one. Between two blocks, only rows of the one meet rows of the other."""
-    blocks = F.coalesce("blocks", F.lit(1))
-    split = (
-        posts.join(long_lists, "value", "left")
-        .withColumn("block", F.pmod(F.xxhash64("id"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+def _blocks(rows: Column) -> Column:
+    """How many blocks so many rows are split into: a power of two, so that blocks of lists of
+    different lengths lie within each other and mostly hold the same neighbours."""
+    return F.pow(2, F.greatest(F.lit(0), F.ceil(F.log2(rows / BLOCK)))).cast("long")
+
+
+def _near_meetings(posts: DataFrame) -> DataFrame:
+    """Every posting once, by where it meets others of its list. A long list is split into blocks, in
+    one of `SPLITS` ways, so that what one list keeps apart another one brings together."""
+    lists = posts.groupBy("value").count().where(F.col("count") > BLOCK)
+    long_lists = _small(materialize(lists.select("value", _blocks(F.col("count")).alias("blocks"))))
+    block = F.pmod(F.xxhash64("id", F.pmod("value", F.lit(SPLITS))), F.coalesce("blocks", F.lit(1)))
+    return posts.join(long_lists, "value", "left").withColumn("meeting", F.xxhash64("value", block))
+
+
+def _open_meetings(posts: DataFrame) -> DataFrame:
+    """Postings of the lists that hold more than one component, by where they meet those of others.
+
+    The largest component of a list and the rest are split into blocks, and every block of the one
+    meets every block of the other. So a large group with few strangers in its list is sent once,
+    and only the strangers are copied. Blocks of the rest meet each other too."""
+    parts = posts.groupBy("value", "component").count().groupBy("value")
+    lists = parts.agg(
+        F.max_by("component", F.struct("count", "component")).alias("main"),
+        F.max("count").alias("n_main"),
+        F.sum("count").alias("n"),
+    ).where("n > n_main")
+    fits = F.col("n") <= BLOCK
+    lists = lists.select(
+        "value",
+        "main",
+        F.when(fits, 1).otherwise(_blocks(F.col("n_main"))).alias("mains"),
+        F.when(fits, 1).otherwise(_blocks(F.col("n") - F.col("n_main"))).alias("others"),
     )
-    low, high = F.least("block", "other"), F.greatest("block", "other")
-    side = F.when(low == high, 0).when(F.col("block") == low, 1).otherwise(2)
-    return split.withColumn("meeting", F.xxhash64("value", low, high)).withColumn("side", side)
+    at_home = F.col("component") == F.col("main")
+    block = F.pmod(F.xxhash64("id"), F.when(at_home, F.col("mains")).otherwise(F.col("others")))
+
+    def up_to(count: str) -> Column:
+        return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+
+    of_main = F.transform(up_to("others"), lambda other: F.xxhash64("value", "block", other))
+    of_rest = F.transform(up_to("mains"), lambda main: F.xxhash64("value", main, "block"))
+    among_rest = F.transform(
+        F.filter(up_to("others"), lambda other: other != F.col("block")),
+        lambda other: F.xxhash64("value", F.lit(-1), F.least("block", other), F.greatest("block", other)),
+    )
+    places = F.when(at_home, of_main).otherwise(F.concat(of_rest, among_rest))
+    met = posts.join(_small(materialize(lists)), "value").withColumn("block", block)
+    return met.withColumn("meeting", F.explode(places))
 
 
 def _met(batches: Iterator[pa.RecordBatch], kinds: dict[str, type]) -> dict[str, np.ndarray]:
     """All rows of a task in order of meeting and id; `kinds` are the columns of bytes."""
     gathered = list(batches)
-    names = gathered[0].schema.names if gathered else ["meeting", "side", "id", *kinds]
+    names = gathered[0].schema.names if gathered else ["meeting", "id", *kinds]
     out = {
         name: np.concatenate([np.zeros(0, np.int64), *[np.asarray(b.column(name)) for b in gathered]])
         for name in names
@@ -193,15 +232,13 @@ def _met(batches: Iterator[pa.RecordBatch], kinds: dict[str, type]) -> dict[str,
 
 def _pairs(met: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Rows that meet, pair by pair: each row with the one 1, 2, 3, ... places before it."""
-    meeting, side = met["meeting"], met["side"]
+    meeting = met["meeting"]
     second, step = np.arange(1, len(meeting)), 1
     while len(second := second[second >= step]):
         second = second[meeting[second - step] == meeting[second]]
-        first = second - step
-        apart = (side[first] == 0) | (side[first] != side[second])
         for i in range(0, len(second), 1 << 15):
-            part = slice(i, i + (1 << 15))
-            yield first[part][apart[part]], second[part][apart[part]]
+            part = second[i : i + (1 << 15)]
+            yield part - step, part
         step += 1
 
 
@@ -226,10 +263,6 @@ def _open_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.
     met = _met(batches, {"short": np.uint8, "parity": np.uint64})
     if not len(met["id"]):
         return
-    component = met["component"]
-    changes = (met["meeting"][1:] == met["meeting"][:-1]) & (component[1:] != component[:-1])
-    mixed = np.isin(met["meeting"], met["meeting"][1:][changes])
-    met = {name: column[mixed] for name, column in met.items()}
     component, size = met["component"], met["n_shingles"]
     found = [np.zeros((2, 0), np.int64)]
     for a, b in _pairs(met):
@@ -244,33 +277,25 @@ def _open_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.
     yield pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
 
-def _links(classes: DataFrame, documents: DataFrame, shingle: int, percent: int, filter_bits: int) -> DataFrame:
+def _links(sets: DataFrame, documents: DataFrame, shingle: int, percent: int, range_values: int) -> DataFrame:
     """Links (a, b) that connect all classes which a chain of similar sets connects."""
-    shared = classes.sparkSession.sparkContext.broadcast(
-        seen_twice(classes.select(F.col("signature").alias("text")), lambda s: _values(s).ravel(), filter_bits)
-    )
-    posts = _postings(classes, shared, filter_bits)
-    long_lists = _small(
-        materialize(
-            posts.groupBy("value")
-            .count()
-            .where(F.col("count") > BLOCK)
-            .select("value", F.ceil(F.col("count") / BLOCK).alias("blocks"))
-        )
-    )
-    met = _meetings(posts, long_lists)
+    marks = _small(materialize(shared_coordinates(sets, MATCHES, range_values)))
+    posts = _postings(materialize(sets.join(marks, "id")))
     close = (
-        met.select("meeting", "side", "id", "short")
+        _near_meetings(posts)
+        .select("meeting", "id", "short")
         .repartition("meeting")
         .mapInArrow(_close_pairs, "a long, b long")
         .distinct()
     )
     links = materialize(_confirmed(materialize(close), documents, shingle, percent))
     known = _small(connected_components(links))
+    placed = posts.join(known, F.col("id") == F.col("node"), "left").withColumn(
+        "component", F.coalesce("component", "id")
+    )
     rest = (
-        met.join(known, F.col("id") == F.col("node"), "left")
-        .withColumn("component", F.coalesce("component", "id"))
-        .select("meeting", "side", "id", "component", "n_shingles", "short", "parity")
+        _open_meetings(placed)
+        .select("meeting", "id", "component", "n_shingles", "short", "parity")
         .repartition("meeting")
         .mapInArrow(lambda batches: _open_pairs(batches, percent), "a long, b long")
         .distinct()
@@ -307,7 +332,7 @@ def group_near_duplicates(
     text_column: str = "text",
     shingle: int = SHINGLE,
     percent: int = PERCENT,
-    filter_bits: int = FILTER_BITS,
+    range_values: int = RANGE_VALUES,
 ) -> DataFrame:
     """The group of every document: `id`, `n_shingles` (size of its shingle set), `component_id`
     (smallest id connected to it) and `kept` (whether it is that one).
@@ -338,7 +363,7 @@ def group_near_duplicates(
         )
     )
     sets = classes.select(F.col("class").alias("id"), "n_shingles", "signature", "parity")
-    groups = connected_components(_links(sets, rows, shingle, percent, filter_bits))
+    groups = connected_components(_links(sets, rows, shingle, percent, range_values))
     of_class = materialize(
         classes.join(groups, F.col("class") == F.col("node"), "left").select(
             *same, F.coalesce("component", "class").alias("component_id")
