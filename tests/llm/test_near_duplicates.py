@@ -7,6 +7,7 @@ import pytest
 from made_up import corpus
 
 from trainscope.llm import near_duplicates as n
+from trainscope.llm.shared_coordinates import shared_coordinates
 
 UPPER = {c: c + 32 for c in range(65, 91)}
 
@@ -100,3 +101,19 @@ def test_lists_are_posted_once_for_close_pairs(spark, monkeypatch):
     met = n._near_meetings(posts)
     assert met.count() == 500
     assert met.groupBy("meeting").count().agg({"count": "max"}).first()[0] < 40
+
+
+@pytest.mark.parametrize("range_values", [3, 10**6])
+def test_shared_coordinates_match_counting(spark, range_values):
+    rng = random.Random(4)
+    sets = {i * 7 - 50: [rng.randrange(60) * 2**26 for _ in range(128)] for i in range(40)}
+    rows = [(i, b"".join(v.to_bytes(4, "little") for v in values)) for i, values in sets.items()]
+    df = spark.createDataFrame(rows, "id long, signature binary").repartition(4)
+    want = {}
+    for i, values in sets.items():
+        shared = [any(other[c] == values[c] for j, other in sets.items() if j != i) for c in range(128)]
+        if sum(shared) >= 60:
+            want[i] = sum(bit << c for c, bit in enumerate(shared))
+    got = {r["id"]: r["low"] % 2**64 + (r["high"] % 2**64 << 64) for r in shared_coordinates(df, 60, range_values).collect()}
+    assert got == want
+    assert 0 < len(want) < len(sets)
