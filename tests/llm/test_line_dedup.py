@@ -29,11 +29,11 @@ def result(df):
     return {r["document"][0]: (r["text"], r["n_lines"], r["n_dropped"]) for r in df.collect()}
 
 
-@pytest.mark.parametrize("filter_bits", [1 << 12, 1 << 20])
-def test_matches_brute_force_whatever_the_filter_size(spark, filter_bits):
+@pytest.mark.parametrize("range_lines", [40, 1 << 20])
+def test_matches_brute_force_whatever_the_number_of_ranges(spark, range_lines):
     rows = corpus(3)
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
-    got = result(drop_repeated_lines(df, filter_bits=filter_bits))
+    got = result(drop_repeated_lines(df, range_lines=range_lines))
     assert got == expected(rows)
     assert sum(dropped for _, _, dropped in got.values()) > 10
 
@@ -51,6 +51,13 @@ def test_equal_ids_are_one_document_and_rows_without_an_id_come_last(spark):
     ]
 
 
+def test_a_line_in_every_document_and_ids_of_text(spark):
+    """More documents than one task looks at together, all with one line, some with it many times."""
+    rows = [(f"{i:05}", "the line that all hold\n" * (1 + i % 3) + f"only in document {i}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "doc_id string, text string").repartition(7)
+    assert result(drop_repeated_lines(df, range_lines=500)) == expected(rows)
+
+
 def test_other_columns_pass_and_may_have_any_name(spark):
     df = spark.createDataFrame([(1, "text", 7, "x")], "doc_id long, text string, n_lines int, `id` string")
     row = drop_repeated_lines(df).collect()[0]

@@ -1,21 +1,22 @@
 """Drop lines that other documents already hold, keeping each line's first occurrence.
 
-Most lines of a corpus occur once, and those never leave the task that reads them:
-
-1. Every task notes its line hashes in two Bloom filters, one for hashes seen at least once
-   and one for those seen again. Merged over all tasks, the second filter holds every line
-   of two or more documents, and a few others.
-2. Only lines that pass the second filter are shuffled. Grouped by a 128-bit digest of the
-   line, they show exactly which lines repeat, and which document holds each first.
-
-The filters have a fixed size, whatever the corpus. When a corpus outgrows them, more lines
-pass on to the exact step and the result stays the same; `filter_bits` buys speed.
+Lines are told apart by digests of 128 bits. The values that a digest can have are split into
+ranges, as many as the number of lines calls for, so that no range outgrows its filters:
+
+1. Every task sends the digests of its lines to their ranges, each one once however many of its
+   documents hold the line. Lines that several of them hold are known to repeat already.
+2. A range notes the digests in two Bloom filters, one for those seen at least once and one for
+   those seen again. Only lines that pass the second filter go on.
+3. Grouped by digest, the suspected lines show exactly which ones repeat, and which document
+   holds each first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import blake2b
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,34 +24,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trainscope.llm.repeat_filter import FILTER_BITS, passes, seen_twice
+from trainscope.llm.repeat_filter import RepeatFilter, passes
 from trainscope.llm.spans import Spans, lines, slices
 from trainscope.llm.tables import beside, quoted
 from trainscope.session import materialize
 
-
-def _long_lines(text: pa.Array, least: int) -> tuple[Spans, np.ndarray, np.ndarray]:
-    """The lines, which of them are long enough to count, and the hashes of those."""
-    found, length = lines(text)
-    counted = np.flatnonzero(length >= least)
-    part = Spans(found.data, found.starts[counted], found.ends[counted], found.first)
-    return found, counted, part.hashes()
-
-
-def _line_hashes(text: pa.Array, least: int) -> np.ndarray:
-    """The hashes of a batch's lines, one for each document and line."""
-    found, counted, hashes = _long_lines(text, least)
-    document = found.document()[counted]
-    order = np.lexsort((hashes, document))
-    hashes, document = hashes[order], document[order]
-    new = np.ones(len(hashes), bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (document[1:] != document[:-1])
-    return hashes[new]
+# Lines whose digests fall in one range, about.
+RANGE_LINES = 1_000_000
+# Bits of a range's filters.
+RANGE_BITS = 1 << 24
+# Places that lines already known to repeat are spread over.
+SPREAD = 1 << 12
+
+
+def _digests(found: Spans, at: Iterable[int]) -> list[bytes]:
+    return [
+        blake2b(found.data[found.starts[i] : found.ends[i]].tobytes(), digest_size=16).digest() for i in at
+    ]
+
+
+def _messages(ids: pa.Array, document: np.ndarray, digests: np.ndarray, ranges: int) -> pa.RecordBatch:
+    """What a task has to say about its lines, given the document and the two halves of the digest of
+    each: to a range, every digest once. To a negative place, all lines that occur several times here."""
+    hashes = digests[:, 0]
+    _, one, inverse, count = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+    known = np.flatnonzero(count[inverse] > 1)
+    known = known[np.lexsort((digests[known, 1], hashes[known], document[known]))]
+    same = (document[known][1:] == document[known][:-1]) & (digests[known][1:] == digests[known][:-1]).all(axis=1)
+    known = known[~np.append(False, same)[: len(known)]]
+    spread = -1 - int(np.bitwise_xor.reduce(hashes[known]) % np.uint64(SPREAD))
+    target = (hashes[one] % np.uint64(ranges)).astype(np.int64)
+    order = np.argsort(target, kind="stable")
+    chosen = np.concatenate([known, one[order]])
+    places = np.concatenate([np.full(len(known), spread), target[order]])
+    cuts = np.flatnonzero(np.append(True, np.diff(places) != 0)[: len(places)])
+    ends = np.append(cuts[1:], len(places))
+    return pa.record_batch(
+        [
+            pa.array(places[cuts]),
+            pa.ListArray.from_arrays(
+                pa.array(np.append(cuts, len(places)), pa.int32()), ids.take(pa.array(document[chosen]))
+            ),
+            pa.array([digests[chosen[a:b]].tobytes() for a, b in zip(cuts, ends)], pa.binary()),
+        ],
+        ["place", "ids", "lines"],
+    )
 
 
-def _digest(found: Spans, line: int) -> bytes:
-    key = found.data[found.starts[line] : found.ends[line]]
-    return blake2b(key.tobytes(), digest_size=16).digest()
+def _seen_again(messages: list[tuple[int, pa.ListScalar, bytes]]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The ids and digests in each message whose digest may be in another one too."""
+    digests = [np.frombuffer(m[2], np.uint64).reshape(-1, 2) for m in messages]
+    seen = RepeatFilter(RANGE_BITS)
+    for some in digests:
+        seen.add(some[:, 0])
+    for (_, ids, _), some in zip(messages, digests):
+        again = np.flatnonzero(passes(seen.twice, RANGE_BITS, some[:, 0]))
+        if len(again):
+            yield ids.values.take(pa.array(again)), some[again]
 
 
 def drop_repeated_lines(
@@ -58,7 +88,7 @@ def drop_repeated_lines(
     id_column: str = "doc_id",
     text_column: str = "text",
     least: int = 10,
-    filter_bits: int = FILTER_BITS,
+    range_lines: int = RANGE_LINES,
 ) -> DataFrame:
     """Every row with its text less the lines that an earlier document holds.
 
@@ -71,34 +101,53 @@ def drop_repeated_lines(
     document and keep what they share; rows without an id come after all others. An empty
     table gives an empty result.
     """
-    spark = documents.sparkSession
     rows = documents.select(
         F.col(quoted(id_column)).alias("id"),
         beside(documents, text_column),
         F.col(quoted(text_column)).alias("text"),
     )
-    twice = spark.sparkContext.broadcast(
-        seen_twice(rows.select("text"), lambda text: _line_hashes(text, least), filter_bits)
-    )
+    breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"), F.lit("")))
+    total = rows.agg(F.sum(F.coalesce(breaks, F.lit(0)) + 1)).first()[0] or 0
+    ranges = max(1, -(-total // range_lines))
 
-    def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                found, counted, hashes = _long_lines(part.column(1), least)
-                counted = counted[passes(twice.value, filter_bits, hashes)]
-                document = found.document()[counted]
-                keys = {(d, _digest(found, i)) for d, i in zip(document.tolist(), counted.tolist())}
-                yield pa.record_batch(
-                    [
-                        part.column(0).take(pa.array([d for d, _ in keys], pa.int64())),
-                        pa.array([k for _, k in keys], pa.binary()),
-                    ],
-                    ["id", "line"],
-                )
+                found, length = lines(part.column(1))
+                counted = np.flatnonzero(length >= least)
+                digests = np.frombuffer(b"".join(_digests(found, counted.tolist())), np.uint64).reshape(-1, 2)
+                yield _messages(part.column(0), found.document()[counted], digests, ranges)
+
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        told = (
+            row
+            for batch in batches
+            for row in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist())
+        )
+        for place, messages in groupby(told, itemgetter(0)):
+            if place < 0:
+                suspects = ((m[1].values, np.frombuffer(m[2], np.uint64).reshape(-1, 2)) for m in messages)
+            else:
+                suspects = _seen_again(list(messages))
+            for ids, digests in suspects:
+                yield pa.record_batch([ids, pa.array([d.tobytes() for d in digests], pa.binary())], ["id", "line"])
 
     id_type = rows.schema["id"].dataType
+    message_type = T.StructType(
+        [
+            T.StructField("place", T.LongType()),
+            T.StructField("ids", T.ArrayType(id_type)),
+            T.StructField("lines", T.BinaryType()),
+        ]
+    )
     line_type = T.StructType([T.StructField("id", id_type), T.StructField("line", T.BinaryType())])
-    suspected = materialize(rows.select("id", "text").mapInArrow(suspects, line_type))
+    suspected = materialize(
+        rows.select("id", "text")
+        .mapInArrow(send, message_type)
+        .repartition("place")
+        .sortWithinPartitions("place")
+        .mapInArrow(test, line_type)
+    )
     # Stored, so that a line which very many documents hold can be spread over tasks in the join below.
     repeated = materialize(
         suspected.groupBy("line")
@@ -127,11 +176,8 @@ def drop_repeated_lines(
                 for d in np.flatnonzero(np.asarray(drop.is_valid())).tolist():
                     gone = set(drop[d].as_py())
                     first = int(found.first[d])
-                    stay = [
-                        line
-                        for i, line in enumerate(kept[d].split("\n"), first)
-                        if _digest(found, i) not in gone
-                    ]
+                    digests = _digests(found, range(first, first + int(n_lines[d])))
+                    stay = [line for line, digest in zip(kept[d].split("\n"), digests) if digest not in gone]
                     n_dropped[d] = n_lines[d] - len(stay)
                     kept[d] = "\n".join(stay)
                 yield pa.record_batch(
