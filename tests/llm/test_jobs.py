@@ -24,6 +24,8 @@ COLUMNS = {
     "benchmark_rankings": "item_id rank doc_id score",
 }
 ROWS = corpus(17)
+ITEMS = [("a", ROWS[3][1]), ("b", "nothing alike")]
+UPPER = {c: c + 32 for c in range(65, 91)}
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +34,7 @@ def folder(spark, scratch):
     tables = {
         "documents": (ROWS, "doc_id long, text string"),
         "labels": ([(d, 1, 0) for d, _ in ROWS[:20]], "doc_id long, quality int, toxic int"),
-        "benchmark": ([("a", ROWS[3][1]), ("b", "nothing alike")], "item_id string, text string"),
+        "benchmark": (ITEMS, "item_id string, text string"),
         "pages": ([(1, "u", "<article>one &amp; two</article>"), (2, "v", None)], "page_id long, url string, html string"),
     }
     for name, (rows, schema) in tables.items():
@@ -63,3 +65,45 @@ def test_passage_digest(spark, folder):
         want[d] = (len(found), len(gone), sha256(kept.encode()).hexdigest())
     assert {r[0]: tuple(r[1:]) for r in jobs.passage_digest(spark, folder).collect()} == want
     assert any(n for _, n, _ in want.values())
+
+
+def test_line_digest(spark, folder):
+    """Lines of ten characters or more that a document with a smaller id holds."""
+    texts = {d: (t or "").split("\n") for d, t in ROWS}
+    first = {}
+    for d in sorted(texts):
+        for line in texts[d]:
+            first.setdefault(line.strip(" \t\n\r\x0b\x0c").translate(UPPER), d)
+    want = {}
+    for d, lines in texts.items():
+        keys = [line.strip(" \t\n\r\x0b\x0c").translate(UPPER) for line in lines]
+        kept = [line for line, key in zip(lines, keys) if len(key) < 10 or first[key] == d]
+        want[d] = (len(lines), len(lines) - len(kept), sha256("\n".join(kept).encode()).hexdigest())
+    assert {r[0]: tuple(r[1:4]) for r in jobs.line_digest(spark, folder).collect()} == want
+    assert any(n for _, n, _ in want.values())
+
+
+def test_benchmark_overlap(spark, folder):
+    """Words inside any 13-word window of an item, or inside a whole shorter item."""
+
+    def words(text):
+        return re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", (text or "").translate(UPPER))
+
+    windows = {}
+    for item, text in ITEMS:
+        found = words(text)
+        for i in range(max(1, len(found) - 12) if found else 0):
+            windows.setdefault(tuple(found[i : i + 13]), set()).add(item)
+    want = {}
+    for d, text in ROWS:
+        found, hit, items = words(text), set(), set()
+        for size in {len(w) for w in windows}:
+            for i in range(len(found) - size + 1):
+                here = windows.get(tuple(found[i : i + size]))
+                if here:
+                    items |= here
+                    hit.update(range(i, i + size))
+        digest = sha256(",".join(sorted(items)).encode()).hexdigest()
+        want[d] = (len(found), len(hit), len(items), digest, bool(hit) and 20 * len(hit) >= len(found))
+    assert {r[0]: tuple(r[1:6]) for r in jobs.benchmark_overlap(spark, folder).collect()} == want
+    assert any(row[-1] for row in want.values())
