@@ -107,3 +107,20 @@ def test_benchmark_overlap(spark, folder):
         want[d] = (len(found), len(hit), len(items), digest, bool(hit) and 20 * len(hit) >= len(found))
     assert {r[0]: tuple(r[1:6]) for r in jobs.benchmark_overlap(spark, folder).collect()} == want
     assert any(row[-1] for row in want.values())
+
+
+def test_near_duplicate_groups(spark, folder):
+    """Documents linked where three quarters of all their five-word shingles are in both."""
+    sets = {}
+    for d, text in ROWS:
+        found = re.findall("[^\x20\x09-\x0d]+", (text or "").translate(UPPER))
+        sets[d] = {tuple(found[i : i + 5]) for i in range(max(1, len(found) - 4))} if found else set()
+    group = {d: d for d in sets}
+    for a in sorted(sets):
+        for b in sorted(sets):
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = {d: low if g == high else g for d, g in group.items()}
+    want = {d: (len(sets[d]), group[d], group[d] == d) for d in sets}
+    assert {r[0]: tuple(r[1:4]) for r in jobs.near_duplicate_groups(spark, folder).collect()} == want
+    assert not all(kept for _, _, kept in want.values())
