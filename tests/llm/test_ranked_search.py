@@ -81,3 +81,9 @@ def test_empty_tables_and_queries_without_ids(spark):
     assert ranked(spark, [(1, "word")], []) == []
     got = ranked(spark, [(1, "word a"), (2, "other a"), (3, "a")], [(None, "word"), (None, "other")])
     assert [(q, rank, doc) for q, rank, doc, _ in got] == [(None, 1, 1), (None, 1, 2)]
+
+
+def test_only_documents_that_can_be_among_the_best_are_gathered():
+    found = np.array([[5, 9, 7, 7, 1, 7], [0, 0, 3, 0, 0, 0]])
+    query, document = s.candidates(found, np.array([1, 1]), top=2)
+    assert list(zip(query.tolist(), document.tolist())) == [(0, 1), (0, 2), (0, 3), (0, 5), (1, 2)]
