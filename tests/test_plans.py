@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from trainscope import session
 from trainscope.plans import jobs
 
 BATCH_JOBS = [
@@ -68,3 +69,12 @@ def test_top_run_filter_reaches_rows_before_the_copy_shuffle(spark, data_dir):
 def test_results_that_use_the_summary_twice_do_not_read_the_logs_again(spark, data_dir, name):
     result = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")
     assert "epoch_logs" not in _plan(result)
+
+
+@pytest.mark.parametrize("name, key", [("chart_curves", "file_id")])
+def test_tasks_group_a_bounded_number_of_rows(spark, data_dir, monkeypatch, name, key):
+    monkeypatch.setattr(session, "ROWS_IN_A_TASK", 100)
+    store = f"{data_dir}/sf0.001"
+    parts = -(-jobs.analyze(spark, store).store.epoch_logs.count() // 100)
+    plan = _plan(getattr(jobs, name)(spark, store))
+    assert parts > 1 and re.search(rf"hashpartitioning\({key}#[^)]*, {parts}\)", plan)
