@@ -71,7 +71,7 @@ def test_results_that_use_the_summary_twice_do_not_read_the_logs_again(spark, da
     assert "epoch_logs" not in _plan(result)
 
 
-@pytest.mark.parametrize("name, key", [("chart_curves", "file_id"), ("log_scale_curves", "log_row_id"), ("training_history", "log_row_id"), ("training_curves", "log_row_id")])
+@pytest.mark.parametrize("name, key", [("chart_curves", "file_id"), ("error_curves", "log_row_id"), ("log_scale_curves", "log_row_id"), ("training_history", "log_row_id"), ("training_curves", "log_row_id")])
 def test_tasks_group_a_bounded_number_of_rows(spark, data_dir, monkeypatch, name, key):
     monkeypatch.setattr(session, "ROWS_IN_A_TASK", 100)
     store = f"{data_dir}/sf0.001"
