@@ -153,3 +153,14 @@ def test_replayed_batch_changes_nothing(spark, data_dir, scratch):
     for number, rows in [(0, [(1, 5), (2, 1)]), (1, [(1, 3), (3, 3)]), (1, [(1, 3), (3, 3)]), (2, [(2, 9)])]:
         tables.merge_batch(spark.createDataFrame(rows, schema), table, number, ["k"], fold)
     assert sorted(map(tuple, tables.read_keyed(spark, table, schema).collect())) == [(1, 5), (2, 9), (3, 3)]
+
+
+def test_days_get_as_many_files_as_their_rows_need(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_IN_A_FILE", 50)
+    rows = spark.range(200).selectExpr("id AS file_id", "if(id < 150, 'a', 'b') AS day", "id % 7 AS epoch")
+    folder = f"{scratch}/days"
+    tables.write_days(rows.repartition(8), folder, 3, {"a": 150, "b": 50})
+    stored = spark.read.parquet(folder)
+    files = stored.select("day", F.input_file_name().alias("file")).distinct().groupBy("day").count()
+    assert stored.count() == 200 and {r["batch"] for r in stored.select("batch").distinct().collect()} == {3}
+    assert all(r["count"] <= {"a": 4, "b": 2}[r["day"]] for r in files.collect())

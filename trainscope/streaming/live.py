@@ -119,10 +119,11 @@ def _append_new(store: Store, table_dir: str, table: Appended) -> Callable[[Data
         added = runs.join(known, table.keys, "left_anti")
 
         day = F.coalesce(F.to_date("ingested_at").cast("string"), F.lit("none"))
-        rows = batch.withColumn("day", day).dropDuplicates(ROW_KEY)
-        days = [r["day"] for r in rows.select("day").distinct().collect()]
+        rows = batch.withColumn("day", day)
+        days = {r["day"]: r["count"] for r in rows.groupBy("day").count().collect()}
+        rows = rows.dropDuplicates(ROW_KEY)
         stored = tables.read_days(spark, arrived, batch.schema, days).where(F.col("batch") < batch_id)
-        tables.write_days(rows.join(stored, ROW_KEY, "left_anti"), arrived, batch_id)
+        tables.write_days(rows.join(stored, ROW_KEY, "left_anti"), arrived, batch_id, days)
 
         new = tables.read_days(spark, arrived, batch.schema, days).where(F.col("batch") == batch_id)
         found = _result(table, runs, new)

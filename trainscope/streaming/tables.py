@@ -12,13 +12,15 @@ where the current version of every part lies. Readers take the newest list.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 PARTS = 64
+# Rows of a day that go into one file.
+ROWS_IN_A_FILE = 1 << 20
 
 
 def _path(spark: SparkSession, path: str):
@@ -54,11 +56,18 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(folder, batch_id))
 
 
-def write_days(rows: DataFrame, folder: str, batch_id: int) -> None:
-    """Add a batch to a table by day; ``rows`` have the day as text. Writing a batch again replaces it."""
+def write_days(rows: DataFrame, folder: str, batch_id: int, n_rows: dict[str, int] | None = None) -> None:
+    """Add a batch to a table by day; ``rows`` have the day as text. Writing a batch again replaces it.
+
+    ``n_rows`` tells how many rows each day has at most (without it, they are counted): a day gets as many files
+    as these need, so a batch that holds many days does not write many small ones."""
+    if n_rows is None:
+        n_rows = {r["day"]: r["count"] for r in rows.groupBy("day").count().collect()}
+    files = [(day, n // ROWS_IN_A_FILE + 1) for day, n in n_rows.items()]
     (
-        rows.withColumn("batch", F.lit(batch_id).cast("long"))
-        .repartition("day", F.pmod("file_id", F.lit(PARTS)))
+        rows.join(F.broadcast(rows.sparkSession.createDataFrame(files, "day string, files long")), "day")
+        .repartition("day", F.pmod("file_id", F.col("files")))
+        .select(*rows.columns, F.lit(batch_id).cast("long").alias("batch"))
         .sortWithinPartitions("day", "file_id")  # statistics tell which files hold the rows of a log
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -67,7 +76,7 @@ def write_days(rows: DataFrame, folder: str, batch_id: int) -> None:
     )
 
 
-def read_days(spark: SparkSession, folder: str, schema: StructType, days: list[str] | None = None) -> DataFrame:
+def read_days(spark: SparkSession, folder: str, schema: StructType, days: Iterable[str] | None = None) -> DataFrame:
     """The rows of some days, or of all, with ``day`` and ``batch``."""
     schema = StructType([*schema.fields, StructField("day", StringType()), StructField("batch", LongType())])
     paths = [folder] if days is None else [f"{folder}/day={day}" for day in days]
