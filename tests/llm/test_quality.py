@@ -78,3 +78,10 @@ def test_a_few_insults_in_ordinary_prose(spark):
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert judge(df, labels(spark, [])).collect() == []
+
+
+def test_counts_and_scores_are_compiled(spark):
+    docs = spark.createDataFrame([(1, "one two three " * 30)], "doc_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    plan = judge(docs, labels)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"\*\(\d+\) Generate", plan)
