@@ -78,3 +78,10 @@ def test_tasks_group_a_bounded_number_of_rows(spark, data_dir, monkeypatch, name
     parts = -(-jobs.analyze(spark, store).store.epoch_logs.count() // 100)
     plan = _plan(getattr(jobs, name)(spark, store))
     assert parts > 1 and re.search(rf"hashpartitioning\({key}#[^)]*, {parts}\)", plan)
+
+
+@pytest.mark.parametrize("name", ["training_curves"])
+def test_a_long_run_is_joined_in_parts(spark, data_dir, monkeypatch, name):
+    monkeypatch.setattr(session, "ROWS_IN_A_TASK", 100)
+    plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    assert re.search(r"hashpartitioning\(file_id#\w+, range#\w+, ", plan)
