@@ -80,7 +80,7 @@ def test_tasks_group_a_bounded_number_of_rows(spark, data_dir, monkeypatch, name
     assert parts > 1 and re.search(rf"hashpartitioning\({key}#[^)]*, {parts}\)", plan)
 
 
-@pytest.mark.parametrize("name", ["training_curves", "training_history", "log_scale_curves"])
+@pytest.mark.parametrize("name", ["training_curves", "training_history", "log_scale_curves", "error_curves"])
 def test_a_long_run_is_joined_in_parts(spark, data_dir, monkeypatch, name):
     monkeypatch.setattr(session, "ROWS_IN_A_TASK", 100)
     plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
