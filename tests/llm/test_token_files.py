@@ -45,10 +45,12 @@ def test_token_file_gives_any_document():
 SPACES = ["", " ", "  ", " a", "a ", "a  b", "\n a", "a\n b", "a \n b", "a  b　c", "<|endoftext|> x"]
 
 
+LIBRARY = Tokenizer.from_str(tokenizer_json())
+LIBRARY.encode_special_tokens = True
+
+
 def whole(texts):
-    tokenizer = Tokenizer.from_str(tokenizer_json())
-    tokenizer.encode_special_tokens = True
-    return [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    return [e.ids for e in LIBRARY.encode_batch(texts, add_special_tokens=False)]
 
 
 @pytest.mark.parametrize("slots", [2, 1 << 12])
