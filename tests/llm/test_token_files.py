@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from trainscope.llm.elias_fano import EliasFano
 from trainscope.llm.token_files import TokenFile, pack_file, read_token_files, write_token_files
-from trainscope.llm.tokens import Encoder, tokenizer_json
+from trainscope.llm.tokens import WORDS_IN_A_CALL, Encoder, tokenizer_json
 
 
 @given(st.lists(st.integers(0, 2**63), max_size=300))
@@ -62,6 +62,16 @@ def test_encoder_equals_the_library(slots):
         assert [ids[a:b].tolist() for a, b in zip(first[:-1], first[1:])] == whole(part)
 
 
+def test_many_new_words_take_several_calls():
+    texts = [" ".join(f"w{n}x{i}" for i in range(20_000)) for n in range(2)]
+    encoder, calls = Encoder(tokenizer_json()), []
+    library = encoder._whole
+    encoder._whole = lambda some: calls.append(sum(t.count(" ") for t in some)) or library(some)
+    ids, first = encoder.encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(first[:-1], first[1:])] == whole(texts)
+    assert sum(calls) == 2 * 19_999 and max(calls) <= WORDS_IN_A_CALL
+
+
 @given(st.lists(st.text(alphabet=" \n\ta'sB1é .", max_size=12), max_size=4))
 def test_encoder_equals_the_library_on_any_white_space(texts):
     ids, first = ENCODER.encode(pa.array(texts, pa.string()))
