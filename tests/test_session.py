@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from trainscope.session import check_reachable, checkpoint_dir, discard, materialize
+from trainscope.session import ROWS_IN_A_TASK, check_reachable, checkpoint_dir, discard, in_small_parts, materialize
 
 
 def _path(uri: str) -> str:
@@ -45,3 +45,9 @@ def test_discard_deletes_only_materialized_tables(spark, tmp_path):
     discard(spark.read.parquet(f"{tmp_path}/given"))
     assert not os.path.exists(folder)
     assert spark.read.parquet(f"{tmp_path}/given").count() == 3
+
+
+@pytest.mark.parametrize("full_tasks, parts", [(0, 1), (100, 100), (200, 200), (630, 200), (4000, 1000)])
+def test_rows_are_dealt_to_few_tasks_with_bounded_parts(spark, full_tasks, parts):
+    dealt = in_small_parts(spark.range(10), full_tasks * ROWS_IN_A_TASK, "id")
+    assert dealt.rdd.getNumPartitions() == parts
